@@ -34,7 +34,8 @@ class HourlyTable:
         self.schema = schema
         self.time_column = time_column
 
-    def replace_hours(self, rows: DataFrame) -> None:
+    def publish(self, rows: DataFrame) -> None:
+        """Replace the hours present in ``rows`` with ``rows``."""
         ordered = rows.select(*self.schema.fieldNames())
         write_hours(ordered.select("*", *utc_hour_fields(F.col(self.time_column))), self.path)
 

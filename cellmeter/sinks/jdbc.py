@@ -68,6 +68,10 @@ class JdbcTable:
             f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging_table}",
         ])
 
+    def publish(self, rows: DataFrame) -> None:
+        """Replace the keys present in ``rows``, staging through ``<table>_staging``."""
+        self.replace_rows(rows, f"{self.table}_staging")
+
     def batch_writer(self, staging_prefix: str):
         """A ``foreachBatch`` function replacing each micro-batch's keys."""
         def write(rows: DataFrame, batch_id: int) -> None:
