@@ -5,7 +5,6 @@ after the landing tables; the hour is the busiest archived hour, ties to the
 earliest. Tests compare the jobs with these statements.
 """
 
-from cellmeter.plans.reports import BYTES_BY_ANTENNA_SQL, BYTES_BY_APP_SQL, BYTES_BY_EMAIL_SQL
 
 
 def _busiest_hour(table: str) -> str:
@@ -24,12 +23,27 @@ HOURLY_PARTITION_SCAN_SQL = f"""
 HOURLY_TELEMETRY_SCAN_SQL = f"""
     SELECT t.* FROM telemetry_archive t WHERE {_in_busiest_hour('t', 'telemetry_archive')}"""
 
-BACKFILL_USAGE_HOURS_SQL = " UNION ALL ".join([BYTES_BY_ANTENNA_SQL, BYTES_BY_EMAIL_SQL, BYTES_BY_APP_SQL])
+_PARTITIONED = "d.year IS NOT NULL AND d.month IS NOT NULL AND d.day IS NOT NULL AND d.hour IS NOT NULL"
 
-HOURLY_USAGE_JOB_SQL = f"""
-    SELECT * FROM ({BACKFILL_USAGE_HOURS_SQL}) r
-    WHERE time_bucket(INTERVAL '1 hour', r."timestamp") IN (
-        SELECT make_timestamp(year, month, day, hour, 0, 0) FROM {_busiest_hour('device_archive')})"""
+
+def _hourly_totals(where: str) -> str:
+    """bytes_hourly rows from the archive rows selected by ``where``."""
+    parts = []
+    for key, width, tag in [("d.antenna_id", "30 seconds", "total_bytes_by_antenna"),
+                            ("u.email", "1 hour", "total_bytes_transmited_by_email"),
+                            ("d.app", "1 hour", "total_bytes_transmited_by_app")]:
+        parts.append(f"""
+    SELECT time_bucket(INTERVAL '{width}', d."timestamp"::TIMESTAMP) AS "timestamp", {key} AS id,
+           CAST(sum(d.bytes) AS BIGINT) AS value, '{tag}' AS type
+    FROM device_archive d JOIN user_metadata u ON d.id = u.id
+    WHERE d."timestamp" IS NOT NULL AND {where}
+    GROUP BY 1, 2""")
+    return " UNION ALL ".join(parts)
+
+
+BACKFILL_USAGE_HOURS_SQL = _hourly_totals(_PARTITIONED)
+
+HOURLY_USAGE_JOB_SQL = _hourly_totals(_in_busiest_hour("d", "device_archive"))
 
 BATCH_JDBC_SINK_SQL = f"""
     SELECT u.email, CAST(sum(d.bytes) AS BIGINT) AS usage, max(u.quota) AS quota,
