@@ -65,10 +65,15 @@ def byte_totals(events: DataFrame, specs: tuple[TotalSpec, ...] | list[TotalSpec
                               F.col(s.key).cast("string").alias("id"))
                 .agg(F.sum("bytes").alias("value"))
                 .select("timestamp", "id", "value", F.lit(s.type).alias("type")))
+    # Each distinct width's window start is computed once, before expansion.
+    widths = sorted({s.width_seconds for s in specs})
+    keys = sorted({s.key for s in specs})
+    timed = timed.select("bytes", *keys, *(["quota"] if carry_quota else []),
+                         *[window_start(F.col("timestamp"), w).alias(f"_start_{w}") for w in widths])
     branches = []
     for s in specs:
         fields = [F.lit(s.type).alias("type"), F.col(s.key).cast("string").alias("id"),
-                  window_start(F.col("timestamp"), s.width_seconds).alias("timestamp")]
+                  F.col(f"_start_{s.width_seconds}").alias("timestamp")]
         if carry_quota:
             quota = F.col("quota") if s.type == quota_for else F.lit(None).cast("bigint")
             fields.append(quota.alias("quota"))

@@ -80,7 +80,7 @@ def run_hourly_usage(archive: DataFrame, users: DataFrame, tables: UsageTables,
         tables.user_quota_limit.publish(usage.breaches_from_totals(totals))
     finally:
         totals.unpersist()
-    write_hours(rows, tables.historical)
+    write_hours(rows, tables.historical, cluster=hour is None)
 
 
 def run_hourly_antenna(archive: DataFrame, antennas: DataFrame, tables: AntennaTables,
@@ -98,7 +98,7 @@ def run_hourly_antenna(archive: DataFrame, antennas: DataFrame, tables: AntennaT
         tables.error_antennas.publish(ant.error_antennas_by_model(enriched))
     finally:
         enriched.unpersist()
-    write_hours(rows, tables.historical)
+    write_hours(rows, tables.historical, cluster=hour is None)
 
 
 def usage_tables(root: str) -> UsageTables:
@@ -170,7 +170,7 @@ def historical_archive(spark: SparkSession, landing_dir: str) -> DataFrame:
     only itself, and read the folder back."""
     archive = Landing(spark, landing_dir).device_archive()
     folder = f"{new_run_folder(spark, 'historical')}/historical"
-    write_hours(_hours(archive, None), folder)
+    write_hours(_hours(archive, None), folder, cluster=True)
     return read_device_archive(spark, folder)
 
 

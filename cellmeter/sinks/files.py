@@ -17,9 +17,27 @@ from cellmeter.functions.timecols import utc_hour_fields
 from cellmeter.schemas import HOUR_PARTITION_COLUMNS, HOUR_PARTITION_FIELDS
 
 
-def write_hours(rows: DataFrame, path: str) -> None:
+def cluster_by_hour(rows: DataFrame) -> DataFrame:
+    """Group rows of one hour into few tasks before a partitioned write.
+
+    The ``rebalance`` hint shuffles by the hour columns; adaptive execution
+    then merges small hours into one task and splits a large hour into tasks
+    of the advisory partition size, so each hour gets a few files of
+    reasonable size instead of one small file per upstream task.
+    """
+    return rows.hint("rebalance", *HOUR_PARTITION_COLUMNS)
+
+
+def write_hours(rows: DataFrame, path: str, cluster: bool = False) -> None:
     """Write rows that carry ``year, month, day, hour`` under
-    ``path/year=/month=/day=/hour=``, replacing only the hours they hold."""
+    ``path/year=/month=/day=/hour=``, replacing only the hours they hold.
+
+    Set ``cluster`` when the rows span many hours in no particular order
+    (such as a backfill); rows of a single hour, or rows already laid out in
+    time order, are written as they are, without a shuffle.
+    """
+    if cluster:
+        rows = cluster_by_hour(rows)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*HOUR_PARTITION_COLUMNS).parquet(path))
 
@@ -37,7 +55,9 @@ class HourlyTable:
     def publish(self, rows: DataFrame) -> None:
         """Replace the hours present in ``rows`` with ``rows``."""
         ordered = rows.select(*self.schema.fieldNames())
-        write_hours(ordered.select("*", *utc_hour_fields(F.col(self.time_column))), self.path)
+        # Aggregated results arrive hash-partitioned by their keys, so every
+        # task holds every hour: cluster them by hour before writing.
+        write_hours(ordered.select("*", *utc_hour_fields(F.col(self.time_column))), self.path, cluster=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + HOUR_PARTITION_FIELDS)

@@ -23,6 +23,7 @@ def spark(scratch_root):
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", f"{scratch_root}/checkpoints")
                .config("spark.driver.memory", "4g")
                .getOrCreate())
