@@ -10,6 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from cellmeter import session as cellmeter_session
+
 
 @pytest.fixture(scope="session")
 def scratch_root() -> str:
@@ -18,12 +20,12 @@ def scratch_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch_root):
-    session = (SparkSession.builder.master("local[4]").appName("cellmeter-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.master("local[4]").appName("cellmeter-tests")
+    for key, value in cellmeter_session.settings(shuffle_partitions=8).items():
+        builder = builder.config(key, value)
+    session = (builder
                .config("spark.ui.enabled", "false")
-             .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", f"{scratch_root}/checkpoints")
                .config("spark.driver.memory", "4g")
                .getOrCreate())
