@@ -7,6 +7,9 @@ earliest. Tests compare the jobs with these statements.
 
 
 
+from cellmeter.plans.messages import TIME_PARTITION_COLUMNS_SQL
+
+
 def _busiest_hour(table: str) -> str:
     return f"""(SELECT year, month, day, hour FROM {table}
         WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND hour IS NOT NULL
@@ -26,8 +29,8 @@ HOURLY_TELEMETRY_SCAN_SQL = f"""
 _PARTITIONED = "d.year IS NOT NULL AND d.month IS NOT NULL AND d.day IS NOT NULL AND d.hour IS NOT NULL"
 
 
-def _hourly_totals(where: str) -> str:
-    """bytes_hourly rows from the archive rows selected by ``where``."""
+def _hourly_totals(where: str, archive: str = "device_archive") -> str:
+    """bytes_hourly rows from the ``archive`` rows selected by ``where``."""
     parts = []
     for key, width, tag in [("d.antenna_id", "30 seconds", "total_bytes_by_antenna"),
                             ("u.email", "1 hour", "total_bytes_transmited_by_email"),
@@ -35,7 +38,7 @@ def _hourly_totals(where: str) -> str:
         parts.append(f"""
     SELECT time_bucket(INTERVAL '{width}', d."timestamp"::TIMESTAMP) AS "timestamp", {key} AS id,
            CAST(sum(d.bytes) AS BIGINT) AS value, '{tag}' AS type
-    FROM device_archive d JOIN user_metadata u ON d.id = u.id
+    FROM {archive} d JOIN user_metadata u ON d.id = u.id
     WHERE d."timestamp" IS NOT NULL AND {where}
     GROUP BY 1, 2""")
     return " UNION ALL ".join(parts)
@@ -80,5 +83,5 @@ ANTENNA_DIMENSION_LOAD_SQL = """
     SELECT * FROM antenna_metadata WHERE id IN (
         SELECT id FROM antenna_metadata WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1)"""
 
-MESSAGE_STREAM_SOURCE_SQL = "SELECT * FROM device_messages"
-TELEMETRY_STREAM_SOURCE_SQL = "SELECT * FROM telemetry_messages"
+ARCHIVE_THEN_HOURLY_USAGE_SQL = _hourly_totals(
+    _in_busiest_hour("d", f"({TIME_PARTITION_COLUMNS_SQL})"), f"({TIME_PARTITION_COLUMNS_SQL})")

@@ -20,6 +20,9 @@ from cellmeter.functions.decode import decode_device_events, decode_telemetry_ev
 from cellmeter.operators import usage
 from cellmeter.operators.enrich import enrich_antennas, enrich_users
 from cellmeter.plans.landing import DEVICE_MESSAGES, TELEMETRY_MESSAGES, Landing
+from cellmeter.plans.messages import (DECODE_DEVICE_EVENTS_SQL, DECODE_TELEMETRY_EVENTS_SQL,
+                                      TELEMETRY_PARTITION_COLUMNS_SQL, TIME_PARTITION_COLUMNS_SQL,
+                                      decoded_devices_sql, decoded_telemetry_sql)
 from cellmeter.plans.workspace import new_run_folder
 from cellmeter.schemas import (ARCHIVED_DEVICE_EVENT, ARCHIVED_TELEMETRY_EVENT, BROKER_RECORD, BYTE_TOTALS,
                                DEVICE_COUNTS, QUOTA_BREACHES)
@@ -185,7 +188,7 @@ def stream_quota_exceeded(spark: SparkSession, landing_dir: str) -> DataFrame:
     breaches = stream_quota_breaches(enrich_users(decode_device_events(t.message_stream(DEVICE_MESSAGES)),
                                                   t.users()))
     drain([publish_stream(breaches, table, "quota_alerts", f"{run}/checkpoint", available_now=True)])
-    return table.read(spark)
+    return table.read(spark).select("timestamp", "email", "usage", "quota")
 
 
 def stream_devices_by_location(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -217,3 +220,75 @@ def stream_antenna_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     drain(start_antenna_stream(t.message_stream(TELEMETRY_MESSAGES), t.antennas(), f"{run}/data", table,
                                f"{run}/checkpoints", available_now=True))
     return table.read(spark)
+
+
+# Reference SQL (DuckDB dialect, UTC session) stating what the drained
+# streaming jobs return. A window is closed, and so published, when its end is
+# at or before the latest joined event time minus the 5-second delay.
+
+def _joined_devices_sql() -> str:
+    return f"""
+    SELECT d.*, u.name, u.email, u.quota FROM ({decoded_devices_sql()}) d JOIN user_metadata u ON d.id = u.id"""
+
+
+def _closed_totals_sql(key: str, width: str, tag: str) -> str:
+    return f"""
+    SELECT time_bucket(INTERVAL '{width}', "timestamp") AS "timestamp", {key} AS id,
+           CAST(sum(bytes) AS BIGINT) AS value, '{tag}' AS type
+    FROM ({_joined_devices_sql()}) WHERE "timestamp" IS NOT NULL
+    GROUP BY 1, 2
+    HAVING time_bucket(INTERVAL '{width}', "timestamp") + INTERVAL '{width}'
+           <= (SELECT max("timestamp") FROM ({_joined_devices_sql()})) - INTERVAL '5 seconds'"""
+
+
+STREAM_BYTES_BY_ANTENNA_SQL = _closed_totals_sql("antenna_id", "5 minutes", "total_bytes_by_antenna")
+STREAM_BYTES_BY_USER_SQL = _closed_totals_sql("id", "5 minutes", "total_bytes_transmited_by_user")
+STREAM_BYTES_BY_APP_SQL = _closed_totals_sql("app", "5 minutes", "total_bytes_transmited_by_app")
+STREAM_JDBC_SINK_SQL = STREAM_BYTES_BY_ANTENNA_SQL
+STREAM_USAGE_JOB_SQL = " UNION ALL ".join([STREAM_BYTES_BY_ANTENNA_SQL, STREAM_BYTES_BY_USER_SQL,
+                                           STREAM_BYTES_BY_APP_SQL])
+
+STREAM_QUOTA_EXCEEDED_SQL = f"""
+    SELECT time_bucket(INTERVAL '1 hour', "timestamp") AS "timestamp", email,
+           CAST(sum(bytes) AS BIGINT) AS usage, max(quota) AS quota
+    FROM ({_joined_devices_sql()}) WHERE "timestamp" IS NOT NULL
+    GROUP BY 1, 2
+    HAVING sum(bytes) > max(quota)
+       AND time_bucket(INTERVAL '1 hour', "timestamp") + INTERVAL '1 hour'
+           <= (SELECT max("timestamp") FROM ({_joined_devices_sql()})) - INTERVAL '5 seconds'"""
+
+
+def _kept_counts_sql() -> str:
+    return f"""
+    SELECT t.*, a.location FROM ({decoded_telemetry_sql()}) t JOIN antenna_metadata a ON t.id = a.id
+    WHERE t.metric = 'devices_count' AND t."timestamp" IS NOT NULL"""
+
+
+STREAM_DEVICES_BY_LOCATION_SQL = f"""
+    SELECT location, time_bucket(INTERVAL '5 minutes', "timestamp") AS date,
+           CAST(round(avg(value)) AS BIGINT) AS avg_devices_count,
+           max(value) AS max_devices_count, min(value) AS min_devices_count
+    FROM ({_kept_counts_sql()})
+    GROUP BY 1, 2
+    HAVING time_bucket(INTERVAL '5 minutes', "timestamp") + INTERVAL '5 minutes'
+           <= (SELECT max("timestamp") FROM ({_kept_counts_sql()})) - INTERVAL '5 seconds'"""
+
+STREAM_ANTENNA_JOB_SQL = STREAM_DEVICES_BY_LOCATION_SQL
+
+
+def _enrich_stream_sql() -> tuple[str, str]:
+    users = f"""
+    SELECT d.bytes, d."timestamp", d.app, d.id, d.antenna_id, u.name, u.email, u.quota
+    FROM ({DECODE_DEVICE_EVENTS_SQL}) d JOIN user_metadata u ON d.id = u.id"""
+    antennas = f"""
+    SELECT t."timestamp", t.id, t.metric, t.value, a.model, a.version, a.location
+    FROM ({DECODE_TELEMETRY_EVENTS_SQL}) t JOIN antenna_metadata a ON t.id = a.id"""
+    return users, antennas
+
+
+STREAM_ENRICH_USERS_SQL, STREAM_ENRICH_ANTENNAS_SQL = _enrich_stream_sql()
+
+STREAM_PARQUET_ARCHIVE_SQL = TIME_PARTITION_COLUMNS_SQL
+STREAM_TELEMETRY_ARCHIVE_SQL = TELEMETRY_PARTITION_COLUMNS_SQL
+MESSAGE_STREAM_SOURCE_SQL = "SELECT * FROM device_messages"
+TELEMETRY_STREAM_SOURCE_SQL = "SELECT * FROM telemetry_messages"
