@@ -27,6 +27,18 @@ def overwrite(rows: DataFrame, conn: JdbcConnection, table: str, batch_size: int
      .option("dbtable", table).option("truncate", "true").option("batchsize", str(batch_size)).save())
 
 
+def replace_statements(table: str, staging_table: str, key_columns: list[str], columns: list[str]) -> list[str]:
+    """SQL that moves staged rows into ``table``, replacing rows with the same
+    key; keys compare null-safely, so a null key replaces a null key."""
+    same_key = " AND ".join(
+        f"({table}.{k} = s.{k} OR ({table}.{k} IS NULL AND s.{k} IS NULL))" for k in key_columns)
+    cols = ", ".join(columns)
+    return [
+        f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging_table} s WHERE {same_key})",
+        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging_table}",
+    ]
+
+
 class JdbcTable:
     """A result table whose writes replace rows by key."""
 
@@ -60,13 +72,7 @@ class JdbcTable:
         """Write ``rows`` so that each key appears once, with its new values."""
         overwrite_staging = rows.write.mode("overwrite").format("jdbc").options(**self.conn.options())
         overwrite_staging.option("dbtable", staging_table).save()
-        same_key = " AND ".join(
-            f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in self.key_columns)
-        cols = ", ".join(rows.columns)
-        self._execute([
-            f"DELETE FROM {self.table} t WHERE EXISTS (SELECT 1 FROM {staging_table} s WHERE {same_key})",
-            f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging_table}",
-        ])
+        self._execute(replace_statements(self.table, staging_table, self.key_columns, rows.columns))
 
     def publish(self, rows: DataFrame) -> None:
         """Replace the keys present in ``rows``, staging through ``<table>_staging``."""
