@@ -19,18 +19,33 @@ USER_COLUMNS = ("name", "email", "quota")
 ANTENNA_COLUMNS = ("model", "version", "location")
 
 
-def enrich(events: DataFrame, dimension: DataFrame, event_key: str, columns: tuple[str, ...]) -> DataFrame:
+def enrich(events: DataFrame, dimension: DataFrame, event_key: str, columns: tuple[str, ...],
+           salt_buckets: int | None = None) -> DataFrame:
     """Inner-join ``events`` to ``dimension`` on ``events[event_key] == dimension.id``,
-    keeping the event columns in order and adding ``columns``."""
+    keeping the event columns in order and adding ``columns``.
+
+    ``salt_buckets`` spreads each id's events over that many join partitions,
+    for a shuffled join where adaptive skew splitting is unavailable (inside
+    streaming micro-batches) and one id may carry a large share of the events.
+    Each event gets a salt from a hash of its own columns (deterministic, so a
+    retried task routes rows the same way) and each dimension row is repeated
+    once per salt, which multiplies the dimension side by ``salt_buckets``.
+    """
     dim = dimension.where(F.col("id").isNotNull()).select(F.col("id").alias(event_key), *columns)
-    return events.join(dim, on=event_key, how="inner").select(*events.columns, *columns)
+    if not salt_buckets or salt_buckets <= 1:
+        return events.join(dim, on=event_key, how="inner").select(*events.columns, *columns)
+    salted = events.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]),
+                                               F.lit(salt_buckets)))
+    spread = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                          F.lit(salt_buckets - 1).cast("bigint"))))
+    return salted.join(spread, on=[event_key, "_salt"], how="inner").select(*events.columns, *columns)
 
 
-def enrich_users(events: DataFrame, users: DataFrame) -> DataFrame:
+def enrich_users(events: DataFrame, users: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """Device events plus the user's ``name, email, quota``."""
-    return enrich(events, users, "id", USER_COLUMNS)
+    return enrich(events, users, "id", USER_COLUMNS, salt_buckets)
 
 
-def enrich_antennas(readings: DataFrame, antennas: DataFrame) -> DataFrame:
+def enrich_antennas(readings: DataFrame, antennas: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """Telemetry readings plus the antenna's ``model, version, location``."""
-    return enrich(readings, antennas, "id", ANTENNA_COLUMNS)
+    return enrich(readings, antennas, "id", ANTENNA_COLUMNS, salt_buckets)

@@ -58,17 +58,21 @@ def archive_telemetry_stream(messages: DataFrame, path: str, checkpoint: str, av
 
 def start_usage_stream(messages: DataFrame, users: DataFrame, archive_path: str, bytes_table,
                        checkpoint_root: str, width: str = "5 minutes", delay: str = DEFAULT_DELAY,
-                       available_now: bool = False, processing_time: str | None = None) -> list[StreamingQuery]:
+                       available_now: bool = False, processing_time: str | None = None,
+                       salt_buckets: int | None = None) -> list[StreamingQuery]:
     """The streaming usage job: archive decoded device records and publish
     5-minute byte totals per antenna, user and app to the bytes table.
 
     The three totals share one stateful aggregation (see
     ``stream_byte_totals``), so the topic is read and joined once for them.
+    The user dimension is re-read for every micro-batch, so new subscribers
+    count from the next batch on; it is broadcast when small, and
+    ``salt_buckets`` spreads a heavy user over several tasks when it is not.
     """
     events = decode_device_events(messages)
     archive = start_archive(events, archive_path, f"{checkpoint_root}/archive", "device_archive",
                             available_now, processing_time)
-    totals = stream_byte_totals(enrich_users(events, users), usage.FIVE_MINUTE_TOTALS, width, delay)
+    totals = stream_byte_totals(enrich_users(events, users, salt_buckets), usage.FIVE_MINUTE_TOTALS, width, delay)
     publish = publish_stream(totals, bytes_table, "usage_totals", f"{checkpoint_root}/usage_totals",
                              available_now, processing_time)
     return [archive, publish]
