@@ -27,6 +27,7 @@ def spark(scratch_root):
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", f"{scratch_root}/checkpoints")
+               .config("spark.sql.warehouse.dir", f"{scratch_root}/warehouse")
                .config("spark.driver.memory", "4g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
