@@ -13,13 +13,20 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def utc_hour_fields(ts: Column) -> list[Column]:
-    """``year, month, day, hour`` of a timestamp in UTC, null when it is null."""
-    utc = F.to_utc_timestamp(ts, F.current_timezone())
+    """``year, month, day, hour`` of a timestamp in UTC, null when it is null.
+
+    Computed from epoch microseconds (the UTC day number and the hour of that
+    day), so no session time zone or daylight-saving rule is involved, and
+    years beyond 9999 keep their true value.
+    """
+    micros = F.unix_micros(ts)
+    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+    hour = F.pmod(F.floor(micros / F.lit(3_600 * MICROS_PER_SECOND)), F.lit(24)).cast("int")
     return [
-        F.year(utc).alias("year"),
-        F.month(utc).alias("month"),
-        F.dayofmonth(utc).alias("day"),
-        F.hour(utc).alias("hour"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.dayofmonth(day).alias("day"),
+        hour.alias("hour"),
     ]
 
 

@@ -78,6 +78,18 @@ def test_quarantine_reasons_in_order(spark):
                    (4, "no_timestamp"), (5, "no_id"), (7, "no_timestamp")]
 
 
+def test_partition_fields_ignore_daylight_saving(spark):
+    # 05:30 UTC on 2026-11-01 is 01:30 in New York during the repeated hour.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = dt.datetime(2026, 11, 1, 5, 30, tzinfo=UTC)
+        df = with_time_partition_columns(spark.createDataFrame([(at,)], "timestamp timestamp"))
+        got = tuple(df.select("year", "month", "day", "hour").collect()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == (2026, 11, 1, 5)
+
+
 def test_hour_parameter_honours_offset():
     assert to_utc_hour("2024-02-01T00:30:00+01:00") == dt.datetime(2024, 1, 31, 23, tzinfo=UTC)
     assert to_utc_hour("2024-01-31T22:59:59Z") == dt.datetime(2024, 1, 31, 22, tzinfo=UTC)
