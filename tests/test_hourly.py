@@ -92,3 +92,27 @@ def test_plans_have_no_python_evaluation(spark, sf01):
                 reports.usage_reconciliation, reports.devices_by_location]:
         plan = plan_of(job(spark, sf01))
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def antenna_rows(spark, tables):
+    return tuple(oracle.spark_rows(t.read(spark)) for t in
+                 (tables.device_counts, tables.status_shares, tables.error_antennas)) + (
+        oracle.spark_rows(spark.read.parquet(tables.historical)),)
+
+
+def test_antenna_job_reruns_and_backfill(spark, sf01, scratch_root):
+    t = Landing(spark, sf01)
+    archive = t.telemetry_archive()
+    tables = hourly.antenna_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    h1 = busiest_hour(archive)
+    hourly.run_hourly_antenna(archive, t.antennas(), tables, h1)
+    once = antenna_rows(spark, tables)
+    hourly.run_hourly_antenna(archive, t.antennas(), tables, h1.isoformat())
+    assert antenna_rows(spark, tables) == once
+    hourly.run_hourly_antenna(archive, t.antennas(), tables, None)
+    everything = antenna_rows(spark, tables)
+    hourly.run_hourly_antenna(archive, t.antennas(), tables, h1)
+    assert antenna_rows(spark, tables) == everything
+    assert everything[0] == oracle.spark_rows(reports.devices_by_location(spark, sf01).where(
+        F.col("date").isNotNull()).select("location", "date", "avg_devices_count", "max_devices_count",
+                                         "min_devices_count"))
