@@ -44,7 +44,8 @@ def duplicate_deliveries(decoded: DataFrame, width_seconds: int = 3600) -> DataF
 
 
 def watermark_losses(enriched: DataFrame, broker_time: str = "broker_timestamp", width_seconds: int = 300,
-                     delay_seconds: int = 5, trigger_seconds: int = 1, report_seconds: int = 3600) -> DataFrame:
+                     delay_seconds: int = 5, trigger_seconds: int = 1, report_seconds: int = 3600,
+                     max_lead_seconds: int | None = None) -> DataFrame:
     """Per event-time report window: enriched events, and the events and bytes a
     watermarked aggregation of ``width_seconds`` windows drops as late.
 
@@ -53,9 +54,14 @@ def watermark_losses(enriched: DataFrame, broker_time: str = "broker_timestamp",
     the delay (zero before any), and an event is dropped when its window ends
     at or before that watermark. Per-bucket maxima are a partial aggregate;
     the running maximum runs over the bucket table, whose size is bounded by
-    the time span covered, not by the data volume.
+    the time span covered, not by the data volume. With ``max_lead_seconds``,
+    events stamped further ahead of their broker time are left out first, as
+    ``plausible_event_times`` does for the streaming job.
     """
     micros = F.unix_micros
+    if max_lead_seconds is not None:
+        lead = F.make_dt_interval(secs=F.lit(max_lead_seconds))
+        enriched = enriched.where(F.col("timestamp") <= F.col(broker_time) + lead)
     events = (enriched.where(F.col("timestamp").isNotNull() & F.col(broker_time).isNotNull())
               .select(F.floor(micros(broker_time) / F.lit(trigger_seconds * MICROS_PER_SECOND)).alias("batch"),
                       micros("timestamp").alias("event_us"), F.col("timestamp"), F.col("bytes")))

@@ -27,7 +27,9 @@ from cellmeter.plans.workspace import new_run_folder
 from cellmeter.schemas import (ARCHIVED_DEVICE_EVENT, ARCHIVED_TELEMETRY_EVENT, BROKER_RECORD, BYTE_TOTALS,
                                DEVICE_COUNTS, QUOTA_BREACHES)
 from cellmeter.sinks.files import BatchTable
-from cellmeter.streaming.aggregates import DEFAULT_DELAY, devices_count_readings, stream_byte_totals
+from cellmeter.functions.timecols import parse_duration
+from cellmeter.streaming.aggregates import (DEFAULT_DELAY, devices_count_readings, plausible_event_times,
+                                            stream_byte_totals)
 from cellmeter.streaming.aggregates import stream_devices_by_location as device_counts_by_location
 from cellmeter.streaming.aggregates import stream_quota_breaches
 from cellmeter.streaming.archive import apply_trigger, start_archive
@@ -59,7 +61,7 @@ def archive_telemetry_stream(messages: DataFrame, path: str, checkpoint: str, av
 def start_usage_stream(messages: DataFrame, users: DataFrame, archive_path: str, bytes_table,
                        checkpoint_root: str, width: str = "5 minutes", delay: str = DEFAULT_DELAY,
                        available_now: bool = False, processing_time: str | None = None,
-                       salt_buckets: int | None = None) -> list[StreamingQuery]:
+                       salt_buckets: int | None = None, max_event_lead: str | None = None) -> list[StreamingQuery]:
     """The streaming usage job: archive decoded device records and publish
     5-minute byte totals per antenna, user and app to the bytes table.
 
@@ -68,11 +70,20 @@ def start_usage_stream(messages: DataFrame, users: DataFrame, archive_path: str,
     The user dimension is re-read for every micro-batch, so new subscribers
     count from the next batch on; it is broadcast when small, and
     ``salt_buckets`` spreads a heavy user over several tasks when it is not.
+    ``max_event_lead`` (such as ``"1 hour"``) keeps events stamped further
+    ahead of their broker time out of the totals, so that they cannot close
+    every window at once; they are still archived. By default every event
+    counts.
     """
     events = decode_device_events(messages)
     archive = start_archive(events, archive_path, f"{checkpoint_root}/archive", "device_archive",
                             available_now, processing_time)
-    totals = stream_byte_totals(enrich_users(events, users, salt_buckets), usage.FIVE_MINUTE_TOTALS, width, delay)
+    counted = events
+    if max_event_lead is not None:
+        stamped = decode_device_events(messages.withColumnRenamed("timestamp", "broker_timestamp"),
+                                       keep=["broker_timestamp"])
+        counted = plausible_event_times(stamped, parse_duration(max_event_lead)).drop("broker_timestamp")
+    totals = stream_byte_totals(enrich_users(counted, users, salt_buckets), usage.FIVE_MINUTE_TOTALS, width, delay)
     publish = publish_stream(totals, bytes_table, "usage_totals", f"{checkpoint_root}/usage_totals",
                              available_now, processing_time)
     return [archive, publish]

@@ -19,6 +19,20 @@ from cellmeter.operators.usage import TotalSpec
 DEFAULT_DELAY = "5 seconds"
 
 
+def plausible_event_times(events: DataFrame, max_lead_seconds: int,
+                          broker_time: str = "broker_timestamp") -> DataFrame:
+    """Events whose time is at most ``max_lead_seconds`` ahead of the time the
+    broker received them.
+
+    A device clock far in the future (or a millisecond epoch read as seconds)
+    would otherwise move the watermark past every real window at once and
+    make all later events late. Applied before a watermark, this keeps such
+    events out of the aggregate while the archive still holds them.
+    """
+    lead = F.make_dt_interval(secs=F.lit(max_lead_seconds))
+    return events.where(F.col("timestamp") <= F.col(broker_time) + lead)
+
+
 def _watermarked(events: DataFrame, delay: str) -> DataFrame:
     return events.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
 
