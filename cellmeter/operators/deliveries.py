@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.timecols import MICROS_PER_SECOND, window_start
+from cellmeter.operators.enrich import enrich
 
 
 def duplicate_deliveries(decoded: DataFrame, width_seconds: int = 3600) -> DataFrame:
@@ -43,36 +44,57 @@ def duplicate_deliveries(decoded: DataFrame, width_seconds: int = 3600) -> DataF
                     F.coalesce("duplicate_bytes", F.lit(0)).cast("bigint").alias("duplicate_bytes")))
 
 
-def watermark_losses(enriched: DataFrame, broker_time: str = "broker_timestamp", width_seconds: int = 300,
-                     delay_seconds: int = 5, trigger_seconds: int = 1, report_seconds: int = 3600,
-                     max_lead_seconds: int | None = None) -> DataFrame:
-    """Per event-time report window: enriched events, and the events and bytes a
-    watermarked aggregation of ``width_seconds`` windows drops as late.
+def watermark_losses(decoded: DataFrame, users: DataFrame, broker_time: str = "broker_timestamp",
+                     width_seconds: int = 300, delay_seconds: int = 5, trigger_seconds: int = 1,
+                     report_seconds: int = 3600, max_lead_seconds: int | None = None) -> DataFrame:
+    """Per event-time report window: user-joined events, and the events and
+    bytes that a watermarked aggregation of ``width_seconds`` windows drops as
+    late, when the topic is read with a ``trigger_seconds`` processing-time
+    trigger in broker-time order.
 
-    Micro-batches are modelled as ``trigger_seconds`` buckets of broker time.
-    A batch's watermark is the latest event time of all earlier batches minus
-    the delay (zero before any), and an event is dropped when its window ends
-    at or before that watermark. Per-bucket maxima are a partial aggregate;
-    the running maximum runs over the bucket table, whose size is bounded by
-    the time span covered, not by the data volume. With ``max_lead_seconds``,
-    events stamped further ahead of their broker time are left out first, as
-    ``plausible_event_times`` does for the streaming job.
+    ``decoded`` holds decoded device events beside their ``broker_time``. The
+    model follows Spark's two watermarks: every trigger interval holding
+    messages is a micro-batch, and a batch without data runs after a batch
+    whose next interval is empty. At the end of each batch the watermark
+    becomes the latest joined event time seen so far minus the delay
+    (millisecond precision). Windows are emitted by the current watermark,
+    but rows are dropped by the previous batch's: a row is late when its
+    window ends at or before the watermark in force one batch before its own.
+    Per-interval maxima are a partial aggregate; the running maxima run over
+    the table of intervals, whose size is bounded by the time span covered,
+    not by the data volume. With ``max_lead_seconds``, events stamped further
+    ahead of their broker time are left out, as ``plausible_event_times``
+    does for the streaming job.
     """
     micros = F.unix_micros
+    batch = F.floor(micros(broker_time) / F.lit(trigger_seconds * MICROS_PER_SECOND)).alias("batch")
+    arrivals = decoded.where(F.col(broker_time).isNotNull())
+    counted = arrivals
     if max_lead_seconds is not None:
         lead = F.make_dt_interval(secs=F.lit(max_lead_seconds))
-        enriched = enriched.where(F.col("timestamp") <= F.col(broker_time) + lead)
-    events = (enriched.where(F.col("timestamp").isNotNull() & F.col(broker_time).isNotNull())
-              .select(F.floor(micros(broker_time) / F.lit(trigger_seconds * MICROS_PER_SECOND)).alias("batch"),
-                      micros("timestamp").alias("event_us"), F.col("timestamp"), F.col("bytes")))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    watermarks = (events.groupBy("batch").agg(F.max("event_us").alias("batch_max"))
-                  .select("batch", F.coalesce(F.max("batch_max").over(earlier) - F.lit(delay_seconds * MICROS_PER_SECOND),
-                                              F.lit(0)).alias("watermark_us")))
+        counted = arrivals.where(F.col("timestamp") <= F.col(broker_time) + lead)
+    events = (enrich(counted, users, "id", ("email",)).where(F.col("timestamp").isNotNull())
+              .select(batch, micros("timestamp").alias("event_us"), "timestamp", "bytes"))
+    batches = (arrivals.select(batch).groupBy("batch").agg(F.lit(1).alias("_"))
+               .join(events.groupBy("batch").agg(F.max("event_us").alias("batch_max")), on="batch", how="left"))
+    ordered = Window.orderBy("batch")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    running = batches.select("batch", F.max("batch_max").over(upto).alias("seen_upto"),
+                             F.max("batch_max").over(before).alias("seen_before"))
+    # The batch in force before this one: an empty interval after the previous
+    # data batch means a batch without data ran and adopted everything seen
+    # up to that previous batch; otherwise the previous batch still used what
+    # was seen before it.
+    previous = (F.when(F.lag("batch").over(ordered) < F.col("batch") - 1, F.lag("seen_upto").over(ordered))
+                .otherwise(F.lag("seen_before").over(ordered)))
+    delay = F.lit(delay_seconds * 1000)
+    watermarks = running.select("batch", F.coalesce(
+        (F.floor(previous / F.lit(1000)) - delay) * F.lit(1000), F.lit(0)).alias("late_before_us"))
     width = width_seconds * MICROS_PER_SECOND
     window_end = events["event_us"] - F.pmod(events["event_us"], F.lit(width)) + F.lit(width)
     judged = events.join(watermarks, on="batch").select(
-        "timestamp", "bytes", (window_end <= F.col("watermark_us")).alias("late"))
+        "timestamp", "bytes", (window_end <= F.col("late_before_us")).alias("late"))
     return (judged.groupBy(window_start(F.col("timestamp"), report_seconds).alias("timestamp"))
             .agg(F.count(F.lit(1)).alias("events"), F.count_if("late").alias("late_events"),
                  F.sum(F.when(F.col("late"), F.col("bytes"))).alias("late_bytes"))
