@@ -116,3 +116,22 @@ def test_antenna_job_reruns_and_backfill(spark, sf01, scratch_root):
     assert everything[0] == oracle.spark_rows(reports.devices_by_location(spark, sf01).where(
         F.col("date").isNotNull()).select("location", "date", "avg_devices_count", "max_devices_count",
                                          "min_devices_count"))
+
+
+def test_concurrent_writes_finish_before_a_failure_is_raised():
+    import threading
+
+    import pytest
+
+    done = threading.Event()
+
+    def slow():
+        threading.Event().wait(0.2)
+        done.set()
+
+    def failing():
+        raise ValueError("write failed")
+
+    with pytest.raises(ValueError, match="write failed"):
+        hourly.run_concurrently(failing, slow)
+    assert done.is_set()
