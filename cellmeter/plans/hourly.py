@@ -186,10 +186,15 @@ def backfill_antenna_hours(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def historical_archive(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Copy every archived hour to a historical folder, each hour replacing
-    only itself, and read the folder back."""
+    only itself, then copy the busiest hour again as a rerun would; read the
+    folder back. The rerun replaces that hour with the same rows, so every
+    archived row appears as often as in the archive."""
     archive = Landing(spark, landing_dir).device_archive()
     folder = f"{new_run_folder(spark, 'historical')}/historical"
     write_hours(_hours(archive, None), folder, cluster=True)
+    busiest = busiest_hour(archive)
+    if busiest is not None:
+        write_hours(_hours(archive, busiest), folder)
     return read_device_archive(spark, folder)
 
 
