@@ -70,6 +70,11 @@ def start_usage_stream(messages: DataFrame, users: DataFrame, archive_path: str,
     The user dimension is re-read for every micro-batch, so new subscribers
     count from the next batch on; it is broadcast when small, and
     ``salt_buckets`` spreads a heavy user over several tasks when it is not.
+    For a large subscriber table, pass the bucketed copy written by
+    ``plans.dimensions.load_dimension(..., bucketed_as=...)``: each micro-batch
+    then reads it bucket by bucket and shuffles only the events. A direct JDBC
+    read has no size estimate, so Spark would never broadcast it and would
+    shuffle the whole table in every micro-batch.
     ``max_event_lead`` (such as ``"1 hour"``) keeps events stamped further
     ahead of their broker time out of the totals, so that they cannot close
     every window at once; they are still archived. By default every event
