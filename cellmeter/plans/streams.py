@@ -232,6 +232,23 @@ def stream_usage_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def stream_usage_job_guarded(spark: SparkSession, landing_dir: str, max_event_lead: str = "1 hour") -> DataFrame:
+    """Run the streaming usage job with events stamped more than
+    ``max_event_lead`` ahead of their broker time kept out of the totals (they
+    are still archived); returns the bytes table.
+
+    Without the guard, one event with a far-future time (a millisecond epoch
+    read as seconds) moves the watermark past every real window, so later
+    events of the real period are all dropped as late.
+    """
+    t = Landing(spark, landing_dir)
+    run = new_run_folder(spark, "stream_usage_guarded")
+    table = BatchTable(f"{run}/bytes", BYTE_TOTALS)
+    drain(start_usage_stream(t.message_stream(DEVICE_MESSAGES), t.users(), f"{run}/data", table,
+                             f"{run}/checkpoints", available_now=True, max_event_lead=max_event_lead))
+    return table.read(spark)
+
+
 def stream_antenna_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Run the streaming antenna job over the captured topic; returns antenna_agg."""
     t = Landing(spark, landing_dir)
@@ -251,14 +268,23 @@ def _joined_devices_sql() -> str:
     SELECT d.*, u.name, u.email, u.quota FROM ({decoded_devices_sql()}) d JOIN user_metadata u ON d.id = u.id"""
 
 
-def _closed_totals_sql(key: str, width: str, tag: str) -> str:
+def _guarded_devices_sql(lead_seconds: int = 3600) -> str:
+    """Joined device events stamped at most ``lead_seconds`` after their broker time."""
+    return f"""
+    SELECT d.bytes, d."timestamp", d.app, d.id, d.antenna_id, u.name, u.email, u.quota
+    FROM ({decoded_devices_sql('"timestamp" AS broker')}) d JOIN user_metadata u ON d.id = u.id
+    WHERE epoch_us(d."timestamp") <= epoch_us(d.broker) + {lead_seconds * 1_000_000}"""
+
+
+def _closed_totals_sql(key: str, width: str, tag: str, joined: str | None = None) -> str:
+    joined = joined or _joined_devices_sql()
     return f"""
     SELECT time_bucket(INTERVAL '{width}', "timestamp") AS "timestamp", {key} AS id,
            CAST(sum(bytes) AS BIGINT) AS value, '{tag}' AS type
-    FROM ({_joined_devices_sql()}) WHERE "timestamp" IS NOT NULL
+    FROM ({joined}) WHERE "timestamp" IS NOT NULL
     GROUP BY 1, 2
     HAVING time_bucket(INTERVAL '{width}', "timestamp") + INTERVAL '{width}'
-           <= (SELECT max("timestamp") FROM ({_joined_devices_sql()})) - INTERVAL '5 seconds'"""
+           <= (SELECT max("timestamp") FROM ({joined})) - INTERVAL '5 seconds'"""
 
 
 STREAM_BYTES_BY_ANTENNA_SQL = _closed_totals_sql("antenna_id", "5 minutes", "total_bytes_by_antenna")
@@ -267,6 +293,10 @@ STREAM_BYTES_BY_APP_SQL = _closed_totals_sql("app", "5 minutes", "total_bytes_tr
 STREAM_JDBC_SINK_SQL = STREAM_BYTES_BY_ANTENNA_SQL
 STREAM_USAGE_JOB_SQL = " UNION ALL ".join([STREAM_BYTES_BY_ANTENNA_SQL, STREAM_BYTES_BY_USER_SQL,
                                            STREAM_BYTES_BY_APP_SQL])
+STREAM_USAGE_JOB_GUARDED_SQL = " UNION ALL ".join(
+    _closed_totals_sql(key, "5 minutes", tag, _guarded_devices_sql())
+    for key, tag in [("antenna_id", "total_bytes_by_antenna"), ("id", "total_bytes_transmited_by_user"),
+                     ("app", "total_bytes_transmited_by_app")])
 
 STREAM_QUOTA_EXCEEDED_SQL = f"""
     SELECT time_bucket(INTERVAL '1 hour', "timestamp") AS "timestamp", email,
