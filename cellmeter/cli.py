@@ -30,7 +30,7 @@ from cellmeter.sinks.jdbc import JdbcTable
 from cellmeter.sources import jdbc as jdbc_source
 from cellmeter.sources.archive import read_device_archive, read_telemetry_archive
 from cellmeter.sources.jdbc import JdbcConnection
-from cellmeter.sources.topics import read_topic
+from cellmeter.sources.topics import read_landed_topic, read_topic
 
 JDBC_PREFIX = "jdbc:"
 
@@ -68,11 +68,23 @@ def _stream_table(spark: SparkSession, location: str, schema, keys: list[str], a
 
 
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Broker records from the Kafka topic, or replayed from a folder where
+    they were landed as Parquet (such as by a connector copying the topic)."""
+    if args.landed_topic:
+        return read_landed_topic(spark, args.landed_topic, args.landed_glob,
+                                 max_files_per_trigger=args.max_files_per_trigger)
+    if not (args.bootstrap_servers and args.topic):
+        raise ValueError("give --bootstrap-servers and --topic, or --landed-topic")
     options = {"maxOffsetsPerTrigger": str(args.max_offsets_per_trigger)} if args.max_offsets_per_trigger else {}
     return read_topic(spark, args.bootstrap_servers, args.topic, args.starting_offsets, **options)
 
 
-def _run_streams(spark: SparkSession, queries) -> None:
+def _run_streams(spark: SparkSession, queries, available_now: bool) -> None:
+    """Wait for the job's queries: until all have drained what was available
+    (``available_now``), or until one stops, which stops the others."""
+    if available_now:
+        streams.drain(queries)
+        return
     try:
         spark.streams.awaitAnyTermination()
     finally:
@@ -88,17 +100,18 @@ def stream_usage(spark: SparkSession, args: argparse.Namespace) -> None:
     users = read_dimension(spark, args.users, USERS, args)
     table = _stream_table(spark, args.bytes_table, BYTE_TOTALS, ["timestamp", "id", "type"], args)
     queries = streams.start_usage_stream(_messages(spark, args), users, args.archive, table, args.checkpoints,
-                                         processing_time=args.trigger, salt_buckets=args.salt_buckets,
-                                         max_event_lead=args.max_event_lead)
-    _run_streams(spark, queries)
+                                         available_now=args.available_now, processing_time=args.trigger,
+                                         salt_buckets=args.salt_buckets, max_event_lead=args.max_event_lead)
+    _run_streams(spark, queries, args.available_now)
 
 
 def stream_antenna(spark: SparkSession, args: argparse.Namespace) -> None:
     antennas = read_dimension(spark, args.antennas, ANTENNAS, args)
     table = _stream_table(spark, args.counts_table, DEVICE_COUNTS, ["location", "date"], args)
     queries = streams.start_antenna_stream(_messages(spark, args), antennas, args.archive, table,
-                                           args.checkpoints, processing_time=args.trigger)
-    _run_streams(spark, queries)
+                                           args.checkpoints, available_now=args.available_now,
+                                           processing_time=args.trigger)
+    _run_streams(spark, queries, args.available_now)
 
 
 def hourly_usage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,13 +150,19 @@ def parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
 
     def topic_args(s):
-        s.add_argument("--bootstrap-servers", required=True)
-        s.add_argument("--topic", required=True)
+        s.add_argument("--bootstrap-servers", help="Kafka brokers")
+        s.add_argument("--topic", help="Kafka topic")
         s.add_argument("--starting-offsets", default="latest", help="where a new query starts (default latest)")
         s.add_argument("--max-offsets-per-trigger", type=int, help="bound on records per micro-batch")
+        s.add_argument("--landed-topic", help="instead of Kafka, replay broker records landed as Parquet here")
+        s.add_argument("--landed-glob", default="*.parquet", help="landed files to read (default *.parquet)")
+        s.add_argument("--max-files-per-trigger", type=int, help="bound on landed files per micro-batch")
         s.add_argument("--archive", required=True, help="folder of the hourly archive")
         s.add_argument("--checkpoints", required=True, help="shared folder for the queries' checkpoints")
-        s.add_argument("--trigger", help="processing-time trigger, such as '10 seconds'")
+        when = s.add_mutually_exclusive_group()
+        when.add_argument("--trigger", help="processing-time trigger, such as '10 seconds'")
+        when.add_argument("--available-now", action="store_true",
+                          help="process what is available, in bounded micro-batches, then stop")
 
     s = sub.add_parser("stream-usage", help="archive device messages; 5-minute byte totals to the bytes table")
     topic_args(s)

@@ -51,3 +51,25 @@ def test_password_comes_from_the_environment_and_stays_hidden(monkeypatch):
 def test_a_relational_location_needs_a_table():
     with pytest.raises(ValueError, match="no table"):
         cli._split_jdbc("jdbc:postgresql://db/metering")
+
+
+def test_stream_usage_command_replays_a_landed_topic(spark, sf01, scratch_root):
+    from cellmeter.plans import streams
+    from cellmeter.schemas import ARCHIVED_DEVICE_EVENT, BYTE_TOTALS
+    from cellmeter.sinks.files import BatchTable
+
+    run = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
+    cli.main(["stream-usage", "--landed-topic", sf01, "--landed-glob", "device_messages.parquet",
+              "--users", f"{sf01}/user_metadata.parquet", "--bytes-table", f"{run}/bytes",
+              "--archive", f"{run}/data", "--checkpoints", f"{run}/checkpoints", "--available-now"], spark=spark)
+    got = BatchTable(f"{run}/bytes", BYTE_TOTALS).read(spark)
+    assert oracle.spark_rows(got) == oracle.spark_rows(streams.stream_usage_job(spark, sf01))
+    archived = spark.read.schema(ARCHIVED_DEVICE_EVENT).parquet(f"{run}/data")
+    assert archived.count() == Landing(spark, sf01).messages("device_messages").count()
+
+
+def test_stream_command_needs_a_source():
+    args = cli.parser().parse_args(["stream-usage", "--archive", "/data", "--checkpoints", "/checkpoints",
+                                    "--users", "/users", "--bytes-table", "/bytes"])
+    with pytest.raises(ValueError, match="landed-topic"):
+        cli._messages(None, args)
