@@ -114,17 +114,24 @@ def stream_antenna(spark: SparkSession, args: argparse.Namespace) -> None:
     _run_streams(spark, queries, args.available_now)
 
 
+def _selected_hours(args: argparse.Namespace):
+    if args.all_hours:
+        return None
+    if args.hours:
+        return tuple(args.hours)
+    return args.hour
+
+
 def hourly_usage(spark: SparkSession, args: argparse.Namespace) -> None:
     archive = read_device_archive(spark, args.archive)
     users = read_dimension(spark, args.users, USERS, args)
-    hourly.run_hourly_usage(archive, users, hourly.usage_tables(args.results), None if args.all_hours else args.hour)
+    hourly.run_hourly_usage(archive, users, hourly.usage_tables(args.results), _selected_hours(args))
 
 
 def hourly_antenna(spark: SparkSession, args: argparse.Namespace) -> None:
     archive = read_telemetry_archive(spark, args.archive)
     antennas = read_dimension(spark, args.antennas, ANTENNAS, args)
-    hourly.run_hourly_antenna(archive, antennas, hourly.antenna_tables(args.results),
-                              None if args.all_hours else args.hour)
+    hourly.run_hourly_antenna(archive, antennas, hourly.antenna_tables(args.results), _selected_hours(args))
 
 
 def load_dimension(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -186,6 +193,8 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--results", required=True, help="folder of the hour-partitioned result tables")
         which = s.add_mutually_exclusive_group(required=True)
         which.add_argument("--hour", help="an instant in the hour, with any UTC offset")
+        which.add_argument("--hours", nargs=2, metavar=("START", "END"),
+                           help="the hours from START's up to, not including, END's")
         which.add_argument("--all-hours", action="store_true", help="every archived hour (a backfill)")
         s.set_defaults(run=run)
 

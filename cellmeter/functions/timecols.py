@@ -72,3 +72,20 @@ def hour_predicate(hour: dt.datetime, prefix: str = "") -> Column:
         term = F.col(prefix + name) == F.lit(value)
         cond = term if cond is None else cond & term
     return cond
+
+
+def hour_number(prefix: str = "") -> Column:
+    """Hours since the Unix epoch of the partition named by ``year, month, day,
+    hour``; null when any of them is null."""
+    day = F.make_date(F.col(prefix + "year"), F.col(prefix + "month"), F.col(prefix + "day"))
+    return F.unix_date(day).cast("bigint") * F.lit(24) + F.col(prefix + "hour")
+
+
+def hour_range_predicate(start: dt.datetime, end: dt.datetime, prefix: str = "") -> Column:
+    """Partition hours from ``start``'s up to, not including, ``end``'s (both
+    UTC hours); rows with null partition fields never match."""
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    first = int((start - epoch).total_seconds()) // 3600
+    stop = int((end - epoch).total_seconds()) // 3600
+    n = hour_number(prefix)
+    return (n >= F.lit(first)) & (n < F.lit(stop))

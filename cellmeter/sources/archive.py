@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellmeter.functions.timecols import hour_predicate, to_utc_hour
+from cellmeter.functions.timecols import hour_predicate, hour_range_predicate, to_utc_hour
 from cellmeter.schemas import ARCHIVED_DEVICE_EVENT, ARCHIVED_TELEMETRY_EVENT, HOUR_PARTITION_COLUMNS
 
 
@@ -42,6 +42,13 @@ def select_hour(archive: DataFrame, hour: str | dt.datetime) -> DataFrame:
     return archive.where(hour_predicate(to_utc_hour(hour)))
 
 
+def select_hours(archive: DataFrame, start: str | dt.datetime, end: str | dt.datetime) -> DataFrame:
+    """Rows of the calendar hours from the one holding ``start`` up to, not
+    including, the one holding ``end``. The condition is on the partition
+    columns only, so a partitioned archive lists only those hours' folders."""
+    return archive.where(hour_range_predicate(to_utc_hour(start), to_utc_hour(end)))
+
+
 def busiest_hour(archive: DataFrame) -> dt.datetime | None:
     """The UTC hour holding most archive rows, ties to the earliest; ``None``
     for an empty archive.

@@ -73,3 +73,14 @@ def test_stream_command_needs_a_source():
                                     "--users", "/users", "--bytes-table", "/bytes"])
     with pytest.raises(ValueError, match="landed-topic"):
         cli._messages(None, args)
+
+
+def test_hourly_commands_take_one_hour_a_range_or_every_hour():
+    base = ["hourly-usage", "--archive", "/data", "--users", "/users", "--results", "/results"]
+    parse = cli.parser().parse_args
+    assert cli._selected_hours(parse(base + ["--hour", "2026-03-02T18:00:00Z"])) == "2026-03-02T18:00:00Z"
+    assert cli._selected_hours(parse(base + ["--hours", "2026-03-02T00:00:00Z", "2026-03-03T00:00:00Z"])) == (
+        "2026-03-02T00:00:00Z", "2026-03-03T00:00:00Z")
+    assert cli._selected_hours(parse(base + ["--all-hours"])) is None
+    with pytest.raises(SystemExit):
+        parse(base)

@@ -135,3 +135,23 @@ def test_concurrent_writes_finish_before_a_failure_is_raised():
     with pytest.raises(ValueError, match="write failed"):
         hourly.run_concurrently(failing, slow)
     assert done.is_set()
+
+
+def test_an_hour_range_equals_one_run_per_hour(spark, sf01, partitioned, scratch_root):
+    from cellmeter.sources.archive import select_hours
+
+    t = Landing(spark, sf01)
+    archive = read_device_archive(spark, partitioned)
+    start = busiest_hour(archive) - dt.timedelta(hours=2)
+    end = start + dt.timedelta(hours=5)
+    ranged = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    hourly.run_hourly_usage(archive, t.users(), ranged, (start.isoformat(), end.isoformat()))
+    single = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    for k in range(5):
+        hourly.run_hourly_usage(archive, t.users(), single, start + dt.timedelta(hours=k))
+    assert tables_rows(spark, ranged) == tables_rows(spark, single)
+    assert len(tables_rows(spark, ranged)[2]) > 0
+    plan = select_hours(archive, start, end)._jdf.queryExecution().executedPlan().toString()
+    # The whole range is a partition filter: no filter is left to run over
+    # the rows read.
+    assert "PartitionFilters: [isnotnull(year" in plan and "Filter (" not in plan
