@@ -22,7 +22,9 @@ def settings(shuffle_partitions: int | None = None, rocksdb_state: bool = True)
     - Adaptive execution with partition coalescing, skew-join splitting and
       rebalance splitting, for hot antennas and users and for partitioned writes.
     - RocksDB state store: the per-user streaming state grows with the number
-      of active subscribers and is kept off the JVM heap.
+      of active subscribers and is kept off the JVM heap. Changelog
+      checkpointing makes each micro-batch commit write only the changed
+      keys; full snapshots are uploaded in the background.
     - ``shuffle_partitions`` sizes both batch shuffles and the state of a new
       streaming query; a query's checkpoint fixes the number at first start.
     """
@@ -37,6 +39,7 @@ def settings(shuffle_partitions: int | None = None, rocksdb_state: bool = True)
     }
     if rocksdb_state:
         conf["spark.sql.streaming.stateStore.providerClass"] = STATE_STORE_ROCKSDB
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     return conf
