@@ -169,7 +169,7 @@ def parser() -> argparse.ArgumentParser:
         when = s.add_mutually_exclusive_group()
         when.add_argument("--trigger", help="processing-time trigger, such as '10 seconds'")
         when.add_argument("--available-now", action="store_true",
-                          help="process what is available, in bounded micro-batches, then stop")
+                          help="process what is available, then stop")
 
     s = sub.add_parser("stream-usage", help="archive device messages; 5-minute byte totals to the bytes table")
     topic_args(s)
