@@ -9,11 +9,13 @@ tasks are simply re-run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellmeter.functions.timecols import utc_hour_fields
+from cellmeter.functions.timecols import utc_hour_fields, window_start
 from cellmeter.schemas import HOUR_PARTITION_COLUMNS, HOUR_PARTITION_FIELDS
 
 
@@ -52,13 +54,30 @@ class HourlyTable:
         self.schema = schema
         self.time_column = time_column
 
-    def publish(self, rows: DataFrame) -> None:
-        """Replace the hours present in ``rows`` with ``rows``."""
+    def publish(self, rows: DataFrame, hour: dt.datetime | None = None) -> None:
+        """Replace the hours present in ``rows`` with ``rows``.
+
+        With ``hour`` (a UTC hour that a run processed), that hour is replaced
+        even when ``rows`` hold nothing for it: its partition folder is
+        overwritten with the rows of that hour, so a rerun that finds fewer
+        results (a quota raised since the last run) leaves no stale row.
+        """
         ordered = rows.select(*self.schema.fieldNames())
+        if hour is not None:
+            in_hour = window_start(F.col(self.time_column), 3600) == F.lit(hour)
+            ordered.where(in_hour).write.mode("overwrite").parquet(self.partition_path(hour))
+            ordered = ordered.where(~in_hour)
+            if ordered.isEmpty():
+                return
         # Aggregated results arrive hash-partitioned by their keys, so every
         # task holds every hour: cluster them by hour before writing.
         write_hours(ordered.select("*", *utc_hour_fields(F.col(self.time_column))), self.path, cluster=True)
 
+    def partition_path(self, hour: dt.datetime) -> str:
+        """The folder holding one UTC hour of the table."""
+        h = hour.astimezone(dt.timezone.utc)
+        return f"{self.path}/year={h.year}/month={h.month}/day={h.day}/hour={h.hour}"
+
     def read(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + HOUR_PARTITION_FIELDS)
         return spark.read.schema(full).parquet(self.path).select(*self.schema.fieldNames())

@@ -155,3 +155,50 @@ def test_an_hour_range_equals_one_run_per_hour(spark, sf01, partitioned, scratch
     # The whole range is a partition filter: no filter is left to run over
     # the rows read.
     assert "PartitionFilters: [isnotnull(year" in plan and "Filter (" not in plan
+
+
+def test_rerun_after_a_quota_raise_removes_the_hours_old_breaches(spark, sf01, partitioned, scratch_root):
+    t = Landing(spark, sf01)
+    archive = read_device_archive(spark, partitioned)
+    tables = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    h1 = busiest_hour(archive)
+    h2 = h1 + dt.timedelta(hours=1)
+    hourly.run_hourly_usage(archive, t.users(), tables, h1)
+    hourly.run_hourly_usage(archive, t.users(), tables, h2)
+    before = tables.user_quota_limit.read(spark)
+    h2_micros = int(h2.timestamp()) * 1_000_000
+    hours_before = {r[0] for r in before.select(F.unix_micros("timestamp")).distinct().collect()}
+    assert len(hours_before) == 2
+    h2_rows = oracle.spark_rows(before.where(F.unix_micros("timestamp") == h2_micros))
+    # Every subscriber's allowance raised above any hour's usage: the rerun of
+    # h1 finds no breach, and h1's old breaches must go while h2's stay.
+    raised = t.users().withColumn("quota", F.lit(10 ** 18).cast("bigint"))
+    hourly.run_hourly_usage(archive, raised, tables, h1)
+    after = tables.user_quota_limit.read(spark)
+    assert {r[0] for r in after.select(F.unix_micros("timestamp")).distinct().collect()} == {h2_micros}
+    assert oracle.spark_rows(after) == h2_rows
+    totals = tables.bytes_hourly.read(spark)
+    assert totals.where(F.unix_micros("timestamp") >= int(h1.timestamp()) * 1_000_000).count() > 0
+
+
+def test_publishing_a_processed_hour_replaces_it_even_with_no_rows(spark, scratch_root):
+    from cellmeter.schemas import BYTE_TOTALS
+    from cellmeter.sinks.files import HourlyTable
+
+    table = HourlyTable(tempfile.mkdtemp(prefix="run-", dir=scratch_root) + "/bytes_hourly", BYTE_TOTALS)
+    h = dt.datetime(2026, 3, 2, 18, tzinfo=UTC)
+    other = h + dt.timedelta(hours=3)
+
+    def rows(*items):
+        return spark.createDataFrame([(t, k, v, "t") for t, k, v in items], BYTE_TOTALS)
+
+    def content():
+        return sorted((r[0].astimezone(UTC).hour, r[1], r[2]) for r in table.read(spark).collect())
+
+    table.publish(rows((h, "a", 1), (h + dt.timedelta(minutes=30), "b", 2), (other, "c", 3)))
+    # A rerun of h whose results also hold a row of another hour (from an
+    # archive row filed under h): h is replaced, the other hour too.
+    table.publish(rows((h, "a", 5), (other, "d", 4)), hour=h)
+    assert content() == [(18, "a", 5), (21, "d", 4)]
+    table.publish(rows(), hour=h)
+    assert content() == [(21, "d", 4)]
