@@ -46,8 +46,10 @@ from cellmeter.sources.archive import busiest_hour, read_device_archive, select_
 @dataclass
 class UsageTables:
     """Where an hourly usage run publishes: ``bytes_hourly`` and
-    ``user_quota_limit`` (objects with ``publish(rows)``) and the historical
-    archive folder."""
+    ``user_quota_limit`` (objects with ``publish(rows, hour)``, such as
+    ``HourlyTable`` or ``JdbcTable``; ``hour`` is the processed hour a
+    single-hour run replaces outright, or None) and the historical archive
+    folder."""
 
     bytes_hourly: object
     user_quota_limit: object
@@ -57,7 +59,8 @@ class UsageTables:
 @dataclass
 class AntennaTables:
     """Where an hourly antenna run publishes: ``antenna_1h_agg``,
-    ``antenna_percent_agg``, ``antenna_errors_agg`` and the historical folder."""
+    ``antenna_percent_agg``, ``antenna_errors_agg`` (objects with
+    ``publish(rows, hour)``, as in ``UsageTables``) and the historical folder."""
 
     device_counts: object
     status_shares: object

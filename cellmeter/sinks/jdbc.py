@@ -10,6 +10,8 @@ null keys) and inserts the staging rows. Passwords stay out of logs: only
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.sources.jdbc import JdbcConnection
@@ -39,14 +41,27 @@ def replace_statements(table: str, staging_table: str, key_columns: list[str], c
     ]
 
 
+def clear_hour_statement(table: str, time_column: str, hour: dt.datetime) -> str:
+    """SQL deleting the rows whose ``time_column`` lies in one UTC hour
+    (timestamps are written in the session's UTC)."""
+    start = hour.astimezone(dt.timezone.utc)
+    end = start + dt.timedelta(hours=1)
+    fmt = "%Y-%m-%d %H:%M:%S"
+    return (f"DELETE FROM {table} WHERE {time_column} >= TIMESTAMP '{start.strftime(fmt)}' "
+            f"AND {time_column} < TIMESTAMP '{end.strftime(fmt)}'")
+
+
 class JdbcTable:
-    """A result table whose writes replace rows by key."""
+    """A result table whose writes replace rows by key, and, for a processed
+    hour, that whole hour of ``time_column``."""
 
-    def __init__(self, spark: SparkSession, conn: JdbcConnection, table: str, key_columns: list[str]):
+    def __init__(self, spark: SparkSession, conn: JdbcConnection, table: str, key_columns: list[str],
+                 time_column: str = "timestamp"):
         self.spark = spark
         self.conn = conn
         self.table = table
         self.key_columns = key_columns
+        self.time_column = time_column
 
     def _execute(self, statements: list[str]) -> None:
         # One transaction on a driver-side connection; no rows pass through it.
@@ -68,15 +83,21 @@ class JdbcTable:
         finally:
             connection.close()
 
-    def replace_rows(self, rows: DataFrame, staging_table: str) -> None:
-        """Write ``rows`` so that each key appears once, with its new values."""
+    def replace_rows(self, rows: DataFrame, staging_table: str, hour: dt.datetime | None = None) -> None:
+        """Write ``rows`` so that each key appears once, with its new values;
+        with ``hour``, the table's other rows of that hour are removed too."""
         overwrite_staging = rows.write.mode("overwrite").format("jdbc").options(**self.conn.options())
         overwrite_staging.option("dbtable", staging_table).save()
-        self._execute(replace_statements(self.table, staging_table, self.key_columns, rows.columns))
-
-    def publish(self, rows: DataFrame) -> None:
-        """Replace the keys present in ``rows``, staging through ``<table>_staging``."""
-        self.replace_rows(rows, f"{self.table}_staging")
+        statements = replace_statements(self.table, staging_table, self.key_columns, rows.columns)
+        if hour is not None:
+            statements.insert(0, clear_hour_statement(self.table, self.time_column, hour))
+        self._execute(statements)
+
+    def publish(self, rows: DataFrame, hour: dt.datetime | None = None) -> None:
+        """Replace the keys present in ``rows``, staging through
+        ``<table>_staging``; with ``hour`` (an hour a run processed), replace
+        that whole hour, even when ``rows`` hold nothing for it."""
+        self.replace_rows(rows, f"{self.table}_staging", hour)
 
     def batch_writer(self, staging_prefix: str):
         """A ``foreachBatch`` function replacing each micro-batch's keys."""

@@ -20,3 +20,14 @@ def test_connection_repr_hides_password():
     conn = JdbcConnection("jdbc:postgresql://db/metering", "meter", "not-a-real-secret")
     assert "not-a-real-secret" not in repr(conn)
     assert conn.options()["password"] == "not-a-real-secret"
+
+
+def test_hour_replacement_clears_the_whole_utc_hour_first():
+    import datetime as dt
+
+    from cellmeter.sinks.jdbc import clear_hour_statement
+
+    hour = dt.datetime(2026, 3, 2, 19, 0, tzinfo=dt.timezone(dt.timedelta(hours=1)))
+    assert clear_hour_statement("user_quota_limit", "timestamp", hour) == (
+        "DELETE FROM user_quota_limit WHERE timestamp >= TIMESTAMP '2026-03-02 18:00:00' "
+        "AND timestamp < TIMESTAMP '2026-03-02 19:00:00'")
