@@ -122,16 +122,51 @@ def _selected_hours(args: argparse.Namespace):
     return args.hour
 
 
+def _historical(args: argparse.Namespace) -> str:
+    if not args.historical:
+        raise ValueError("relational results need --historical, the folder of the historical copy")
+    return args.historical
+
+
+def usage_tables(spark: SparkSession, args: argparse.Namespace) -> hourly.UsageTables:
+    """Result tables under a folder, or relational tables ``bytes_hourly`` and
+    ``user_quota_limit`` when ``--results`` is ``jdbc:<url>``."""
+    if not args.results.startswith(JDBC_PREFIX):
+        tables = hourly.usage_tables(args.results)
+        if args.historical:
+            tables.historical = args.historical
+        return tables
+    conn = _connection(args.results, args)
+    return hourly.UsageTables(JdbcTable(spark, conn, "bytes_hourly", ["timestamp", "id", "type"]),
+                              JdbcTable(spark, conn, "user_quota_limit", ["timestamp", "email"]),
+                              _historical(args))
+
+
+def antenna_tables(spark: SparkSession, args: argparse.Namespace) -> hourly.AntennaTables:
+    """Result tables under a folder, or relational tables ``antenna_1h_agg``,
+    ``antenna_percent_agg`` and ``antenna_errors_agg`` for ``jdbc:<url>``."""
+    if not args.results.startswith(JDBC_PREFIX):
+        tables = hourly.antenna_tables(args.results)
+        if args.historical:
+            tables.historical = args.historical
+        return tables
+    conn = _connection(args.results, args)
+    return hourly.AntennaTables(JdbcTable(spark, conn, "antenna_1h_agg", ["location", "date"], "date"),
+                                JdbcTable(spark, conn, "antenna_percent_agg", ["date", "id"], "date"),
+                                JdbcTable(spark, conn, "antenna_errors_agg", ["model", "version", "date"], "date"),
+                                _historical(args))
+
+
 def hourly_usage(spark: SparkSession, args: argparse.Namespace) -> None:
     archive = read_device_archive(spark, args.archive)
     users = read_dimension(spark, args.users, USERS, args)
-    hourly.run_hourly_usage(archive, users, hourly.usage_tables(args.results), _selected_hours(args))
+    hourly.run_hourly_usage(archive, users, usage_tables(spark, args), _selected_hours(args))
 
 
 def hourly_antenna(spark: SparkSession, args: argparse.Namespace) -> None:
     archive = read_telemetry_archive(spark, args.archive)
     antennas = read_dimension(spark, args.antennas, ANTENNAS, args)
-    hourly.run_hourly_antenna(archive, antennas, hourly.antenna_tables(args.results), _selected_hours(args))
+    hourly.run_hourly_antenna(archive, antennas, antenna_tables(spark, args), _selected_hours(args))
 
 
 def load_dimension(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,7 +225,9 @@ def parser() -> argparse.ArgumentParser:
         s = sub.add_parser(name, help=f"{what} for one archived hour, or every hour")
         s.add_argument("--archive", required=True, help="folder of the hourly archive")
         s.add_argument(dim, required=True, help="Parquet folder, table:<name> or jdbc:<url>#<table>")
-        s.add_argument("--results", required=True, help="folder of the hour-partitioned result tables")
+        s.add_argument("--results", required=True,
+                       help="folder of the hour-partitioned result tables, or jdbc:<url> for relational tables")
+        s.add_argument("--historical", help="folder of the historical copy (default <results>/historical)")
         which = s.add_mutually_exclusive_group(required=True)
         which.add_argument("--hour", help="an instant in the hour, with any UTC offset")
         which.add_argument("--hours", nargs=2, metavar=("START", "END"),

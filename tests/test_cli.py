@@ -84,3 +84,17 @@ def test_hourly_commands_take_one_hour_a_range_or_every_hour():
     assert cli._selected_hours(parse(base + ["--all-hours"])) is None
     with pytest.raises(SystemExit):
         parse(base)
+
+
+def test_relational_results_name_the_tables_and_need_a_historical_folder(spark):
+    base = ["hourly-antenna", "--archive", "/data", "--antennas", "/antennas", "--hour", "2026-03-02T18:00:00Z",
+            "--results", "jdbc:postgresql://db/metering"]
+    tables = cli.antenna_tables(spark, cli.parser().parse_args(base + ["--historical", "/historical"]))
+    assert [t.table for t in (tables.device_counts, tables.status_shares, tables.error_antennas)] == [
+        "antenna_1h_agg", "antenna_percent_agg", "antenna_errors_agg"]
+    assert tables.device_counts.time_column == "date" and tables.historical == "/historical"
+    with pytest.raises(ValueError, match="historical"):
+        cli.antenna_tables(spark, cli.parser().parse_args(base))
+    folder = cli.usage_tables(spark, cli.parser().parse_args(
+        ["hourly-usage", "--archive", "/data", "--users", "/users", "--all-hours", "--results", "/results"]))
+    assert folder.historical == "/results/historical"
