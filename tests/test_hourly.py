@@ -202,3 +202,19 @@ def test_publishing_a_processed_hour_replaces_it_even_with_no_rows(spark, scratc
     assert content() == [(18, "a", 5), (21, "d", 4)]
     table.publish(rows(), hour=h)
     assert content() == [(21, "d", 4)]
+
+
+def test_hour_ranges_cross_day_and_month_edges_and_skip_null_partitions(spark):
+    from cellmeter.schemas import ARCHIVED_DEVICE_EVENT
+    from cellmeter.sources.archive import select_hours
+
+    # Made-up archive rows: only the partition fields matter here.
+    parts = [(2026, 2, 28, 22), (2026, 2, 28, 23), (2026, 3, 1, 0), (2026, 3, 1, 1), (2026, 3, 1, 2),
+             (None, 3, 1, 0), (2026, None, 1, 0), (2027, 2, 28, 23)]
+    archive = spark.createDataFrame([(1, None, "chat", "u", "a", y, m, d, h) for y, m, d, h in parts],
+                                    ARCHIVED_DEVICE_EVENT)
+    # From 23:00 on 28 February up to, not including, 02:00 UTC on 1 March,
+    # the end given with a +01:00 offset.
+    got = sorted((r["month"], r["day"], r["hour"]) for r in
+                 select_hours(archive, "2026-02-28T23:30:00Z", "2026-03-01T03:00:00+01:00").collect())
+    assert got == [(2, 28, 23), (3, 1, 0), (3, 1, 1)]
