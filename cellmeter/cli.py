@@ -157,16 +157,27 @@ def antenna_tables(spark: SparkSession, args: argparse.Namespace) -> hourly.Ante
                                 _historical(args))
 
 
+def _run_hourly(run, archive: DataFrame, dimension: DataFrame, tables, args: argparse.Namespace) -> None:
+    """One run over the selected hours, or consecutive runs of
+    ``--hours-per-run`` hours each over a range or the whole archive."""
+    selected = _selected_hours(args)
+    if args.hours_per_run and not isinstance(selected, str):
+        start, end = selected if selected else (None, None)
+        hourly.run_in_chunks(run, archive, dimension, tables, start, end, hours_per_run=args.hours_per_run)
+        return
+    run(archive, dimension, tables, selected)
+
+
 def hourly_usage(spark: SparkSession, args: argparse.Namespace) -> None:
     archive = read_device_archive(spark, args.archive)
     users = read_dimension(spark, args.users, USERS, args)
-    hourly.run_hourly_usage(archive, users, usage_tables(spark, args), _selected_hours(args))
+    _run_hourly(hourly.run_hourly_usage, archive, users, usage_tables(spark, args), args)
 
 
 def hourly_antenna(spark: SparkSession, args: argparse.Namespace) -> None:
     archive = read_telemetry_archive(spark, args.archive)
     antennas = read_dimension(spark, args.antennas, ANTENNAS, args)
-    hourly.run_hourly_antenna(archive, antennas, antenna_tables(spark, args), _selected_hours(args))
+    _run_hourly(hourly.run_hourly_antenna, archive, antennas, antenna_tables(spark, args), args)
 
 
 def load_dimension(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -233,6 +244,8 @@ def parser() -> argparse.ArgumentParser:
         which.add_argument("--hours", nargs=2, metavar=("START", "END"),
                            help="the hours from START's up to, not including, END's")
         which.add_argument("--all-hours", action="store_true", help="every archived hour (a backfill)")
+        s.add_argument("--hours-per-run", type=int,
+                       help="with --hours or --all-hours, process the hours in consecutive runs of this many")
         s.set_defaults(run=run)
 
     s = sub.add_parser("load-dimension", help="validated replace of the users or antennas table")

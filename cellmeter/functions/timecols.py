@@ -81,11 +81,18 @@ def hour_number(prefix: str = "") -> Column:
     return F.unix_date(day).cast("bigint") * F.lit(24) + F.col(prefix + "hour")
 
 
-def hour_range_predicate(start: dt.datetime, end: dt.datetime, prefix: str = "") -> Column:
-    """Partition hours from ``start``'s up to, not including, ``end``'s (both
-    UTC hours); rows with null partition fields never match."""
+def hours_since_epoch(instant: str | dt.datetime | int) -> int:
+    """The UTC hour holding ``instant`` as hours since the Unix epoch (an
+    integer is taken as already being one)."""
+    if isinstance(instant, int):
+        return instant
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    first = int((start - epoch).total_seconds()) // 3600
-    stop = int((end - epoch).total_seconds()) // 3600
+    return int((to_utc_hour(instant) - epoch).total_seconds()) // 3600
+
+
+def hour_range_predicate(start: str | dt.datetime | int, end: str | dt.datetime | int, prefix: str = "") -> Column:
+    """Partition hours from ``start``'s up to, not including, ``end``'s (UTC
+    instants, or hours since the epoch); rows with null partition fields
+    never match."""
     n = hour_number(prefix)
-    return (n >= F.lit(first)) & (n < F.lit(stop))
+    return (n >= F.lit(hours_since_epoch(start))) & (n < F.lit(hours_since_epoch(end)))

@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.timecols import to_utc_hour
+from cellmeter.functions.timecols import hour_number, hours_since_epoch, to_utc_hour
 from cellmeter.operators import antennas as ant
 from cellmeter.operators import usage
 from cellmeter.operators.enrich import enrich_antennas, enrich_users
@@ -68,7 +68,7 @@ class AntennaTables:
     historical: str
 
 
-Hours = str | dt.datetime | tuple[str | dt.datetime, str | dt.datetime] | None
+Hours = str | dt.datetime | tuple[str | dt.datetime | int, str | dt.datetime | int] | None
 
 
 def _several(hour: Hours) -> bool:
@@ -155,6 +155,48 @@ def run_hourly_antenna(archive: DataFrame, antennas: DataFrame, tables: AntennaT
         enriched.unpersist()
 
 
+def archived_chunks(archive: DataFrame, hours_per_run: int, start: str | dt.datetime | None = None,
+                    end: str | dt.datetime | None = None) -> list[tuple[int, int]]:
+    """Consecutive ranges of ``hours_per_run`` hours (as hours since the
+    epoch, end excluded) that hold archived rows, clipped to ``[start, end)``
+    when given. Only the populated ranges' numbers reach the driver, so
+    stray far-off hours (a device clock in the distant future) add one range
+    each rather than every range in between."""
+    n = hour_number()
+    rows = archive.where(n.isNotNull())
+    first = hours_since_epoch(start) if start is not None else None
+    stop = hours_since_epoch(end) if end is not None else None
+    if first is not None:
+        rows = rows.where(n >= F.lit(first))
+    if stop is not None:
+        rows = rows.where(n < F.lit(stop))
+    chunk = F.floor(n / F.lit(hours_per_run)).alias("chunk")
+    ids = sorted(r["chunk"] for r in rows.select(chunk).distinct().collect())
+    ranges = []
+    for c in ids:
+        lo, hi = c * hours_per_run, (c + 1) * hours_per_run
+        ranges.append((max(lo, first) if first is not None else lo, min(hi, stop) if stop is not None else hi))
+    return ranges
+
+
+def run_in_chunks(run: Callable[..., None], archive: DataFrame, dimension: DataFrame, tables,
+                  start: str | dt.datetime | None = None, end: str | dt.datetime | None = None,
+                  hours_per_run: int = 24) -> None:
+    """Run an hourly job (``run_hourly_usage`` or ``run_hourly_antenna``)
+    over the archived hours from ``start``'s up to, not including, ``end``'s
+    (every archived hour when both are None), as consecutive ranges of
+    ``hours_per_run`` hours.
+
+    Each range is a complete distributed run that reads only its hours'
+    partitions, so a backfill over a long archive keeps every job's shuffle
+    and persisted result bounded, and a failed range can be rerun alone
+    (every run replaces whole hours). Ranges without archived rows are
+    skipped; the driver only steps through the populated ones.
+    """
+    for lo, hi in archived_chunks(archive, hours_per_run, start, end):
+        run(archive, dimension, tables, (lo, hi))
+
+
 def usage_tables(root: str) -> UsageTables:
     """Parquet result tables for the usage job under ``root``."""
     return UsageTables(HourlyTable(f"{root}/bytes_hourly", BYTE_TOTALS),

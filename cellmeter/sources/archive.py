@@ -42,11 +42,12 @@ def select_hour(archive: DataFrame, hour: str | dt.datetime) -> DataFrame:
     return archive.where(hour_predicate(to_utc_hour(hour)))
 
 
-def select_hours(archive: DataFrame, start: str | dt.datetime, end: str | dt.datetime) -> DataFrame:
+def select_hours(archive: DataFrame, start: str | dt.datetime | int, end: str | dt.datetime | int) -> DataFrame:
     """Rows of the calendar hours from the one holding ``start`` up to, not
-    including, the one holding ``end``. The condition is on the partition
+    including, the one holding ``end`` (instants, or hours since the epoch,
+    which also reach years beyond 9999). The condition is on the partition
     columns only, so a partitioned archive lists only those hours' folders."""
-    return archive.where(hour_range_predicate(to_utc_hour(start), to_utc_hour(end)))
+    return archive.where(hour_range_predicate(start, end))
 
 
 def busiest_hour(archive: DataFrame) -> dt.datetime | None:

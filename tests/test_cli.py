@@ -98,3 +98,12 @@ def test_relational_results_name_the_tables_and_need_a_historical_folder(spark):
     folder = cli.usage_tables(spark, cli.parser().parse_args(
         ["hourly-usage", "--archive", "/data", "--users", "/users", "--all-hours", "--results", "/results"]))
     assert folder.historical == "/results/historical"
+
+
+def test_hourly_antenna_backfill_in_chunks_matches_the_backfill_job(spark, sf01, scratch_root):
+    run = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
+    cli.main(["hourly-antenna", "--archive", f"{sf01}/telemetry_archive.parquet",
+              "--antennas", f"{sf01}/antenna_metadata.parquet", "--results", run,
+              "--all-hours", "--hours-per-run", "168"], spark=spark)
+    got = hourly.antenna_tables(run).device_counts.read(spark)
+    assert oracle.spark_rows(got) == oracle.spark_rows(hourly.backfill_antenna_hours(spark, sf01))

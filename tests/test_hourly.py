@@ -218,3 +218,30 @@ def test_hour_ranges_cross_day_and_month_edges_and_skip_null_partitions(spark):
     got = sorted((r["month"], r["day"], r["hour"]) for r in
                  select_hours(archive, "2026-02-28T23:30:00Z", "2026-03-01T03:00:00+01:00").collect())
     assert got == [(2, 28, 23), (3, 1, 0), (3, 1, 1)]
+
+
+def test_a_backfill_in_chunks_equals_one_run_over_the_range(spark, sf01, partitioned, scratch_root):
+    t = Landing(spark, sf01)
+    archive = read_device_archive(spark, partitioned)
+    start = busiest_hour(archive) - dt.timedelta(hours=3)
+    end = start + dt.timedelta(hours=7)
+    whole = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    hourly.run_hourly_usage(archive, t.users(), whole, (start, end))
+    chunked = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    hourly.run_in_chunks(hourly.run_hourly_usage, archive, t.users(), chunked, start, end, hours_per_run=3)
+    assert tables_rows(spark, chunked) == tables_rows(spark, whole)
+
+
+def test_a_whole_backfill_in_chunks_equals_one_pass(spark, sf01, partitioned, scratch_root):
+    # The archive also holds hours near the year 58,000: only populated
+    # ranges are run, so the chunks do not step through the years between.
+    t = Landing(spark, sf01)
+    archive = read_device_archive(spark, partitioned)
+    chunks = hourly.archived_chunks(archive, 24)
+    populated = archive.select(*HOUR_PARTITION_COLUMNS).distinct().count()
+    assert len(chunks) <= populated and chunks == sorted(chunks)
+    whole = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    hourly.run_hourly_usage(archive, t.users(), whole, None)
+    chunked = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    hourly.run_in_chunks(hourly.run_hourly_usage, archive, t.users(), chunked, hours_per_run=24 * 7)
+    assert tables_rows(spark, chunked) == tables_rows(spark, whole)
