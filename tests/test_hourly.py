@@ -245,3 +245,25 @@ def test_a_whole_backfill_in_chunks_equals_one_pass(spark, sf01, partitioned, sc
     chunked = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     hourly.run_in_chunks(hourly.run_hourly_usage, archive, t.users(), chunked, hours_per_run=24 * 7)
     assert tables_rows(spark, chunked) == tables_rows(spark, whole)
+
+
+def test_range_and_backfill_reruns_after_a_quota_raise_remove_old_breaches(spark, sf01, partitioned, scratch_root):
+    t = Landing(spark, sf01)
+    archive = read_device_archive(spark, partitioned)
+    tables = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    start = busiest_hour(archive) - dt.timedelta(hours=2)
+    end = start + dt.timedelta(hours=5)
+    hourly.run_hourly_usage(archive, t.users(), tables, None)
+    assert tables.user_quota_limit.read(spark).count() > 0
+    raised = t.users().withColumn("quota", F.lit(10 ** 18).cast("bigint"))
+    # A rerun of a range empties the range's breaches and keeps the others.
+    in_range = (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end))
+    outside = oracle.spark_rows(tables.user_quota_limit.read(spark).where(~in_range))
+    hourly.run_hourly_usage(archive, raised, tables, (start, end))
+    assert oracle.spark_rows(tables.user_quota_limit.read(spark)) == outside
+    # A rerun of every hour empties them all.
+    hourly.run_hourly_usage(archive, raised, tables, None)
+    assert tables.user_quota_limit.read(spark).count() == 0
+    assert oracle.spark_rows(tables.bytes_hourly.read(spark)) == oracle.spark_rows(
+        reports.bytes_by_antenna(spark, sf01).unionByName(reports.bytes_by_email(spark, sf01))
+        .unionByName(reports.bytes_by_app(spark, sf01)))

@@ -31,3 +31,15 @@ def test_hour_replacement_clears_the_whole_utc_hour_first():
     assert clear_hour_statement("user_quota_limit", "timestamp", hour) == (
         "DELETE FROM user_quota_limit WHERE timestamp >= TIMESTAMP '2026-03-02 18:00:00' "
         "AND timestamp < TIMESTAMP '2026-03-02 19:00:00'")
+
+
+def test_processed_hours_are_cleared_as_contiguous_blocks():
+    import datetime as dt
+
+    from cellmeter.sinks.jdbc import hour_blocks
+
+    utc = dt.timezone.utc
+    hours = [(2026, 3, 1, 23), (2026, 3, 2, 0), (2026, 3, 2, 1), (2026, 3, 2, 5), (58010, 1, 1, 0)]
+    assert hour_blocks(hours) == [
+        (dt.datetime(2026, 3, 1, 23, tzinfo=utc), dt.datetime(2026, 3, 2, 2, tzinfo=utc)),
+        (dt.datetime(2026, 3, 2, 5, tzinfo=utc), dt.datetime(2026, 3, 2, 6, tzinfo=utc))]
