@@ -25,11 +25,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.word_cache import CACHED_WORDS, WordCache
+from cellmeter.llm.word_cache import WordCache
 
 #: How a text is split into pieces, each of which is merged by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMORY = "300MB"
+#: Pieces that a worker remembers; when full it starts afresh.
+CACHED_PIECES = 600_000
 
 #: Pieces of more bytes are mostly runs of one character; they are merged in fewer, larger steps.
 LONG_PIECE = 100
@@ -131,7 +133,7 @@ def merge_pieces(pieces: list[str], ranks_file: str) -> list[bytes]:
                           "id": _byte_ids(ranks_file)[np.frombuffer(b"".join(raw[i] for i in chosen), np.uint8)]})
         db = _database(ranks_file)
         db.register("start", start)
-        for batch in db.execute(query).to_arrow_table().to_batches():
+        for batch in db.sql(query).to_arrow_table().to_batches():
             lists = batch.column(1)
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]) * 4
             ids = lists.flatten().to_numpy().astype("<u4").tobytes()
@@ -146,7 +148,7 @@ def _words(ranks_file: str) -> WordCache:
 
     def encode(words: list[str]) -> Iterator[bytes]:
         parts = [split(word) for word in words]
-        if len(known) > CACHED_WORDS:
+        if len(known) > CACHED_PIECES:
             known.clear()
         new = list({piece for part in parts for piece in part} - known.keys())
         known.update(zip(new, merge_pieces(new, ranks_file)))

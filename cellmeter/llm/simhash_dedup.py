@@ -183,7 +183,7 @@ def linked(codes: np.ndarray, own: np.ndarray, reach: int) -> np.ndarray:
 def near_links(codes: DataFrame, max_bits: int = MAX_BITS, shard_codes: int = SHARD_CODES) -> DataFrame:
     """``(a, b)``: a spanning forest of all pairs of the distinct ``code`` values within ``max_bits`` bits."""
     n = codes.count()
-    sample = codes.orderBy(F.xxhash64("code")).limit(SAMPLE).toPandas()["code"].to_numpy(np.int64)
+    sample = codes.orderBy(F.xxhash64("code")).limit(SAMPLE).toArrow()["code"].to_numpy()
     tree, shards = shard_tree(sample, max(32, len(sample) * shard_codes / max(n, 1)), max_bits)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -151,11 +151,11 @@ class SuffixTree:
 
     @classmethod
     def from_table(cls, tree: DataFrame, depth: int = DEPTH) -> SuffixTree:
-        rows = tree.toPandas()
-        context, total = np.unique(rows["context"].to_numpy(np.int64), return_index=True)
-        key = rows["context"].to_numpy(np.int64) * 256 + rows["byte"].to_numpy(np.int64)
+        rows = {name: column.to_numpy() for name, column in zip(tree.columns, tree.toArrow().columns)}
+        context, total = np.unique(rows["context"], return_index=True)
+        key = rows["context"] * 256 + rows["byte"]
         order = np.argsort(key)
-        return cls(context, rows["total"].to_numpy(float)[total], key[order], rows["n"].to_numpy(float)[order], depth)
+        return cls(context, rows["total"][total].astype(float), key[order], rows["n"][order].astype(float), depth)
 
     def log10(self, runs: np.ndarray) -> np.ndarray:
         """log10 of the probability of each run's last byte after the bytes before it."""

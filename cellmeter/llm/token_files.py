@@ -20,6 +20,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ from cellmeter.llm.word_cache import WordCache
 
 #: A block is closed when it holds at least this many ids.
 BLOCK_IDS = 1 << 18
+#: How byte-level vocabularies write a leading blank.
+BLANK = "\u0120"
+#: Words that are encoded as one text.
+WORDS_PER_ROW = 500
 SCHEMA = "shard int, block int, width int, doc_ids array<long>, offsets array<long>, payload binary"
 
 
@@ -69,17 +74,39 @@ def unpack(payload: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return out.ravel()[start - 8 * first:stop - 8 * first]
 
 
+@cache
 def _encoder(tokenizer_file: str) -> tuple[WordCache, int]:
+    """This worker's encoder, which remembers words from task to task, and the size of the vocabulary."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for found in tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield array("I", found.ids).tobytes()
-
-    return WordCache(encode), tokenizer.get_vocab_size()
+    starts = np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, i in tokenizer.get_vocab().items():
+        starts[i] = token.startswith(BLANK)
+
+    def ids(texts: list[str]) -> Iterator[np.ndarray]:
+        for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.frombuffer(array("I", found.ids), np.uint32).astype("<u4", copy=False)
+
+    def encode(words: list[str]) -> list[bytes]:
+        """Encodes words that begin with their only blank in long rows, and cuts the ids where a blank begins."""
+        result = [b""] * len(words)
+        rows, others = [], []
+        for i, word in enumerate(words):
+            alone = len(word) < 2 or word.rfind(" ") != 0 or word[1].isspace() or word[-1].isspace()
+            (others if alone else rows).append(i)
+        rows = [rows[at:at + WORDS_PER_ROW] for at in range(0, len(rows), WORDS_PER_ROW)]
+        for row, found in zip(rows, ids(["".join([words[i] for i in row]) for row in rows])):
+            cuts = [*(np.flatnonzero(starts[found]) * 4).tolist(), len(found) * 4]
+            raw = found.tobytes()
+            for i, a, b in zip(row, cuts[:-1], cuts[1:], strict=True):
+                result[i] = raw[a:b]
+        for i, found in zip(others, ids([words[i] for i in others])):
+            result[i] = found.tobytes()
+        return result
+
+    return WordCache(encode), len(starts)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 #: Words that a worker remembers; when full it starts afresh.
 CACHED_WORDS = 1_000_000
 #: Characters that are cut up at a time.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 #: Longer words are encoded each time they occur.
 LONGEST_CACHED = 100
 
