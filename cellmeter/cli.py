@@ -71,7 +71,7 @@ def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Broker records from the Kafka topic, or replayed from a folder where
     they were landed as Parquet (such as by a connector copying the topic)."""
     if args.landed_topic:
-        return read_landed_topic(spark, args.landed_topic, args.landed_glob,
+        return read_landed_topic(spark, args.landed_topic,
                                  max_files_per_trigger=args.max_files_per_trigger)
     if not (args.bootstrap_servers and args.topic):
         raise ValueError("give --bootstrap-servers and --topic, or --landed-topic")
@@ -208,7 +208,6 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--starting-offsets", default="latest", help="where a new query starts (default latest)")
         s.add_argument("--max-offsets-per-trigger", type=int, help="bound on records per micro-batch")
         s.add_argument("--landed-topic", help="instead of Kafka, replay broker records landed as Parquet here")
-        s.add_argument("--landed-glob", default="*.parquet", help="landed files to read (default *.parquet)")
         s.add_argument("--max-files-per-trigger", type=int, help="bound on landed files per micro-batch")
         s.add_argument("--archive", required=True, help="folder of the hourly archive")
         s.add_argument("--checkpoints", required=True, help="shared folder for the queries' checkpoints")

@@ -1,17 +1,11 @@
-"""Delivery quality of the device topic: resent payloads and watermark losses.
-
-Both reports are per event hour and explain why streaming totals can differ
-from what devices actually used: a payload delivered twice is counted twice,
-and an event arriving after the watermark closed its window is not counted.
-"""
+"""Delivery quality of the device topic: resent payloads, which every total counts twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.timecols import MICROS_PER_SECOND, window_start
-from cellmeter.operators.enrich import enrich
+from cellmeter.functions.timecols import window_start
 
 
 def duplicate_deliveries(decoded: DataFrame, width_seconds: int = 3600) -> DataFrame:
@@ -42,91 +36,3 @@ def duplicate_deliveries(decoded: DataFrame, width_seconds: int = 3600) -> DataF
             .select(F.col("window").alias("timestamp"), "messages",
                     F.coalesce("duplicate_messages", F.lit(0)).cast("bigint").alias("duplicate_messages"),
                     F.coalesce("duplicate_bytes", F.lit(0)).cast("bigint").alias("duplicate_bytes")))
-
-
-def _batch_watermarks(batches: DataFrame, block_batches: int, delay_ms: int) -> DataFrame:
-    """For each micro-batch (``batch``, with ``batch_max``, its latest joined
-    event time in microseconds, or null), the watermark in force one batch
-    before it, in microseconds: ``batch, late_before_us``.
-
-    That watermark comes from ``E(b)``, the largest ``batch_max`` of all
-    batches before ``b``: when an empty interval separates ``b`` from the
-    previous data batch ``p``, a batch without data ran in between and
-    adopted ``E(b)``; otherwise it is ``E(p)``, what ``p`` itself started with.
-
-    The prefix maxima run in two levels so that no task holds the whole table
-    of batches: batches are grouped into blocks of ``block_batches``
-    consecutive intervals, running maxima run inside each block (a window
-    partitioned by block), and only one summary row per block (the span
-    covered divided by the block length) goes through a window over blocks.
-    """
-    before = Window.unboundedPreceding
-    in_block = Window.partitionBy("block").orderBy("batch")
-    local = (batches.withColumn("block", F.floor(F.col("batch") / F.lit(block_batches)))
-             .withColumn("local_before", F.max("batch_max").over(in_block.rowsBetween(before, -1))))
-    local = local.select("block", "batch", "batch_max", "local_before",
-                         F.lag("batch").over(in_block).alias("prev_in_block"),
-                         F.lag("local_before").over(in_block).alias("prev_local_before"))
-    blocks = local.groupBy("block").agg(F.max("batch_max").alias("block_max"),
-                                        F.max("batch").alias("last_batch"),
-                                        F.max_by("local_before", "batch").alias("last_local_before"))
-    across = Window.orderBy("block")
-    blocks = blocks.withColumn("blocks_before", F.max("block_max").over(across.rowsBetween(before, -1)))
-    blocks = blocks.select("block", "blocks_before",
-                           F.lag("last_batch").over(across).alias("prev_block_last"),
-                           F.greatest(F.lag("blocks_before").over(across),
-                                      F.lag("last_local_before").over(across)).alias("prev_block_last_before"))
-    joined = local.join(blocks, on="block")
-    seen_before = F.greatest("blocks_before", "local_before")
-    previous_batch = F.coalesce("prev_in_block", "prev_block_last")
-    previous_seen_before = F.when(F.col("prev_in_block").isNotNull(),
-                                  F.greatest("blocks_before", "prev_local_before")) \
-        .otherwise(F.col("prev_block_last_before"))
-    in_force = F.when(previous_batch < F.col("batch") - 1, seen_before).otherwise(previous_seen_before)
-    return joined.select("batch", F.coalesce(
-        (F.floor(in_force / F.lit(1000)) - F.lit(delay_ms)) * F.lit(1000), F.lit(0)).alias("late_before_us"))
-
-
-def watermark_losses(decoded: DataFrame, users: DataFrame, broker_time: str = "broker_timestamp",
-                     width_seconds: int = 300, delay_seconds: int = 5, trigger_seconds: int = 1,
-                     report_seconds: int = 3600, max_lead_seconds: int | None = None,
-                     block_seconds: int = 3600) -> DataFrame:
-    """Per event-time report window: user-joined events, and the events and
-    bytes that a watermarked aggregation of ``width_seconds`` windows drops as
-    late, when the topic is read with a ``trigger_seconds`` processing-time
-    trigger in broker-time order.
-
-    ``decoded`` holds decoded device events beside their ``broker_time``. The
-    model follows Spark's two watermarks: every trigger interval holding
-    messages is a micro-batch, and a batch without data runs after a batch
-    whose next interval is empty. At the end of each batch the watermark
-    becomes the latest joined event time seen so far minus the delay
-    (millisecond precision). Windows are emitted by the current watermark,
-    but rows are dropped by the previous batch's: a row is late when its
-    window ends at or before the watermark in force one batch before its own.
-    Per-interval maxima are a partial aggregate; the running maxima over
-    intervals are computed per ``block_seconds`` of broker time and then
-    across blocks (see ``_batch_watermarks``). With ``max_lead_seconds``,
-    events stamped further ahead of their broker time are left out, as
-    ``plausible_event_times`` does for the streaming job.
-    """
-    micros = F.unix_micros
-    batch = F.floor(micros(broker_time) / F.lit(trigger_seconds * MICROS_PER_SECOND)).alias("batch")
-    arrivals = decoded.where(F.col(broker_time).isNotNull())
-    counted = arrivals
-    if max_lead_seconds is not None:
-        lead = F.make_dt_interval(secs=F.lit(max_lead_seconds))
-        counted = arrivals.where(F.col("timestamp") <= F.col(broker_time) + lead)
-    events = (enrich(counted, users, "id", ("email",)).where(F.col("timestamp").isNotNull())
-              .select(batch, micros("timestamp").alias("event_us"), "timestamp", "bytes"))
-    batches = (arrivals.select(batch).groupBy("batch").agg(F.lit(1).alias("_"))
-               .join(events.groupBy("batch").agg(F.max("event_us").alias("batch_max")), on="batch", how="left"))
-    watermarks = _batch_watermarks(batches, max(1, block_seconds // trigger_seconds), delay_seconds * 1000)
-    width = width_seconds * MICROS_PER_SECOND
-    window_end = events["event_us"] - F.pmod(events["event_us"], F.lit(width)) + F.lit(width)
-    judged = events.join(watermarks, on="batch").select(
-        "timestamp", "bytes", (window_end <= F.col("late_before_us")).alias("late"))
-    return (judged.groupBy(window_start(F.col("timestamp"), report_seconds).alias("timestamp"))
-            .agg(F.count(F.lit(1)).alias("events"), F.count_if("late").alias("late_events"),
-                 F.sum(F.when(F.col("late"), F.col("bytes"))).alias("late_bytes"))
-            .select("timestamp", "events", "late_events", "late_bytes"))

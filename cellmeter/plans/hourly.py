@@ -40,7 +40,7 @@ from cellmeter.schemas import (BYTE_TOTALS, DEVICE_COUNTS, DEVICE_EVENT, ERROR_A
                                METRIC_DEVICES_COUNT, METRIC_STATUS, QUOTA_BREACHES, STATUS_SHARES,
                                TELEMETRY_EVENT, TYPE_BY_EMAIL)
 from cellmeter.sinks.files import HourlyTable, ProcessedHours, write_hours
-from cellmeter.sources.archive import busiest_hour, read_device_archive, select_hour, select_hours
+from cellmeter.sources.archive import busiest_range, read_device_archive, select_hour, select_hours
 
 
 @dataclass
@@ -226,7 +226,7 @@ def antenna_tables(root: str) -> AntennaTables:
     return AntennaTables(HourlyTable(f"{root}/antenna_1h_agg", DEVICE_COUNTS, "date"),
                          HourlyTable(f"{root}/antenna_percent_agg", STATUS_SHARES, "date"),
                          HourlyTable(f"{root}/antenna_errors_agg", ERROR_ANTENNAS, "date"),
-                         f"{root}/historical")
+                         f"{root}/historical_telemetry")
 
 
 # Jobs over a landing folder. The hour defaults to the busiest archived hour.
@@ -234,13 +234,13 @@ def antenna_tables(root: str) -> AntennaTables:
 def hourly_partition_scan(spark: SparkSession, landing_dir: str, hour: str | dt.datetime | None = None) -> DataFrame:
     """Device archive rows of one UTC hour, read from that hour's partitions only."""
     archive = Landing(spark, landing_dir).device_archive()
-    return select_hour(archive, hour or busiest_hour(archive))
+    return select_hour(archive, hour) if hour else select_hours(archive, *busiest_range(archive))
 
 
 def hourly_telemetry_scan(spark: SparkSession, landing_dir: str, hour: str | dt.datetime | None = None) -> DataFrame:
     """Telemetry archive rows of one UTC hour, read from that hour's partitions only."""
     archive = Landing(spark, landing_dir).telemetry_archive()
-    return select_hour(archive, hour or busiest_hour(archive))
+    return select_hour(archive, hour) if hour else select_hours(archive, *busiest_range(archive))
 
 
 def hourly_usage_job(spark: SparkSession, landing_dir: str, hour: str | dt.datetime | None = None) -> DataFrame:
@@ -248,7 +248,18 @@ def hourly_usage_job(spark: SparkSession, landing_dir: str, hour: str | dt.datet
     t = Landing(spark, landing_dir)
     archive = t.device_archive()
     tables = usage_tables(new_run_folder(spark, "hourly_usage"))
-    run_hourly_usage(archive, t.users(), tables, hour or busiest_hour(archive))
+    run_hourly_usage(archive, t.users(), tables, hour or busiest_range(archive))
+    return tables.bytes_hourly.read(spark)
+
+
+def hourly_usage_range(spark: SparkSession, landing_dir: str,
+                       hours: tuple[str | dt.datetime, str | dt.datetime] | None = None) -> DataFrame:
+    """Meter a range of archived hours in one run, by default the UTC day with
+    most rows; returns the rows published to bytes_hourly."""
+    t = Landing(spark, landing_dir)
+    archive = t.device_archive()
+    tables = usage_tables(new_run_folder(spark, "usage_range"))
+    run_hourly_usage(archive, t.users(), tables, hours or busiest_range(archive, 24))
     return tables.bytes_hourly.read(spark)
 
 
@@ -266,7 +277,7 @@ def hourly_antenna_job(spark: SparkSession, landing_dir: str, hour: str | dt.dat
     t = Landing(spark, landing_dir)
     archive = t.telemetry_archive()
     tables = antenna_tables(new_run_folder(spark, "hourly_antenna"))
-    run_hourly_antenna(archive, t.antennas(), tables, hour or busiest_hour(archive))
+    run_hourly_antenna(archive, t.antennas(), tables, hour or busiest_range(archive))
     return tables.device_counts.read(spark)
 
 
@@ -286,9 +297,7 @@ def historical_archive(spark: SparkSession, landing_dir: str) -> DataFrame:
     archive = Landing(spark, landing_dir).device_archive()
     folder = f"{new_run_folder(spark, 'historical')}/historical"
     write_hours(_hours(archive, None), folder, cluster=True)
-    busiest = busiest_hour(archive)
-    if busiest is not None:
-        write_hours(_hours(archive, busiest), folder)
+    write_hours(_hours(archive, busiest_range(archive)), folder)
     return read_device_archive(spark, folder)
 
 
@@ -298,11 +307,13 @@ def batch_jdbc_sink(spark: SparkSession, landing_dir: str, hour: str | dt.dateti
     t = Landing(spark, landing_dir)
     archive = t.device_archive()
     table = HourlyTable(f"{new_run_folder(spark, 'quota_sink')}/user_quota_limit", QUOTA_BREACHES)
-    hour = hour or busiest_hour(archive)
-    rows = select_hour(archive, hour)
+    hour = hour or busiest_range(archive)
+    rows = _hours(archive, hour)
     replaced = _replaced_hour(rows, hour)
     if replaced is not False:
-        table.publish(usage.quota_breaches(enrich_users(rows, t.users())), replaced)
+        breaches = usage.quota_breaches(enrich_users(rows, t.users()))
+        for _ in range(2):  # the second time must replace the first
+            table.publish(breaches, replaced, _processed_hours(rows, hour))
     return table.read(spark)
 
 
@@ -315,5 +326,5 @@ def archive_then_hourly_usage(spark: SparkSession, landing_dir: str, hour: str |
                           available_now=True).awaitTermination()
     archive = read_device_archive(spark, f"{run}/data")
     tables = usage_tables(run)
-    run_hourly_usage(archive, t.users(), tables, hour or busiest_hour(archive))
+    run_hourly_usage(archive, t.users(), tables, hour or busiest_range(archive))
     return tables.bytes_hourly.read(spark)

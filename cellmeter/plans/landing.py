@@ -49,6 +49,10 @@ class Landing:
         return self.spark.read.schema(BROKER_RECORD).parquet(self.path(topic_table))
 
     def message_stream(self, topic_table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """A captured topic replayed as a stream of broker records."""
-        return read_landed_topic(self.spark, self.root, f"{topic_table}.parquet",
+        """A captured topic replayed as a stream of broker records.
+
+        File streams read folders or patterns; as a pattern the table's path
+        matches it whether it is one file or a folder of many.
+        """
+        return read_landed_topic(self.spark, f"{self.path(topic_table)[:-1]}[t]",
                                  max_files_per_trigger=max_files_per_trigger)

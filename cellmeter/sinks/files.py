@@ -21,6 +21,16 @@ from cellmeter.functions.timecols import hour_range_predicate, utc_hour_fields,
 from cellmeter.schemas import HOUR_PARTITION_COLUMNS, HOUR_PARTITION_FIELDS
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``; empty if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def cluster_by_hour(rows: DataFrame) -> DataFrame:
     """Group rows of one hour into few tasks before a partitioned write.
 
@@ -108,10 +118,7 @@ class HourlyTable:
         """The hours holding rows in the table, within the run's range when
         it has one (a partition-pruned read of the partition columns)."""
         full = T.StructType(self.schema.fields + HOUR_PARTITION_FIELDS)
-        try:
-            table = spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            return set()
+        table = read_table(spark, self.path, full)
         if processed.first is not None and processed.stop is not None:
             table = table.where(hour_range_predicate(processed.first, processed.stop))
         return {tuple(r) for r in table.select(*HOUR_PARTITION_COLUMNS).distinct().collect()}
@@ -123,7 +130,7 @@ class HourlyTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + HOUR_PARTITION_FIELDS)
-        return spark.read.schema(full).parquet(self.path).select(*self.schema.fieldNames())
+        return read_table(spark, self.path, full).select(*self.schema.fieldNames())
 
 
 class BatchTable:
@@ -132,8 +139,9 @@ class BatchTable:
     Each batch lands in its own ``writer=/batch=`` partition with dynamic
     overwrite, so a replayed batch (``foreachBatch`` is at-least-once, and a
     restarted query re-runs its last uncommitted batch) replaces its own rows
-    and nothing else. Several queries may share a table under different
-    writer names.
+    and nothing else. A writer is a name and the id that the query keeps in its
+    checkpoint: several queries may share a table, and a query that starts with
+    a new checkpoint adds its batches to the old ones.
     """
 
     def __init__(self, path: str, schema: T.StructType):
@@ -149,13 +157,14 @@ class BatchTable:
     def batch_writer(self, writer: str):
         """A ``foreachBatch`` function writing to this table as ``writer``."""
         def write(rows: DataFrame, batch_id: int) -> None:
-            self.write_batch(rows, writer, batch_id)
+            query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.write_batch(rows, f"{writer}-{query}" if query else writer, batch_id)
         return write
 
     def read(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField("writer", T.StringType()),
                                                   T.StructField("batch", T.LongType())])
-        return spark.read.schema(full).parquet(self.path).select(*self.schema.fieldNames())
+        return read_table(spark, self.path, full).select(*self.schema.fieldNames())
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:

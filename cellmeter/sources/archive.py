@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellmeter.functions.timecols import hour_predicate, hour_range_predicate, to_utc_hour
+from cellmeter.functions.timecols import hour_number, hour_predicate, hour_range_predicate, to_utc_hour
 from cellmeter.schemas import ARCHIVED_DEVICE_EVENT, ARCHIVED_TELEMETRY_EVENT, HOUR_PARTITION_COLUMNS
 
 
@@ -67,3 +67,13 @@ def busiest_hour(archive: DataFrame) -> dt.datetime | None:
         return None
     r = row[0]
     return dt.datetime(r["year"], r["month"], r["day"], r["hour"], tzinfo=dt.timezone.utc)
+
+
+def busiest_range(archive: DataFrame, hours: int = 1) -> tuple[int, int]:
+    """The calendar range of ``hours`` hours (24 for a UTC day) with most archive
+    rows, as hours since the epoch, end excluded; ties to the earliest. An empty
+    archive gives an empty range. Hours beyond the year 9999 count like others."""
+    n = hour_number()
+    row = (archive.where(n.isNotNull()).groupBy(F.floor(n / F.lit(hours)).alias("range")).count()
+           .orderBy(F.col("count").desc(), "range").first())
+    return (row["range"] * hours, (row["range"] + 1) * hours) if row else (0, 0)

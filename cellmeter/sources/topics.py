@@ -32,16 +32,14 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(*BROKER_RECORD.fieldNames())
 
 
-def read_landed_topic(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                      max_files_per_trigger: int | None = None,
+def read_landed_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                       latest_first: bool = False) -> DataFrame:
-    """Stream of broker records from Parquet files landed in ``folder``.
+    """Stream of broker records from Parquet files landed in ``folder`` (or matching a path pattern).
 
     Files are picked up oldest first; ``max_files_per_trigger`` bounds each
     micro-batch. The schema is fixed, so an empty folder still starts.
     """
     reader = (spark.readStream.schema(BROKER_RECORD)
-              .option("pathGlobFilter", file_glob)
               .option("latestFirst", str(latest_first).lower()))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -9,7 +9,7 @@ undecodable records are all archived (undecodable ones under null partitions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.timecols import with_time_partition_columns
@@ -19,7 +19,15 @@ from cellmeter.schemas import HOUR_PARTITION_COLUMNS
 def start_archive(events: DataFrame, path: str, checkpoint: str, query_name: str | None = None,
                   available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Start archiving ``events`` under ``path/year=/month=/day=/hour=``
-    (UTC fields of the event time)."""
+    (UTC fields of the event time).
+
+    An archive belongs to one checkpoint: the file sink skips batch numbers that
+    its log already holds, so a new checkpoint would lose records. Such a start
+    is refused.
+    """
+    spark = events.sparkSession
+    if _exists(spark, f"{path}/_spark_metadata") and not _exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{path} was written with another checkpoint; continue with that one or choose a new folder")
     writer = (with_time_partition_columns(events).writeStream.format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint)
               .partitionBy(*HOUR_PARTITION_COLUMNS).outputMode("append"))
@@ -29,6 +37,11 @@ def start_archive(events: DataFrame, path: str, checkpoint: str, query_name: str
     return writer.start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
 def apply_trigger(writer, available_now: bool, processing_time: str | None):
     """Drain what is available then stop, run on a fixed interval, or (neither)
     run micro-batches back to back."""

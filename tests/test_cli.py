@@ -59,7 +59,7 @@ def test_stream_usage_command_replays_a_landed_topic(spark, sf01, scratch_root):
     from cellmeter.sinks.files import BatchTable
 
     run = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
-    cli.main(["stream-usage", "--landed-topic", sf01, "--landed-glob", "device_messages.parquet",
+    cli.main(["stream-usage", "--landed-topic", f"{sf01}/device_messages.parque[t]",
               "--users", f"{sf01}/user_metadata.parquet", "--bytes-table", f"{run}/bytes",
               "--archive", f"{run}/data", "--checkpoints", f"{run}/checkpoints", "--available-now"], spark=spark)
     got = BatchTable(f"{run}/bytes", BYTE_TOTALS).read(spark)

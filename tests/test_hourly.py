@@ -267,3 +267,38 @@ def test_range_and_backfill_reruns_after_a_quota_raise_remove_old_breaches(spark
     assert oracle.spark_rows(tables.bytes_hourly.read(spark)) == oracle.spark_rows(
         reports.bytes_by_antenna(spark, sf01).unionByName(reports.bytes_by_email(spark, sf01))
         .unionByName(reports.bytes_by_app(spark, sf01)))
+
+
+def test_empty_archives_and_far_hours(spark, landing_copy):
+    empty, far = landing_copy("false"), landing_copy("year > 9999")
+    for folder in (empty, far):
+        for query in (hourly.hourly_partition_scan, hourly.hourly_telemetry_scan, hourly.hourly_usage_job,
+                      hourly.hourly_antenna_job, hourly.batch_jdbc_sink, hourly.hourly_usage_range):
+            assert query(spark, folder).count() >= 0
+    assert hourly.hourly_partition_scan(spark, empty).count() == 0
+    assert hourly.hourly_partition_scan(spark, far).count() > 0
+
+
+def test_both_hourly_jobs_keep_their_historical_copies(spark, sf01, scratch_root):
+    t = Landing(spark, sf01)
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
+    usage_out, antenna_out = hourly.usage_tables(root), hourly.antenna_tables(root)
+    hour = busiest_hour(t.device_archive())
+    hourly.run_hourly_usage(t.device_archive(), t.users(), usage_out, hour)
+    before = read_device_archive(spark, usage_out.historical).count()
+    hourly.run_hourly_antenna(t.telemetry_archive(), t.antennas(), antenna_out, hour)
+    assert read_device_archive(spark, usage_out.historical).count() == before > 0
+    assert spark.read.parquet(antenna_out.historical).count() == select_hour(t.telemetry_archive(), hour).count()
+
+
+@pytest.fixture
+def landing_copy(spark, sf01, scratch_root):
+    """Copies the archives' rows that meet a condition, and the dimensions."""
+    def copy(condition):
+        root = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
+        for name in ("device_archive", "telemetry_archive"):
+            spark.read.parquet(f"{sf01}/{name}.parquet").where(condition).write.parquet(f"{root}/{name}.parquet")
+        for name in ("user_metadata", "antenna_metadata"):
+            spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+        return root
+    return copy
