@@ -29,9 +29,11 @@ from cellmeter.llm.word_cache import WordCache
 
 #: How a text is split into pieces, each of which is merged by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMORY = "300MB"
+MEMORY = "200MB"
 #: Pieces that a worker remembers; when full it starts afresh.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
+#: Characters whose new pieces are merged in one query.
+BLOCK_CHARS = 2_000_000
 
 #: Pieces of more bytes are mostly runs of one character; they are merged in fewer, larger steps.
 LONG_PIECE = 100
@@ -155,7 +157,7 @@ def _words(ranks_file: str) -> WordCache:
         for part in parts:
             yield b"".join([known[piece] for piece in part])
 
-    return WordCache(encode, limit=0)  # pieces are remembered instead: words share them
+    return WordCache(encode, limit=0, block_chars=BLOCK_CHARS)  # pieces are remembered instead: words share them
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:

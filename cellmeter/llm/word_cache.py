@@ -30,8 +30,10 @@ _WHOLE = f" {_SPACE}|{_SPACE} |{_START}"
 class WordCache:
     """Encodes texts with ``encode``, which turns a list of strings into little-endian 32-bit ids."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = CACHED_WORDS):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = CACHED_WORDS,
+                 block_chars: int = BLOCK_CHARS):
         self._encode = encode
+        self._block_chars = block_chars
         self._limit = limit
         self._known: dict[str, bytes] = {}
 
@@ -41,7 +43,7 @@ class WordCache:
         start = 0
         while start < len(texts):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_CHARS, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + self._block_chars, "right")))
             yield self._block(texts.slice(start, stop - start))
             start = stop
 

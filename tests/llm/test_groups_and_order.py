@@ -127,6 +127,8 @@ def test_language_model_learns_and_word_scores_are_exact(spark, docs, none):
     syllables = [a + b for a in "kmrst" for b in ("a", "en", "i", "ol")]
     numbers = np.random.default_rng(5)
     made = [(i, " ".join("".join(numbers.choice(syllables, 3)) for _ in range(200))) for i in range(100, 160)]
+    held = [i for i, _ in made if i % 7 == 2]
+    made += [(i + 700, "".join(numbers.permutation(list(text)))) for i, text in made if i in held]  # same letters, no order
     texts = spark.createDataFrame(made, "doc_id long, text string").unionByName(docs.select("doc_id", "text"))
     found = {r.doc_id: r for r in score_documents(texts, F.col("doc_id") % 7 != 2).collect()}
     tokens = {r.doc_id: split_words(r.text) + [None] for r in texts.collect()}
@@ -136,6 +138,5 @@ def test_language_model_learns_and_word_scores_are_exact(spark, docs, none):
         want = sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in own)
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert found[i].base_score == pytest.approx(want)
-    held = [i for i, _ in made if i % 7 == 2]
-    assert all(found[i].score > found[i].base_score for i in held)
+    assert all(found[i].score > 0.8 * found[i + 700].score for i in held)
     assert score_documents(none, F.lit(True)).count() == 0
