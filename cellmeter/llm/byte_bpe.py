@@ -29,11 +29,13 @@ from cellmeter.llm.word_cache import WordCache
 
 #: How a text is split into pieces, each of which is merged by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMORY = "200MB"
-#: Pieces that a worker remembers; when full it starts afresh.
-CACHED_PIECES = 600_000
+MEMORY = "100MB"
+#: Pieces that a worker remembers; when full it forgets the later half, as frequent pieces are met early.
+CACHED_PIECES = 400_000
 #: Characters whose new pieces are merged in one query.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
+#: New pieces that are merged in one query; it holds every step of each of them until it ends.
+QUERY_PIECES = 10_000
 
 #: Pieces of more bytes are mostly runs of one character; they are merged in fewer, larger steps.
 LONG_PIECE = 100
@@ -151,46 +153,62 @@ def _words(ranks_file: str) -> WordCache:
     def encode(words: list[str]) -> Iterator[bytes]:
         parts = [split(word) for word in words]
         if len(known) > CACHED_PIECES:
-            known.clear()
+            for piece in list(known)[CACHED_PIECES // 2:]:
+                del known[piece]
         new = list({piece for part in parts for piece in part} - known.keys())
-        known.update(zip(new, merge_pieces(new, ranks_file)))
+        for at in range(0, len(new), QUERY_PIECES):
+            some = new[at:at + QUERY_PIECES]
+            known.update(zip(some, merge_pieces(some, ranks_file)))
+        pa.default_memory_pool().release_unused()
         for part in parts:
             yield b"".join([known[piece] for piece in part])
 
     return WordCache(encode, limit=0, block_chars=BLOCK_CHARS)  # pieces are remembered instead: words share them
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for ids, ends in _words(ranks_file)(batch.column(1)):
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(lists)), lists], names=["doc_id", "ids"])
+            at += len(lists)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    db = _database(ranks_file)
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            some = batch.slice(at, 500)
+            lists = some.column(1)
+            tokens = pa.table({"doc": pc.list_parent_indices(lists), "id": lists.flatten(),
+                               "pos": np.arange(len(lists.flatten()), dtype=np.int32)})
+            texts = [b""] * len(some)
+            for doc, text in db.execute(DECODE_SQL).fetchall():
+                texts[doc] = text.encode("latin-1")
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "bytes"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``(doc_id, ids)`` for the whole ``text`` of every document, without special tokens.
 
     ``ranks_file`` lists tokens in base64 with their ranks, and must be readable on
     every executor. Null and empty texts have no ids. Each row is encoded by itself.
     """
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for ids, ends in _words(ranks_file)(batch.column(1)):
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(lists)), lists], names=["doc_id", "ids"])
-                at += len(lists)
-
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        encoded, "doc_id long, ids array<int>")
+    return _texts(docs).mapInArrow(lambda batches: _encoded(batches, ranks_file), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """``encoded`` rows as ``(doc_id, ids, bytes)``: what the ids stand for; empty for no ids."""
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        db = _database(ranks_file)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.slice(at, 500)
-                lists = some.column(1)
-                tokens = pa.table({"doc": pc.list_parent_indices(lists), "id": lists.flatten(),
-                                   "pos": np.arange(len(lists.flatten()), dtype=np.int32)})
-                texts = [b""] * len(some)
-                for doc, text in db.execute(DECODE_SQL).fetchall():
-                    texts[doc] = text.encode("latin-1")
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "bytes"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, bytes binary")
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, ranks_file), "doc_id long, ids array<int>, bytes binary")
+
+
+def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """``decode(encode(docs))`` in one pass, so that a task needs one Python worker and one database, not two."""
+    return _texts(docs).mapInArrow(
+        lambda batches: _decoded(_encoded(batches, ranks_file), ranks_file), "doc_id long, ids array<int>, bytes binary")

@@ -71,7 +71,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document, decodes the ids again, and gives digests of both."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    ids = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    ids = byte_bpe.round_trip(table(spark, folder, "documents"), ranks)
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
                       F.sha2("bytes", 256).alias("decoded_sha256"))

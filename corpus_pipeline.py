@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, text)``: each document's token ids and the text that they decode to."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.round_trip(docs, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("bytes").cast("string").alias("text"))
 
 

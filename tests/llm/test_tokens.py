@@ -47,7 +47,9 @@ def test_merges_equal_the_library_and_decode_to_the_text(docs, none):
     with open(file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for row in byte_bpe.decode(byte_bpe.encode(docs, file), file).collect():
+    rows = byte_bpe.round_trip(docs, file).collect()
+    assert sorted(rows) == sorted(byte_bpe.decode(byte_bpe.encode(docs, file), file).collect())
+    for row in rows:
         text = TEXTS[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text)
         assert bytes(row.bytes) == text.encode()
