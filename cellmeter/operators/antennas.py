@@ -9,7 +9,7 @@ included. Windows are tumbling, epoch-aligned and half-open; the result column
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.timecols import window_start
@@ -83,3 +83,43 @@ def status_percent(readings: DataFrame, width_seconds: int = 3600) -> DataFrame:
             .agg(share(STATUS_ENABLED).alias("enable"), share(STATUS_DISABLED).alias("disable"),
                  share(STATUS_ERROR).alias("error"))
             .select("date", "id", "enable", "disable", "error"))
+
+
+def antenna_load(events: DataFrame, readings: DataFrame, antennas: DataFrame, width_seconds: int = 3600) -> DataFrame:
+    """Bytes carried and mean devices connected, per known antenna and window.
+
+    ``events`` are device events of known and unknown users alike. Both inputs
+    are aggregated together before the join with the antennas, so a busy
+    antenna sends one row per task and window through the shuffle. A window
+    may lack either side, which is then null.
+    """
+    counts = _metric(readings, METRIC_DEVICES_COUNT)
+    none = F.lit(None).cast("bigint")
+    rows = (events.where(F.col("timestamp").isNotNull())
+            .select(F.col("antenna_id").alias("id"), "timestamp", "bytes", none.alias("value"))
+            .unionByName(counts.select("id", "timestamp", none.alias("bytes"), "value")))
+    load = (rows.groupBy("id", window_start(F.col("timestamp"), width_seconds).alias("date"))
+            .agg(F.sum("bytes").alias("bytes"), F.avg("value").alias("devices")))
+    return known_antenna_readings(load, antennas).select(
+        "date", "id", "bytes", F.round("devices").cast("bigint").alias("avg_devices_count"),
+        (F.col("bytes") / F.nullif(F.col("devices"), F.lit(0.0))).alias("bytes_per_device"))
+
+
+def error_episodes(readings: DataFrame) -> DataFrame:
+    """When each antenna went into error and when it recovered.
+
+    An episode is an unbroken run of error readings of one antenna. ``ended`` is
+    the time of its next reading after the run, null while there is none.
+    Readings of one antenna at the same instant count as one, in error if any
+    of them is. Readings without id, time or value are left out.
+    """
+    by_time = Window.partitionBy("id").orderBy("timestamp")
+    error = F.col("value") == F.lit(STATUS_ERROR)
+    return (_metric(readings, METRIC_STATUS).where(F.col("id").isNotNull() & F.col("value").isNotNull())
+            .groupBy("id", "timestamp").agg(F.bool_or(error).alias("error"))
+            .select("id", "timestamp", "error", F.lead("timestamp").over(by_time).alias("next"),
+                    F.count_if(~F.col("error")).over(by_time).alias("good_before"))
+            .where("error").groupBy("id", "good_before")
+            .agg(F.min("timestamp").alias("started"), F.max_by("next", "timestamp").alias("ended"),
+                 F.count(F.lit(1)).alias("readings"))
+            .select("id", "started", "ended", "readings"))

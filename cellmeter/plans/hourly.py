@@ -82,7 +82,7 @@ def _processed_hours(rows: DataFrame, hour: Hours) -> ProcessedHours | None:
     including those whose new results are empty; None for a single hour."""
     if not _several(hour):
         return None
-    hours = [tuple(r) for r in rows.select(*HOUR_PARTITION_COLUMNS).distinct().collect()]
+    hours = [tuple(r) for r in _filed(rows).select(*HOUR_PARTITION_COLUMNS).distinct().collect()]
     if hour is None:
         return ProcessedHours(hours)
     return ProcessedHours(hours, hours_since_epoch(hour[0]), hours_since_epoch(hour[1]))
@@ -101,14 +101,16 @@ def _replaced_hour(rows: DataFrame, hour: Hours) -> dt.datetime | None | bool:
 
 
 def _hours(archive: DataFrame, hour: Hours) -> DataFrame:
+    """The archive rows a run processes; a run over everything includes rows
+    filed under no hour, whose results follow their timestamp."""
     if hour is None:
-        rows = archive
-    elif isinstance(hour, tuple):
-        rows = select_hours(archive, *hour)
-    else:
-        rows = select_hour(archive, hour)
-    set_ = [F.col(c).isNotNull() for c in HOUR_PARTITION_COLUMNS]
-    return rows.where(set_[0] & set_[1] & set_[2] & set_[3])
+        return archive
+    return select_hours(archive, *hour) if isinstance(hour, tuple) else select_hour(archive, hour)
+
+
+def _filed(rows: DataFrame) -> DataFrame:
+    """The rows filed under an hour: those that a historical copy can hold."""
+    return rows.dropna(subset=HOUR_PARTITION_COLUMNS)
 
 
 def run_concurrently(*writes: Callable[[], None]) -> None:
@@ -143,7 +145,7 @@ def run_hourly_usage(archive: DataFrame, users: DataFrame, tables: UsageTables,
                                                              processed),
                          lambda: tables.user_quota_limit.publish(usage.breaches_from_totals(totals), replaced,
                                                                  processed),
-                         lambda: write_hours(rows, tables.historical, cluster=_several(hour)))
+                         lambda: write_hours(_filed(rows), tables.historical, cluster=_several(hour)))
     finally:
         totals.unpersist()
 
@@ -167,7 +169,7 @@ def run_hourly_antenna(archive: DataFrame, antennas: DataFrame, tables: AntennaT
                          lambda: tables.status_shares.publish(ant.status_percent(enriched), replaced, processed),
                          lambda: tables.error_antennas.publish(ant.error_antennas_by_model(enriched), replaced,
                                                                processed),
-                         lambda: write_hours(rows, tables.historical, cluster=_several(hour)))
+                         lambda: write_hours(_filed(rows), tables.historical, cluster=_several(hour)))
     finally:
         enriched.unpersist()
 
@@ -296,7 +298,7 @@ def historical_archive(spark: SparkSession, landing_dir: str) -> DataFrame:
     archived row appears as often as in the archive."""
     archive = Landing(spark, landing_dir).device_archive()
     folder = f"{new_run_folder(spark, 'historical')}/historical"
-    write_hours(_hours(archive, None), folder, cluster=True)
+    write_hours(_filed(archive), folder, cluster=True)
     write_hours(_hours(archive, busiest_range(archive)), folder)
     return read_device_archive(spark, folder)
 

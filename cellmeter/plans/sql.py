@@ -26,8 +26,6 @@ HOURLY_PARTITION_SCAN_SQL = f"""
 HOURLY_TELEMETRY_SCAN_SQL = f"""
     SELECT t.* FROM telemetry_archive t WHERE {_in_busiest_hour('t', 'telemetry_archive')}"""
 
-_PARTITIONED = "d.year IS NOT NULL AND d.month IS NOT NULL AND d.day IS NOT NULL AND d.hour IS NOT NULL"
-
 
 def _hourly_totals(where: str, archive: str = "device_archive") -> str:
     """bytes_hourly rows from the ``archive`` rows selected by ``where``."""
@@ -44,7 +42,7 @@ def _hourly_totals(where: str, archive: str = "device_archive") -> str:
     return " UNION ALL ".join(parts)
 
 
-BACKFILL_USAGE_HOURS_SQL = _hourly_totals(_PARTITIONED)
+BACKFILL_USAGE_HOURS_SQL = _hourly_totals("true")
 
 HOURLY_USAGE_JOB_SQL = _hourly_totals(_in_busiest_hour("d", "device_archive"))
 
@@ -65,8 +63,7 @@ _DEVICE_COUNTS_1H = """
            CAST(round(avg(t.value)) AS BIGINT) AS avg_devices_count,
            max(t.value) AS max_devices_count, min(t.value) AS min_devices_count
     FROM telemetry_archive t JOIN antenna_metadata a ON t.id = a.id
-    WHERE t.metric = 'devices_count' AND t."timestamp" IS NOT NULL
-      AND t.year IS NOT NULL AND t.month IS NOT NULL AND t.day IS NOT NULL AND t.hour IS NOT NULL"""
+    WHERE t.metric = 'devices_count' AND t."timestamp" IS NOT NULL"""
 
 BACKFILL_ANTENNA_HOURS_SQL = _DEVICE_COUNTS_1H + " GROUP BY 1, 2"
 
