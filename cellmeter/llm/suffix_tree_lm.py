@@ -1,13 +1,14 @@
 """Language-model scores from a probabilistic suffix tree over bytes.
 
 The model predicts each byte of a text from a context of up to ``DEPTH`` bytes
-before it. Which contexts it keeps depends on the corpus: a context must make up
-at least ``MIN_SHARE`` of all positions, and its next-byte distribution must
-diverge from that of the context without its first byte by ``MIN_GAIN`` nats in
-total. A byte is scored by the longest kept context that ends the text so far,
-with each distribution smoothed towards the next shorter kept one and at last
-towards equal odds. ``MIN_SHARE`` bounds the tree at any corpus size (at most
-``DEPTH / MIN_SHARE`` contexts), so it is small enough to send to every executor.
+before it. Which contexts it keeps depends on the corpus: a context must occur
+at least ``MIN_COUNT`` times, and its next-byte distribution must diverge from
+that of the context without its first byte by ``MIN_GAIN`` nats in total. A byte
+is scored by the longest kept context that ends the text so far, with each
+distribution smoothed towards the next shorter kept one and at last towards equal
+odds. Both limits are counts of evidence, so the tree grows with the corpus. A
+tree of at most ``TREE_ROWS`` rows is sent to every executor; a larger one stays
+distributed, and the corpus's distinct byte runs are joined with it.
 
 Texts are lower-cased (A to Z) and their white space is made uniform: words are
 separated by one blank and the text ends with an end mark.
@@ -19,7 +20,7 @@ rest are joined by shuffling.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,10 +32,12 @@ from cellmeter.llm.tables import stored
 from cellmeter.llm.text import hashed, lower_ascii, words
 
 DEPTH = 5
-MIN_SHARE = 2e-6
+MIN_COUNT = 4
 MIN_GAIN = 20.0
 #: Weight, in observations, of the shorter context's distribution.
 SMOOTHING = 4.0
+#: Rows of a tree that is broadcast, and byte runs whose scores are broadcast when the tree is larger.
+TREE_ROWS = 2_000_000
 #: Words at least this frequent are broadcast: at most 200,000.
 FREQUENT = 5e-6
 #: Bytes that are counted or scored at a time.
@@ -113,19 +116,22 @@ def count_runs(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
             .groupBy("run").agg(F.sum("n").alias("n")))
 
 
-def fit_tree(runs: DataFrame, depth: int = DEPTH, min_share: float = MIN_SHARE, min_gain: float = MIN_GAIN) -> DataFrame:
-    """``(context, byte, n, total)`` for the kept contexts.
+def _contexts(depth: int) -> Column:
+    """The contexts of a run's last byte, from none of the bytes before it to all of them.
 
     A context's number holds its bytes, the latest lowest, below a 1 that marks its length.
     """
-    low = [(1 << 8 * d) - 1 for d in range(depth + 1)]
     before = F.shiftright("run", 8)
-    suffixes = F.array(*[before.bitwiseAND(low[d]).bitwiseOR(F.lit(1 << 8 * d).cast("long")) for d in range(depth + 1)])
-    seen = (runs.select(F.explode(suffixes).alias("context"), F.col("run").bitwiseAND(255).alias("byte"), "n")
+    return F.array(*[before.bitwiseAND((1 << 8 * d) - 1).bitwiseOR(F.lit(1 << 8 * d).cast("long")) for d in range(depth + 1)])
+
+
+def fit_tree(runs: DataFrame, depth: int = DEPTH, min_count: int = MIN_COUNT, min_gain: float = MIN_GAIN) -> DataFrame:
+    """``(context, byte, n, total)`` for the kept contexts, numbered as in ``_contexts``."""
+    low = [(1 << 8 * d) - 1 for d in range(depth + 1)]
+    seen = (runs.select(F.explode(_contexts(depth)).alias("context"), F.col("run").bitwiseAND(255).alias("byte"), "n")
             .groupBy("context", "byte").agg(F.sum("n").alias("n")))
     totals = seen.groupBy("context").agg(F.sum("n").alias("total"))
-    size = runs.agg(F.sum("n")).first()[0] or 0
-    common = stored(seen.join(totals.where(F.col("total") >= min_share * size), "context"), "contexts")
+    common = stored(seen.join(totals.where((F.col("total") >= min_count) | (F.col("context") == 1)), "context"), "contexts")
     # the context without its first byte: one byte shorter, with the length mark moved down
     length = sum(((F.col("context") >= (1 << 8 * d)).cast("int") for d in range(1, depth + 1)), F.lit(0))
     shorter = F.element_at(F.array(*[F.lit(None).cast("long")] + [
@@ -171,8 +177,14 @@ class SuffixTree:
         return np.log10(p)
 
 
-def score(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+def score(texts: DataFrame, tree: DataFrame, depth: int = DEPTH, tree_rows: int = TREE_ROWS) -> DataFrame:
     """``(doc_id, score)``: log10 of the model's probability of each normalised text with its end mark."""
+    if tree.limit(tree_rows + 1).count() <= tree_rows:
+        return _score_by_broadcast(texts, SuffixTree.from_table(tree, depth))
+    return _score_by_join(texts, tree, depth, tree_rows)
+
+
+def _score_by_broadcast(texts: DataFrame, tree: SuffixTree) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(tree)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,6 +209,57 @@ def score(texts: DataFrame, tree: SuffixTree) -> DataFrame:
         scored, "doc_id long, score double")
 
 
+def run_scores(runs: DataFrame, tree: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """``(run, n, log)``: ``runs`` with log10 of the probability of each one's last byte after the bytes before it."""
+    asked = runs.select("run", "n", F.explode(_contexts(depth)).alias("context"), F.col("run").bitwiseAND(255).alias("byte"))
+
+    def found(asked: DataFrame, tree: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        totals = mark(tree.select("context", "total").distinct())
+        counts = mark(tree.select("context", "byte", F.col("n").alias("seen")))
+        return asked.join(totals, "context").join(counts, ["context", "byte"], "left")
+
+    # every run asks for the few shortest contexts, so those are broadcast
+    short = F.col("context") < 1 << 16
+    both = (found(asked.where(short), tree.where(short), F.broadcast)
+            .unionByName(found(asked.where(~short), tree.where(~short), lambda side: side)))
+    levels = F.sort_array(F.collect_list(F.struct("context", F.coalesce("seen", F.lit(0)).alias("seen"), "total")))
+    p = F.aggregate(levels, F.lit(1 / 256), lambda p, c: (c["seen"] + SMOOTHING * p) / (c["total"] + SMOOTHING))
+    return both.groupBy("run", "n").agg(F.log10(p).alias("log"))
+
+
+def _score_by_join(texts: DataFrame, tree: DataFrame, depth: int, frequent: int) -> DataFrame:
+    """Scores distinct runs by joins; at most ``frequent`` common runs are summed at once, each other one keeps a row."""
+    scores = stored(run_scores(stored(count_runs(texts, depth), "asked-runs"), tree, depth), "run-scores")
+    size = scores.agg(F.sum("n")).first()[0] or 0
+    top = scores.where(F.col("n") * frequent >= size).select("run", "log").orderBy("run").toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(column.to_numpy() for column in top.columns))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, logs = shared.value
+        for batch in batches:
+            at = 0
+            for runs, ends in _runs(batch.column(1), depth):
+                runs, n = runs.view(np.int64), len(ends) - 1
+                place = np.minimum(np.searchsorted(known, runs), max(len(known) - 1, 0))
+                common = known[place] == runs if len(known) else np.zeros(len(runs), bool)
+                found = np.zeros(len(runs))
+                found[common] = logs[place[common]]
+                ids, rest = batch.column(0).slice(at, n), np.flatnonzero(~common)
+                # sums need no partner: negative numbers, which no run has, spread them
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(-1 - at - np.arange(n)), pa.array(np.add.reduceat(found, ends[:-1]))],
+                    names=["doc_id", "run", "sum"])
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(np.searchsorted(ends, rest, "right") - 1)), pa.array(runs[rest]),
+                     pa.nulls(len(rest), pa.float64())], names=["doc_id", "run", "sum"])
+                at += n
+
+    parts = texts.select(F.col("doc_id").cast("long"), _marked(F.col("text"), depth)).mapInArrow(
+        summed, "doc_id long, run long, sum double")
+    return parts.join(scores.select("run", "log"), "run", "left").groupBy("doc_id").agg(
+        F.sum(F.coalesce("sum", "log")).alias("score"))
+
+
 def word_scores(texts: DataFrame, frequent: float = FREQUENT) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score)`` from add-one smoothed word frequencies.
 
@@ -235,5 +298,5 @@ def score_documents(docs: DataFrame, training: Column, depth: int = DEPTH) -> Da
     texts = stored(docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"),
                                normalised(F.col("text")).alias("text")), "normalised-texts")
     runs = stored(count_runs(texts.where("training"), depth), "byte-runs")
-    tree = SuffixTree.from_table(fit_tree(runs, depth), depth)
-    return word_scores(texts).join(score(texts, tree), "doc_id")
+    tree = stored(fit_tree(runs, depth), "suffix-tree")
+    return word_scores(texts).join(score(texts, tree, depth), "doc_id")

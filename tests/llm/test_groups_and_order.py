@@ -14,7 +14,7 @@ from cellmeter.llm import chat_format, url_filter
 from cellmeter.llm.components import connected_components
 from cellmeter.llm.hilbert_shards import assign_shards, hilbert_index
 from cellmeter.llm.simhash_dedup import linked, near_duplicates
-from cellmeter.llm.suffix_tree_lm import score_documents
+from cellmeter.llm.suffix_tree_lm import count_runs, fit_tree, score, score_documents
 from tests.llm.conftest import TEXTS, split_words
 
 
@@ -140,3 +140,17 @@ def test_language_model_learns_and_word_scores_are_exact(spark, docs, none):
         assert found[i].base_score == pytest.approx(want)
     assert all(found[i].score > 0.8 * found[i + 700].score for i in held)
     assert score_documents(none, F.lit(True)).count() == 0
+
+
+def test_contexts_stay_in_the_tree_as_the_corpus_grows(spark):
+    rare = spark.range(50).select(F.lit("qx" * 20).alias("text"))
+    runs = count_runs(rare).unionByName(spark.createDataFrame([(0x616161616161, 10**9)], "run long, n long"))
+    kept = {r.context for r in fit_tree(runs).select("context").collect()}
+    assert (1 << 8 | ord("q")) in kept
+
+
+def test_a_tree_too_large_to_broadcast_gives_the_same_scores(docs):
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    tree = fit_tree(count_runs(texts.where("doc_id % 3 > 0")))
+    whole, joined = ({r.doc_id: r.score for r in score(texts, tree, tree_rows=n).collect()} for n in (10**6, 50))
+    assert len(joined) == docs.count() and joined == pytest.approx(whole)
