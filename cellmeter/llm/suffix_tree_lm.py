@@ -178,7 +178,7 @@ class SuffixTree:
 
 
 def score(texts: DataFrame, tree: DataFrame, depth: int = DEPTH, tree_rows: int = TREE_ROWS) -> DataFrame:
-    """``(doc_id, score)``: log10 of the model's probability of each normalised text with its end mark."""
+    """``(row, score)``: log10 of the model's probability of each normalised text with its end mark."""
     if tree.limit(tree_rows + 1).count() <= tree_rows:
         return _score_by_broadcast(texts, SuffixTree.from_table(tree, depth))
     return _score_by_join(texts, tree, depth, tree_rows)
@@ -202,11 +202,11 @@ def _score_by_broadcast(texts: DataFrame, tree: SuffixTree) -> DataFrame:
                 table.runs[places[one]], values[places[one]] = new[one], logs[one]
                 n = len(ends) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, n), pa.array(np.add.reduceat(found, ends[:-1]))], names=["doc_id", "score"])
+                    [batch.column(0).slice(at, n), pa.array(np.add.reduceat(found, ends[:-1]))], names=["row", "score"])
                 at += n
 
-    return texts.select(F.col("doc_id").cast("long"), _marked(F.col("text"), tree.depth)).mapInArrow(
-        scored, "doc_id long, score double")
+    return texts.select(F.col("row").cast("long"), _marked(F.col("text"), tree.depth)).mapInArrow(
+        scored, "row long, score double")
 
 
 def run_scores(runs: DataFrame, tree: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -248,55 +248,56 @@ def _score_by_join(texts: DataFrame, tree: DataFrame, depth: int, frequent: int)
                 # sums need no partner: negative numbers, which no run has, spread them
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(-1 - at - np.arange(n)), pa.array(np.add.reduceat(found, ends[:-1]))],
-                    names=["doc_id", "run", "sum"])
+                    names=["row", "run", "sum"])
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(np.searchsorted(ends, rest, "right") - 1)), pa.array(runs[rest]),
-                     pa.nulls(len(rest), pa.float64())], names=["doc_id", "run", "sum"])
+                     pa.nulls(len(rest), pa.float64())], names=["row", "run", "sum"])
                 at += n
 
-    parts = texts.select(F.col("doc_id").cast("long"), _marked(F.col("text"), depth)).mapInArrow(
-        summed, "doc_id long, run long, sum double")
-    return parts.join(scores.select("run", "log"), "run", "left").groupBy("doc_id").agg(
+    parts = texts.select(F.col("row").cast("long"), _marked(F.col("text"), depth)).mapInArrow(
+        summed, "row long, run long, sum double")
+    return parts.join(scores.select("run", "log"), "run", "left").groupBy("row").agg(
         F.sum(F.coalesce("sum", "log")).alias("score"))
 
 
 def word_scores(texts: DataFrame, frequent: float = FREQUENT) -> DataFrame:
-    """``(doc_id, n_tokens, n_known, train_tokens, base_score)`` from add-one smoothed word frequencies.
+    """``(row, doc_id, n_tokens, n_known, train_tokens, base_score)`` from add-one smoothed word frequencies.
 
     Words and the end of each text are tokens; counts come from the rows where
-    ``training`` holds. Rows that share a ``doc_id`` count as one document.
+    ``training`` holds. Each ``row`` is a document of its own, whatever its ``doc_id``.
     """
     end = F.array(F.lit(0).cast("long"))
-    tokens = texts.select("doc_id", "training", F.concat(
+    tokens = texts.select("row", "doc_id", "training", F.concat(
         hashed(F.array_remove(F.split("text", " "), "")), end).alias("tokens"))
     counts = stored(tokens.where("training").select(F.explode_outer("tokens").alias("token"))
                     .groupBy("token").agg(F.count("*").alias("c")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     top = F.broadcast(counts.where(F.col("c") >= max(1.0, frequent * total)).withColumnRenamed("c", "top"))
     # frequent words are summed per document at once; each other word keeps a row of its own
-    rest = (tokens.select("doc_id", F.explode_outer("tokens").alias("token")).join(top, "token", "left")
-            .groupBy("doc_id", F.when(F.col("top").isNull(), F.col("token")).alias("token"))
+    rest = (tokens.select("row", "doc_id", F.explode_outer("tokens").alias("token")).join(top, "token", "left")
+            .groupBy("row", "doc_id", F.when(F.col("top").isNull(), F.col("token")).alias("token"))
             .agg(F.count("*").alias("n"), F.sum(F.log10(F.col("top") + 1)).alias("logs")))
-    key = F.coalesce("token", F.xxhash64("doc_id", F.lit("spread")))
+    key = F.coalesce("token", F.xxhash64("row", F.lit("spread")))
     joined = (rest.withColumn("key", key).join(counts.withColumnRenamed("token", "key"), "key", "left")
               .withColumn("c", F.when(F.col("token").isNotNull(), F.coalesce("c", F.lit(0)))))
-    return (joined.groupBy("doc_id").agg(
+    return (joined.groupBy("row", "doc_id").agg(
         F.sum("n").alias("n_tokens"),
         F.coalesce(F.sum(F.when(F.col("token").isNull() | (F.col("c") > 0), F.col("n"))), F.lit(0)).alias("n_known"),
         F.sum(F.coalesce("logs", F.col("n") * F.log10(F.col("c") + 1))).alias("logs"))
-        .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        .select("row", "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                 (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(total + distinct + 1))).alias("base_score")))
 
 
 def score_documents(docs: DataFrame, training: Column, depth: int = DEPTH) -> DataFrame:
     """``doc_id``, the counts and the score of ``word_scores``, and the suffix tree's ``score``.
 
-    Both models learn from the rows where ``training`` holds and score all rows.
+    Both models learn from the rows where ``training`` holds and score all rows,
+    each by itself: rows with a repeated or null ``doc_id`` keep their own scores.
     Null and empty texts consist of the end mark alone. Without training rows every
     byte has equal odds.
     """
-    texts = stored(docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"),
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(training, F.lit(False)).alias("training"),
                                normalised(F.col("text")).alias("text")), "normalised-texts")
     runs = stored(count_runs(texts.where("training"), depth), "byte-runs")
     tree = stored(fit_tree(runs, depth), "suffix-tree")
-    return word_scores(texts).join(score(texts, tree, depth), "doc_id")
+    return word_scores(texts).join(score(texts, tree, depth), "row").drop("row")

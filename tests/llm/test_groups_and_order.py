@@ -150,7 +150,14 @@ def test_contexts_stay_in_the_tree_as_the_corpus_grows(spark):
 
 
 def test_a_tree_too_large_to_broadcast_gives_the_same_scores(docs):
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    tree = fit_tree(count_runs(texts.where("doc_id % 3 > 0")))
-    whole, joined = ({r.doc_id: r.score for r in score(texts, tree, tree_rows=n).collect()} for n in (10**6, 50))
+    texts = docs.select(F.col("doc_id").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    tree = fit_tree(count_runs(texts.where("row % 3 > 0")))
+    whole, joined = ({r.row: r.score for r in score(texts, tree, tree_rows=n).collect()} for n in (10**6, 50))
     assert len(joined) == docs.count() and joined == pytest.approx(whole)
+
+
+def test_rows_with_repeated_or_null_ids_are_scored_by_themselves(spark):
+    rows = [(1, "a b c"), (1, "a b"), (None, "a"), (None, None)]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 2), (1, 3), (1, 4)]
+    assert len({r.score for r in found}) == 4
