@@ -1,17 +1,19 @@
 """The operators applied to whole tables: each function takes a session and the folder of the tables.
 
-Tables are Parquet datasets named ``documents``, ``pages``, ``benchmark`` and
-``labels``. Locations of tokenizer files come from ``TOKENIZER_DIR``.
+Tables are Parquet datasets named ``documents``, ``pages``, ``benchmark``,
+``labels`` and ``embeddings``. Locations of tokenizer files come from ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.llm import byte_bpe
+from cellmeter.llm.byte_cnn import fit_network, score_quality
 from cellmeter.llm.chat_format import canonical_turns, format_turns, summarise
 from cellmeter.llm.decontaminate import find_passages
 from cellmeter.llm.hilbert_shards import assign_shards
@@ -19,8 +21,12 @@ from cellmeter.llm.license_scan import known_phrases, scan_licenses
 from cellmeter.llm.quality import quality_rules, trusted_documents
 from cellmeter.llm.simhash_dedup import near_duplicates
 from cellmeter.llm.suffix_tree_lm import score_documents
+from cellmeter.llm.tables import stored
+from cellmeter.llm.text import small
 from cellmeter.llm.token_files import read_documents, write_tokens
 from cellmeter.llm.url_filter import domains, judge_urls, url_parts
+from cellmeter.llm.vector_codes import compress
+from cellmeter.llm.whitening import whiten
 from cellmeter.plans.workspace import new_run_folder
 
 END_OF_TEXT = 2
@@ -121,3 +127,38 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def _whole_vectors(spark: SparkSession, folder: str, scale: int, offset: int = 0) -> DataFrame:
+    """The embeddings as whole numbers ``x``, a stored table; vectors that are null or not finite throughout are left out."""
+    def finite(c: Column) -> Column:
+        return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * scale) + offset)
+    return stored(table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
+                  .select("vec_id", "label", whole.alias("x")), "whole-vectors")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest components of every embedding, uncorrelated and with unit variance."""
+    return whiten(_whole_vectors(spark, folder, 64, 1_000_000))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with its squared error and that of all embeddings with its label."""
+    coded, books = compress(_whole_vectors(spark, folder, 4096), ["vec_id", "label"])
+    coded = stored(coded, "vector-codes")
+    by_label = small(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    numbers = ",".join(map(str, books.entries.ravel().tolist()))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good, by a network fitted to labels; a third of them is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = table(spark, folder, "documents")
+    network = fit_network(docs, table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
