@@ -122,39 +122,26 @@ def _selected_hours(args: argparse.Namespace):
     return args.hour
 
 
-def _historical(args: argparse.Namespace) -> str:
-    if not args.historical:
-        raise ValueError("relational results need --historical, the folder of the historical copy")
-    return args.historical
+def _relational(spark: SparkSession, args: argparse.Namespace, tables: dict[str, tuple[list[str], str]]) -> dict[str, JdbcTable]:
+    """The database copies of the result tables, given by name with their keys and time column."""
+    if not args.copy_to:
+        return {}
+    conn = _connection(args.copy_to, args)
+    return {name: JdbcTable(spark, conn, name, keys, time_column) for name, (keys, time_column) in tables.items()}
 
 
 def usage_tables(spark: SparkSession, args: argparse.Namespace) -> hourly.UsageTables:
-    """Result tables under a folder, or relational tables ``bytes_hourly`` and
-    ``user_quota_limit`` when ``--results`` is ``jdbc:<url>``."""
-    if not args.results.startswith(JDBC_PREFIX):
-        tables = hourly.usage_tables(args.results)
-        if args.historical:
-            tables.historical = args.historical
-        return tables
-    conn = _connection(args.results, args)
-    return hourly.UsageTables(JdbcTable(spark, conn, "bytes_hourly", ["timestamp", "id", "type"]),
-                              JdbcTable(spark, conn, "user_quota_limit", ["timestamp", "email"]),
-                              _historical(args))
+    """Result tables under a folder; with ``--copy-to``, ``bytes_hourly`` and ``user_quota_limit`` in a database too."""
+    return hourly.UsageTables(args.results, _relational(spark, args, {
+        "bytes_hourly": (["timestamp", "id", "type"], "timestamp"),
+        "user_quota_limit": (["timestamp", "email"], "timestamp")}))
 
 
 def antenna_tables(spark: SparkSession, args: argparse.Namespace) -> hourly.AntennaTables:
-    """Result tables under a folder, or relational tables ``antenna_1h_agg``,
-    ``antenna_percent_agg`` and ``antenna_errors_agg`` for ``jdbc:<url>``."""
-    if not args.results.startswith(JDBC_PREFIX):
-        tables = hourly.antenna_tables(args.results)
-        if args.historical:
-            tables.historical = args.historical
-        return tables
-    conn = _connection(args.results, args)
-    return hourly.AntennaTables(JdbcTable(spark, conn, "antenna_1h_agg", ["location", "date"], "date"),
-                                JdbcTable(spark, conn, "antenna_percent_agg", ["date", "id"], "date"),
-                                JdbcTable(spark, conn, "antenna_errors_agg", ["model", "version", "date"], "date"),
-                                _historical(args))
+    """Result tables under a folder; with ``--copy-to``, the three statistics in a database too."""
+    return hourly.AntennaTables(args.results, _relational(spark, args, {
+        "antenna_1h_agg": (["location", "date"], "date"), "antenna_percent_agg": (["date", "id"], "date"),
+        "antenna_errors_agg": (["model", "version", "date"], "date")}))
 
 
 def _run_hourly(run, archive: DataFrame, dimension: DataFrame, tables, args: argparse.Namespace) -> None:
@@ -169,8 +156,11 @@ def _run_hourly(run, archive: DataFrame, dimension: DataFrame, tables, args: arg
 
 
 def hourly_usage(spark: SparkSession, args: argparse.Namespace) -> None:
-    archive = read_device_archive(spark, args.archive)
     users = read_dimension(spark, args.users, USERS, args)
+    if args.changed_hours:
+        hourly.refresh_usage(spark, args.archive, users, usage_tables(spark, args))
+        return
+    archive = read_device_archive(spark, args.archive)
     _run_hourly(hourly.run_hourly_usage, archive, users, usage_tables(spark, args), args)
 
 
@@ -235,14 +225,16 @@ def parser() -> argparse.ArgumentParser:
         s = sub.add_parser(name, help=f"{what} for one archived hour, or every hour")
         s.add_argument("--archive", required=True, help="folder of the hourly archive")
         s.add_argument(dim, required=True, help="Parquet folder, table:<name> or jdbc:<url>#<table>")
-        s.add_argument("--results", required=True,
-                       help="folder of the hour-partitioned result tables, or jdbc:<url> for relational tables")
-        s.add_argument("--historical", help="folder of the historical copy (default <results>/historical)")
+        s.add_argument("--results", required=True, help="folder of the result tables and the historical copy")
+        s.add_argument("--copy-to", metavar="jdbc:URL", help="database that gets a copy of the result tables")
         which = s.add_mutually_exclusive_group(required=True)
         which.add_argument("--hour", help="an instant in the hour, with any UTC offset")
         which.add_argument("--hours", nargs=2, metavar=("START", "END"),
                            help="the hours from START's up to, not including, END's")
         which.add_argument("--all-hours", action="store_true", help="every archived hour (a backfill)")
+        if name == "hourly-usage":
+            which.add_argument("--changed-hours", action="store_true",
+                               help="the hours whose archive has gained files since they were last run")
         s.add_argument("--hours-per-run", type=int,
                        help="with --hours or --all-hours, process the hours in consecutive runs of this many")
         s.set_defaults(run=run)

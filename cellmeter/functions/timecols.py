@@ -96,3 +96,10 @@ def hour_range_predicate(start: str | dt.datetime | int, end: str | dt.datetime
     never match."""
     n = hour_number(prefix)
     return (n >= F.lit(hours_since_epoch(start))) & (n < F.lit(hours_since_epoch(end)))
+
+
+def in_hours(hours: list[int | None]) -> Column:
+    """Rows filed under one of ``hours`` (hours since the epoch); None stands for rows with a null partition field."""
+    n = hour_number()
+    filed = n.isin([h for h in hours if h is not None])
+    return F.coalesce(filed, F.lit(False)) | n.isNull() if None in hours else filed

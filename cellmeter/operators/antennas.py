@@ -85,6 +85,47 @@ def status_percent(readings: DataFrame, width_seconds: int = 3600) -> DataFrame:
             .select("date", "id", "enable", "disable", "error"))
 
 
+def readings_by_antenna(readings: DataFrame, antennas: DataFrame, by: list[str], width_seconds: int = 3600) -> DataFrame:
+    """What all three statistics need of ``readings``, per known antenna, window and value of ``by``.
+
+    Readings are summed up before the join with ``antennas``, so a busy antenna sends
+    one row per task and window through the shuffle. An antenna that is listed twice
+    counts twice, as if its readings had been joined one by one.
+    """
+    value, counted, status = F.col("value"), F.col("metric") == METRIC_DEVICES_COUNT, F.col("metric") == METRIC_STATUS
+    count = F.when(counted, value)
+    known = antennas.where(F.col("id").isNotNull()).select("id", "model", "version", "location")
+    return (readings.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull() & (counted | status))
+            .groupBy(*by, window_start(F.col("timestamp"), width_seconds).alias("date"), "id")
+            .agg(F.count_if(counted).alias("counts"), F.count(count).alias("counts_known"),
+                 F.sum(count.cast("double")).alias("devices"), F.max(count).alias("max_devices"),
+                 F.min(count).alias("min_devices"), F.count_if(status).alias("statuses"),
+                 *[F.count_if(status & (value == code)).alias(name) for name, code in
+                   [("enabled", STATUS_ENABLED), ("disabled", STATUS_DISABLED), ("errors", STATUS_ERROR)]])
+            .join(known, "id"))
+
+
+def merged_device_counts(parts: DataFrame) -> DataFrame:
+    """``devices_by_location`` from the parts that ``readings_by_antenna`` made."""
+    mean = F.try_divide(F.sum("devices"), F.sum("counts_known"))
+    return (parts.where("counts > 0").groupBy("location", "date")
+            .agg(F.round(mean).cast("bigint").alias("avg_devices_count"), F.max("max_devices").alias("max_devices_count"),
+                 F.min("min_devices").alias("min_devices_count")))
+
+
+def merged_status_percent(parts: DataFrame) -> DataFrame:
+    """``status_percent`` from the parts that ``readings_by_antenna`` made."""
+    return (parts.where("statuses > 0").groupBy("date", "id")
+            .agg(*[(F.lit(100.0) * F.sum(part) / F.sum("statuses")).alias(name) for name, part in
+                   [("enable", "enabled"), ("disable", "disabled"), ("error", "errors")]]))
+
+
+def merged_error_antennas(parts: DataFrame) -> DataFrame:
+    """``error_antennas_by_model`` from the parts that ``readings_by_antenna`` made."""
+    return (parts.where("errors > 0").groupBy("model", "version", "date")
+            .agg(F.count_distinct("id").alias("antennas_num")).select("model", "version", "antennas_num", "date"))
+
+
 def antenna_load(events: DataFrame, readings: DataFrame, antennas: DataFrame, width_seconds: int = 3600) -> DataFrame:
     """Bytes carried and mean devices connected, per known antenna and window.
 

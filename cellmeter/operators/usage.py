@@ -48,18 +48,21 @@ FIVE_MINUTE_TOTALS = (ANTENNA_5M, USER_5M, APP_5M)
 
 
 def byte_totals(events: DataFrame, specs: tuple[TotalSpec, ...] | list[TotalSpec],
-                quota_for: str | None = None) -> DataFrame:
+                quota_for: str | None = None, by: list[str] | None = None) -> DataFrame:
     """Byte totals for each spec over ``events``, as ``timestamp, id, value, type``.
 
+    With ``by``, columns of ``events`` that come first in the result, totals are
+    kept apart by their values; ``merge_totals`` adds them up again.
+
     Rows with a null ``timestamp`` are dropped. When ``quota_for`` names a type
     tag, a ``quota`` column is added holding the largest quota among that
     total's rows (null for the other types), so quota breaches can be read off
     the same aggregation.
     """
-    specs = list(specs)
+    specs, by = list(specs), by or []
     timed = events.where(F.col("timestamp").isNotNull())
     carry_quota = quota_for is not None
-    if len(specs) == 1 and not carry_quota:
+    if len(specs) == 1 and not carry_quota and not by:
         s = specs[0]
         return (timed.groupBy(window_start(F.col("timestamp"), s.width_seconds).alias("timestamp"),
                               F.col(s.key).cast("string").alias("id"))
@@ -68,7 +71,7 @@ def byte_totals(events: DataFrame, specs: tuple[TotalSpec, ...] | list[TotalSpec
     # Each distinct width's window start is computed once, before expansion.
     widths = sorted({s.width_seconds for s in specs})
     keys = sorted({s.key for s in specs})
-    timed = timed.select("bytes", *keys, *(["quota"] if carry_quota else []),
+    timed = timed.select(*by, "bytes", *keys, *(["quota"] if carry_quota else []),
                          *[window_start(F.col("timestamp"), w).alias(f"_start_{w}") for w in widths])
     branches = []
     for s in specs:
@@ -78,15 +81,21 @@ def byte_totals(events: DataFrame, specs: tuple[TotalSpec, ...] | list[TotalSpec
             quota = F.col("quota") if s.type == quota_for else F.lit(None).cast("bigint")
             fields.append(quota.alias("quota"))
         branches.append(F.struct(*fields))
-    expanded = timed.select(F.col("bytes"), F.inline(F.array(*branches)))
+    expanded = timed.select(*by, "bytes", F.inline(F.array(*branches)))
     aggs = [F.sum("bytes").alias("value")]
     if carry_quota:
         aggs.append(F.max("quota").alias("quota"))
-    out = expanded.groupBy("type", "id", "timestamp").agg(*aggs)
-    cols = ["timestamp", "id", "value", "type"] + (["quota"] if carry_quota else [])
+    out = expanded.groupBy(*by, "type", "id", "timestamp").agg(*aggs)
+    cols = by + ["timestamp", "id", "value", "type"] + (["quota"] if carry_quota else [])
     return out.select(*cols)
 
 
+def merge_totals(parts: DataFrame) -> DataFrame:
+    """Totals of each window from parts that were summed apart, with the largest ``quota``."""
+    return (parts.groupBy("timestamp", "id", "type").agg(F.sum("value").alias("value"), F.max("quota").alias("quota"))
+            .select("timestamp", "id", "value", "type", "quota"))
+
+
 def quota_breaches(events: DataFrame, width_seconds: int = 3600) -> DataFrame:
     """Emails whose usage in a window is strictly above their quota.
 

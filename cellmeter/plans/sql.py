@@ -50,7 +50,8 @@ BATCH_JDBC_SINK_SQL = f"""
     SELECT u.email, CAST(sum(d.bytes) AS BIGINT) AS usage, max(u.quota) AS quota,
            time_bucket(INTERVAL '1 hour', d."timestamp"::TIMESTAMP) AS "timestamp"
     FROM device_archive d JOIN user_metadata u ON d.id = u.id
-    WHERE {_in_busiest_hour('d', 'device_archive')} AND d."timestamp" IS NOT NULL
+    WHERE (year(d."timestamp"), month(d."timestamp"), day(d."timestamp"), hour(d."timestamp"))
+          IN (SELECT * FROM {_busiest_hour('device_archive')})
     GROUP BY u.email, 4
     HAVING sum(d.bytes) > max(u.quota)"""
 

@@ -94,6 +94,27 @@ STATUS_SHARES = T.StructType([
     T.StructField("error", T.DoubleType()),
 ])
 
+# What one archived hour adds to the hourly results, to be merged with what other
+# hours add to the same window: byte totals with the email's quota, and readings per
+# antenna (counts of devices, then status codes).
+HOURLY_USAGE = T.StructType(BYTE_TOTALS.fields + [T.StructField("quota", T.LongType())])
+ANTENNA_READINGS = T.StructType([
+    T.StructField("date", T.TimestampType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("counts", T.LongType()),
+    T.StructField("counts_known", T.LongType()),
+    T.StructField("devices", T.DoubleType()),
+    T.StructField("max_devices", T.LongType()),
+    T.StructField("min_devices", T.LongType()),
+    T.StructField("statuses", T.LongType()),
+    T.StructField("enabled", T.LongType()),
+    T.StructField("disabled", T.LongType()),
+    T.StructField("errors", T.LongType()),
+])
+
 # Values of the `type` column of the byte-total tables. They are output data
 # read by downstream consumers, so their spelling is kept as published.
 TYPE_BY_ANTENNA = "total_bytes_by_antenna"

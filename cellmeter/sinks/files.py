@@ -1,4 +1,4 @@
-"""Parquet folders partitioned by UTC hour: archives and hourly result tables.
+"""Parquet folders partitioned by UTC hour, and tables fed by micro-batches.
 
 Writes use dynamic partition overwrite: a write replaces exactly the hours
 present in its rows and leaves every other hour alone, so re-running an hour
@@ -9,16 +9,12 @@ tasks are simply re-run.
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellmeter.functions.timecols import hour_range_predicate, utc_hour_fields, window_start
-from cellmeter.schemas import HOUR_PARTITION_COLUMNS, HOUR_PARTITION_FIELDS
+from cellmeter.schemas import HOUR_PARTITION_COLUMNS
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -56,83 +52,6 @@ def write_hours(rows: DataFrame, path: str, cluster: bool = False) -> None:
      .partitionBy(*HOUR_PARTITION_COLUMNS).parquet(path))
 
 
-@dataclass
-class ProcessedHours:
-    """The archive hours a run over several hours processed, as
-    ``(year, month, day, hour)`` tuples (their number is bounded by the hours
-    the run spans, not by its rows); ``first`` and ``stop`` (hours since the
-    epoch, stop excluded) bound them when the run covered a range."""
-
-    hours: list[tuple[int, int, int, int]]
-    first: int | None = None
-    stop: int | None = None
-
-
-class HourlyTable:
-    """A result table stored as Parquet and partitioned by the UTC hour of a
-    time column, so that publishing an hour replaces that hour's rows.
-    """
-
-    def __init__(self, path: str, schema: T.StructType, time_column: str = "timestamp"):
-        self.path = path
-        self.schema = schema
-        self.time_column = time_column
-
-    def publish(self, rows: DataFrame, hour: dt.datetime | None = None,
-                processed: ProcessedHours | None = None) -> None:
-        """Replace the hours present in ``rows`` with ``rows``.
-
-        With ``hour`` (a UTC hour that a run processed), that hour is replaced
-        even when ``rows`` hold nothing for it: its partition folder is
-        overwritten with the rows of that hour, so a rerun that finds fewer
-        results (a quota raised since the last run) leaves no stale row.
-        With ``processed`` (the hours a run over several hours processed),
-        each of those hours that the table holds but ``rows`` do not is
-        emptied the same way after the write.
-        """
-        ordered = rows.select(*self.schema.fieldNames())
-        if hour is not None:
-            in_hour = window_start(F.col(self.time_column), 3600) == F.lit(hour)
-            ordered.where(in_hour).write.mode("overwrite").parquet(self.partition_path(hour))
-            ordered = ordered.where(~in_hour)
-            if ordered.isEmpty():
-                return
-        # Aggregated results arrive hash-partitioned by their keys, so every
-        # task holds every hour: cluster them by hour before writing.
-        write_hours(ordered.select("*", *utc_hour_fields(F.col(self.time_column))), self.path, cluster=True)
-        if processed is not None:
-            self._empty_stale_hours(ordered, processed)
-
-    def _empty_stale_hours(self, rows: DataFrame, processed: ProcessedHours) -> None:
-        spark = rows.sparkSession
-        held = self._hours_held(spark, processed)
-        if not held:
-            return
-        present = {tuple(r) for r in rows.select(*utc_hour_fields(F.col(self.time_column))).distinct().collect()}
-        stale = (held & set(processed.hours)) - present
-        empty = spark.createDataFrame([], self.schema)
-        for year, month, day, hour in sorted(stale):
-            empty.write.mode("overwrite").parquet(f"{self.path}/year={year}/month={month}/day={day}/hour={hour}")
-
-    def _hours_held(self, spark: SparkSession, processed: ProcessedHours) -> set:
-        """The hours holding rows in the table, within the run's range when
-        it has one (a partition-pruned read of the partition columns)."""
-        full = T.StructType(self.schema.fields + HOUR_PARTITION_FIELDS)
-        table = read_table(spark, self.path, full)
-        if processed.first is not None and processed.stop is not None:
-            table = table.where(hour_range_predicate(processed.first, processed.stop))
-        return {tuple(r) for r in table.select(*HOUR_PARTITION_COLUMNS).distinct().collect()}
-
-    def partition_path(self, hour: dt.datetime) -> str:
-        """The folder holding one UTC hour of the table."""
-        h = hour.astimezone(dt.timezone.utc)
-        return f"{self.path}/year={h.year}/month={h.month}/day={h.day}/hour={h.hour}"
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType(self.schema.fields + HOUR_PARTITION_FIELDS)
-        return read_table(spark, self.path, full).select(*self.schema.fieldNames())
-
-
 class BatchTable:
     """A result table fed by a streaming query's micro-batches.
 

@@ -41,33 +41,20 @@ def replace_statements(table: str, staging_table: str, key_columns: list[str], c
     ]
 
 
-def clear_range_statement(table: str, time_column: str, start: dt.datetime, end: dt.datetime) -> str:
-    """SQL deleting the rows whose ``time_column`` lies in ``[start, end)``
-    (UTC; timestamps are written in the session's UTC)."""
-    fmt = "%Y-%m-%d %H:%M:%S"
-    start, end = start.astimezone(dt.timezone.utc), end.astimezone(dt.timezone.utc)
-    return (f"DELETE FROM {table} WHERE {time_column} >= TIMESTAMP '{start.strftime(fmt)}' "
-            f"AND {time_column} < TIMESTAMP '{end.strftime(fmt)}'")
-
-
-def clear_hour_statement(table: str, time_column: str, hour: dt.datetime) -> str:
-    """SQL deleting the rows whose ``time_column`` lies in one UTC hour."""
-    start = hour.astimezone(dt.timezone.utc)
-    return clear_range_statement(table, time_column, start, start + dt.timedelta(hours=1))
-
-
-def hour_blocks(hours: list[tuple[int, int, int, int]]) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Contiguous ``[start, end)`` blocks covering the given ``(year, month,
-    day, hour)`` UTC hours. Hours past the year 9999 have no SQL timestamp
-    and are left out."""
-    starts = sorted(dt.datetime(y, m, d, h, tzinfo=dt.timezone.utc) for y, m, d, h in hours if y <= 9999)
-    blocks: list[tuple[dt.datetime, dt.datetime]] = []
-    for start in starts:
-        if blocks and blocks[-1][1] == start:
-            blocks[-1] = (blocks[-1][0], start + dt.timedelta(hours=1))
-        else:
-            blocks.append((start, start + dt.timedelta(hours=1)))
-    return blocks
+def sql_hour(hour: int) -> str:
+    """The start of an hour, counted since the epoch, as an SQL timestamp; years beyond 9999 keep their digits."""
+    cycles, rest = divmod(hour, 400 * 365 * 24 + 97 * 24)  # the calendar repeats every 400 years
+    start = dt.datetime(1970, 1, 1) + dt.timedelta(hours=rest)
+    return f"TIMESTAMP '{start.year + 400 * cycles:04d}-{start:%m-%d %H:%M:%S}'"
+
+
+def clear_statements(table: str, time_column: str, hours: list[int]) -> list[str]:
+    """SQL deleting the rows whose ``time_column`` lies in one of the ``hours`` since the epoch (UTC), a
+    statement for each unbroken stretch of hours."""
+    starts = [h for h in sorted(set(hours)) if h - 1 not in hours]
+    ends = [h + 1 for h in sorted(set(hours)) if h + 1 not in hours]
+    return [f"DELETE FROM {table} WHERE {time_column} >= {sql_hour(a)} AND {time_column} < {sql_hour(b)}"
+            for a, b in zip(starts, ends)]
 
 
 class JdbcTable:
@@ -102,28 +89,21 @@ class JdbcTable:
         finally:
             connection.close()
 
-    def replace_rows(self, rows: DataFrame, staging_table: str, hour: dt.datetime | None = None,
-                     cleared: list[tuple[dt.datetime, dt.datetime]] | None = None) -> None:
-        """Write ``rows`` so that each key appears once, with its new values;
-        with ``hour``, or ``cleared`` time ranges, the table's other rows of
-        that time are removed too, in the same transaction."""
+    def replace_rows(self, rows: DataFrame, staging_table: str, hours: list[int] | None = None) -> None:
+        """Write ``rows`` so that each key appears once, with its new values.
+
+        The table's other rows of ``hours`` (hours since the epoch) go in the same
+        transaction. A missing table is created first.
+        """
+        append(rows.limit(0), self.conn, self.table)
         overwrite_staging = rows.write.mode("overwrite").format("jdbc").options(**self.conn.options())
         overwrite_staging.option("dbtable", staging_table).save()
-        statements = replace_statements(self.table, staging_table, self.key_columns, rows.columns)
-        ranges = list(cleared or [])
-        if hour is not None:
-            ranges.append((hour, hour + dt.timedelta(hours=1)))
-        clears = [clear_range_statement(self.table, self.time_column, a, b) for a, b in ranges]
-        self._execute(clears + statements)
-
-    def publish(self, rows: DataFrame, hour: dt.datetime | None = None, processed=None) -> None:
-        """Replace the keys present in ``rows``, staging through
-        ``<table>_staging``; with ``hour`` (an hour a run processed), replace
-        that whole hour, even when ``rows`` hold nothing for it; with
-        ``processed`` (``sinks.files.ProcessedHours`` of a run over several
-        hours), replace every processed hour the same way."""
-        cleared = hour_blocks(processed.hours) if processed is not None else None
-        self.replace_rows(rows, f"{self.table}_staging", hour, cleared)
+        self._execute(clear_statements(self.table, self.time_column, hours or [])
+                      + replace_statements(self.table, staging_table, self.key_columns, rows.columns))
+
+    def publish(self, rows: DataFrame, hours: list[int]) -> None:
+        """Replace the table's rows of ``hours`` by ``rows``, staging through ``<table>_staging``."""
+        self.replace_rows(rows, f"{self.table}_staging", hours)
 
     def batch_writer(self, staging_prefix: str):
         """A ``foreachBatch`` function replacing each micro-batch's keys."""

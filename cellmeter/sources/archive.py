@@ -50,25 +50,6 @@ def select_hours(archive: DataFrame, start: str | dt.datetime | int, end: str |
     return archive.where(hour_range_predicate(start, end))
 
 
-def busiest_hour(archive: DataFrame) -> dt.datetime | None:
-    """The UTC hour holding most archive rows, ties to the earliest; ``None``
-    for an empty archive.
-
-    Counting runs as a partial aggregate over the partition columns only, so
-    just those columns are read; the driver receives a single row.
-    """
-    keys = [F.col(c) for c in HOUR_PARTITION_COLUMNS]
-    all_set = keys[0].isNotNull() & keys[1].isNotNull() & keys[2].isNotNull() & keys[3].isNotNull()
-    row = (archive.where(all_set)
-           .groupBy(*keys).count()
-           .orderBy(F.col("count").desc(), *keys)
-           .limit(1).collect())
-    if not row:
-        return None
-    r = row[0]
-    return dt.datetime(r["year"], r["month"], r["day"], r["hour"], tzinfo=dt.timezone.utc)
-
-
 def busiest_range(archive: DataFrame, hours: int = 1) -> tuple[int, int]:
     """The calendar range of ``hours`` hours (24 for a UTC day) with most archive
     rows, as hours since the epoch, end excluded; ties to the earliest. An empty

@@ -7,6 +7,7 @@ are rounded to nine decimals.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import duckdb
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellmeter.sources.archive import busiest_range
+
 TABLES = ("device_messages", "telemetry_messages", "device_archive", "telemetry_archive",
           "user_metadata", "antenna_metadata")
 
@@ -61,3 +64,8 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
     return sum(got.values())
+
+
+def busiest_hour(archive: DataFrame) -> dt.datetime:
+    """The UTC hour with most archive rows."""
+    return dt.datetime.fromtimestamp(busiest_range(archive)[0] * 3600, dt.timezone.utc)

@@ -10,8 +10,8 @@ from cellmeter import cli
 from cellmeter.plans import dimensions, hourly
 from cellmeter.plans.landing import Landing
 from cellmeter.schemas import USERS
-from cellmeter.sources.archive import busiest_hour
 from tests import oracle
+from tests.oracle import busiest_hour
 
 
 def test_hourly_usage_command_matches_the_hourly_job(spark, sf01, scratch_root):
@@ -19,7 +19,7 @@ def test_hourly_usage_command_matches_the_hourly_job(spark, sf01, scratch_root):
     hour = busiest_hour(Landing(spark, sf01).device_archive()).isoformat()
     cli.main(["hourly-usage", "--archive", f"{sf01}/device_archive.parquet",
               "--users", f"{sf01}/user_metadata.parquet", "--results", run, "--hour", hour], spark=spark)
-    got = hourly.usage_tables(run).bytes_hourly.read(spark)
+    got = hourly.UsageTables(run).bytes_hourly.read(spark)
     assert oracle.spark_rows(got) == oracle.spark_rows(hourly.hourly_usage_job(spark, sf01))
 
 
@@ -86,18 +86,14 @@ def test_hourly_commands_take_one_hour_a_range_or_every_hour():
         parse(base)
 
 
-def test_relational_results_name_the_tables_and_need_a_historical_folder(spark):
+def test_results_can_be_copied_to_a_database(spark):
     base = ["hourly-antenna", "--archive", "/data", "--antennas", "/antennas", "--hour", "2026-03-02T18:00:00Z",
-            "--results", "jdbc:postgresql://db/metering"]
-    tables = cli.antenna_tables(spark, cli.parser().parse_args(base + ["--historical", "/historical"]))
-    assert [t.table for t in (tables.device_counts, tables.status_shares, tables.error_antennas)] == [
-        "antenna_1h_agg", "antenna_percent_agg", "antenna_errors_agg"]
-    assert tables.device_counts.time_column == "date" and tables.historical == "/historical"
-    with pytest.raises(ValueError, match="historical"):
-        cli.antenna_tables(spark, cli.parser().parse_args(base))
-    folder = cli.usage_tables(spark, cli.parser().parse_args(
-        ["hourly-usage", "--archive", "/data", "--users", "/users", "--all-hours", "--results", "/results"]))
-    assert folder.historical == "/results/historical"
+            "--results", "/results"]
+    tables = cli.antenna_tables(spark, cli.parser().parse_args(base + ["--copy-to", "jdbc:postgresql://db/metering"]))
+    assert {name: t.time_column for name, t in tables.relational.items()} == {
+        "antenna_1h_agg": "date", "antenna_percent_agg": "date", "antenna_errors_agg": "date"}
+    assert set(tables.relational) <= set(tables.tables)
+    assert cli.antenna_tables(spark, cli.parser().parse_args(base)).relational == {}
 
 
 def test_hourly_antenna_backfill_in_chunks_matches_the_backfill_job(spark, sf01, scratch_root):
@@ -105,5 +101,5 @@ def test_hourly_antenna_backfill_in_chunks_matches_the_backfill_job(spark, sf01,
     cli.main(["hourly-antenna", "--archive", f"{sf01}/telemetry_archive.parquet",
               "--antennas", f"{sf01}/antenna_metadata.parquet", "--results", run,
               "--all-hours", "--hours-per-run", "168"], spark=spark)
-    got = hourly.antenna_tables(run).device_counts.read(spark)
+    got = hourly.AntennaTables(run).device_counts.read(spark)
     assert oracle.spark_rows(got) == oracle.spark_rows(hourly.backfill_antenna_hours(spark, sf01))

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from cellmeter.plans import hourly, reports
 from cellmeter.plans.landing import Landing
-from cellmeter.schemas import HOUR_PARTITION_COLUMNS
+from cellmeter.schemas import ANTENNAS, ARCHIVED_TELEMETRY_EVENT, HOUR_PARTITION_COLUMNS
+from cellmeter.sinks import runs
 from cellmeter.sinks.files import write_hours
-from cellmeter.sources.archive import busiest_hour, read_device_archive, select_hour
+from cellmeter.sinks.runs import run_concurrently
+from cellmeter.sources.archive import read_device_archive, select_hour
 from tests import oracle
+from tests.oracle import busiest_hour
 
 UTC = dt.timezone.utc
 
@@ -45,14 +48,14 @@ def test_hour_scan_reads_only_its_partitions(spark, sf01, partitioned):
 
 def tables_rows(spark, tables):
     return (oracle.spark_rows(tables.bytes_hourly.read(spark)), oracle.spark_rows(tables.user_quota_limit.read(spark)),
-            oracle.spark_rows(read_device_archive(spark, tables.historical)))
+            oracle.spark_rows(tables.historical.read(spark)))
 
 
 def test_rerun_two_hours_and_empty_hour(spark, sf01, partitioned, scratch_root):
     t = Landing(spark, sf01)
     archive = read_device_archive(spark, partitioned)
     users = t.users()
-    tables = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    tables = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     h1 = busiest_hour(archive)
     h2 = h1 - dt.timedelta(hours=1)
     hourly.run_hourly_usage(archive, users, tables, h1)
@@ -72,7 +75,7 @@ def test_rerun_two_hours_and_empty_hour(spark, sf01, partitioned, scratch_root):
 def test_backfill_is_idempotent_and_covers_every_hour(spark, sf01, partitioned, scratch_root):
     t = Landing(spark, sf01)
     archive = read_device_archive(spark, partitioned)
-    tables = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    tables = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     hourly.run_hourly_usage(archive, t.users(), tables, None)
     first = tables_rows(spark, tables)
     hourly.run_hourly_usage(archive, t.users(), tables, busiest_hour(archive))
@@ -97,13 +100,13 @@ def test_plans_have_no_python_evaluation(spark, sf01):
 def antenna_rows(spark, tables):
     return tuple(oracle.spark_rows(t.read(spark)) for t in
                  (tables.device_counts, tables.status_shares, tables.error_antennas)) + (
-        oracle.spark_rows(spark.read.parquet(tables.historical)),)
+        oracle.spark_rows(tables.historical.read(spark)),)
 
 
 def test_antenna_job_reruns_and_backfill(spark, sf01, scratch_root):
     t = Landing(spark, sf01)
     archive = t.telemetry_archive()
-    tables = hourly.antenna_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    tables = hourly.AntennaTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     h1 = busiest_hour(archive)
     hourly.run_hourly_antenna(archive, t.antennas(), tables, h1)
     once = antenna_rows(spark, tables)
@@ -133,7 +136,7 @@ def test_concurrent_writes_finish_before_a_failure_is_raised():
         raise ValueError("write failed")
 
     with pytest.raises(ValueError, match="write failed"):
-        hourly.run_concurrently(failing, slow)
+        run_concurrently(failing, slow)
     assert done.is_set()
 
 
@@ -144,9 +147,9 @@ def test_an_hour_range_equals_one_run_per_hour(spark, sf01, partitioned, scratch
     archive = read_device_archive(spark, partitioned)
     start = busiest_hour(archive) - dt.timedelta(hours=2)
     end = start + dt.timedelta(hours=5)
-    ranged = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    ranged = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     hourly.run_hourly_usage(archive, t.users(), ranged, (start.isoformat(), end.isoformat()))
-    single = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    single = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     for k in range(5):
         hourly.run_hourly_usage(archive, t.users(), single, start + dt.timedelta(hours=k))
     assert tables_rows(spark, ranged) == tables_rows(spark, single)
@@ -160,7 +163,7 @@ def test_an_hour_range_equals_one_run_per_hour(spark, sf01, partitioned, scratch
 def test_rerun_after_a_quota_raise_removes_the_hours_old_breaches(spark, sf01, partitioned, scratch_root):
     t = Landing(spark, sf01)
     archive = read_device_archive(spark, partitioned)
-    tables = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    tables = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     h1 = busiest_hour(archive)
     h2 = h1 + dt.timedelta(hours=1)
     hourly.run_hourly_usage(archive, t.users(), tables, h1)
@@ -181,29 +184,6 @@ def test_rerun_after_a_quota_raise_removes_the_hours_old_breaches(spark, sf01, p
     assert totals.where(F.unix_micros("timestamp") >= int(h1.timestamp()) * 1_000_000).count() > 0
 
 
-def test_publishing_a_processed_hour_replaces_it_even_with_no_rows(spark, scratch_root):
-    from cellmeter.schemas import BYTE_TOTALS
-    from cellmeter.sinks.files import HourlyTable
-
-    table = HourlyTable(tempfile.mkdtemp(prefix="run-", dir=scratch_root) + "/bytes_hourly", BYTE_TOTALS)
-    h = dt.datetime(2026, 3, 2, 18, tzinfo=UTC)
-    other = h + dt.timedelta(hours=3)
-
-    def rows(*items):
-        return spark.createDataFrame([(t, k, v, "t") for t, k, v in items], BYTE_TOTALS)
-
-    def content():
-        return sorted((r[0].astimezone(UTC).hour, r[1], r[2]) for r in table.read(spark).collect())
-
-    table.publish(rows((h, "a", 1), (h + dt.timedelta(minutes=30), "b", 2), (other, "c", 3)))
-    # A rerun of h whose results also hold a row of another hour (from an
-    # archive row filed under h): h is replaced, the other hour too.
-    table.publish(rows((h, "a", 5), (other, "d", 4)), hour=h)
-    assert content() == [(18, "a", 5), (21, "d", 4)]
-    table.publish(rows(), hour=h)
-    assert content() == [(21, "d", 4)]
-
-
 def test_hour_ranges_cross_day_and_month_edges_and_skip_null_partitions(spark):
     from cellmeter.schemas import ARCHIVED_DEVICE_EVENT
     from cellmeter.sources.archive import select_hours
@@ -225,9 +205,9 @@ def test_a_backfill_in_chunks_equals_one_run_over_the_range(spark, sf01, partiti
     archive = read_device_archive(spark, partitioned)
     start = busiest_hour(archive) - dt.timedelta(hours=3)
     end = start + dt.timedelta(hours=7)
-    whole = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    whole = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     hourly.run_hourly_usage(archive, t.users(), whole, (start, end))
-    chunked = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    chunked = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     hourly.run_in_chunks(hourly.run_hourly_usage, archive, t.users(), chunked, start, end, hours_per_run=3)
     assert tables_rows(spark, chunked) == tables_rows(spark, whole)
 
@@ -240,9 +220,9 @@ def test_a_whole_backfill_in_chunks_equals_one_pass(spark, sf01, partitioned, sc
     chunks = hourly.archived_chunks(archive, 24)
     populated = archive.select(*HOUR_PARTITION_COLUMNS).distinct().count()
     assert len(chunks) <= populated and chunks == sorted(chunks)
-    whole = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    whole = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     hourly.run_hourly_usage(archive, t.users(), whole, None)
-    chunked = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    chunked = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     hourly.run_in_chunks(hourly.run_hourly_usage, archive, t.users(), chunked, hours_per_run=24 * 7)
     assert tables_rows(spark, chunked) == tables_rows(spark, whole)
 
@@ -250,7 +230,7 @@ def test_a_whole_backfill_in_chunks_equals_one_pass(spark, sf01, partitioned, sc
 def test_range_and_backfill_reruns_after_a_quota_raise_remove_old_breaches(spark, sf01, partitioned, scratch_root):
     t = Landing(spark, sf01)
     archive = read_device_archive(spark, partitioned)
-    tables = hourly.usage_tables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    tables = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     start = busiest_hour(archive) - dt.timedelta(hours=2)
     end = start + dt.timedelta(hours=5)
     hourly.run_hourly_usage(archive, t.users(), tables, None)
@@ -282,13 +262,13 @@ def test_empty_archives_and_far_hours(spark, landing_copy):
 def test_both_hourly_jobs_keep_their_historical_copies(spark, sf01, scratch_root):
     t = Landing(spark, sf01)
     root = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
-    usage_out, antenna_out = hourly.usage_tables(root), hourly.antenna_tables(root)
+    usage_out, antenna_out = hourly.UsageTables(root), hourly.AntennaTables(root)
     hour = busiest_hour(t.device_archive())
     hourly.run_hourly_usage(t.device_archive(), t.users(), usage_out, hour)
-    before = read_device_archive(spark, usage_out.historical).count()
+    before = usage_out.historical.read(spark).count()
     hourly.run_hourly_antenna(t.telemetry_archive(), t.antennas(), antenna_out, hour)
-    assert read_device_archive(spark, usage_out.historical).count() == before > 0
-    assert spark.read.parquet(antenna_out.historical).count() == select_hour(t.telemetry_archive(), hour).count()
+    assert usage_out.historical.read(spark).count() == before > 0
+    assert antenna_out.historical.read(spark).count() == select_hour(t.telemetry_archive(), hour).count()
 
 
 @pytest.fixture
@@ -302,3 +282,72 @@ def landing_copy(spark, sf01, scratch_root):
             spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
         return root
     return copy
+
+
+@pytest.fixture
+def misfiled(spark):
+    """A made-up telemetry archive in which rows filed under one hour were read in another, or under none."""
+    def row(minute, antenna, metric, value, filed):
+        at = dt.datetime(2026, 3, 2, 10, tzinfo=UTC) + dt.timedelta(minutes=minute)
+        return at, antenna, metric, value, *(filed or (None,) * 4)
+
+    ten, eleven, twelve = ((2026, 3, 2, h) for h in (10, 11, 12))
+    rows = [row(5, "a", "devices_count", 4, ten), row(9, "a", "devices_count", 7, eleven),
+            row(70, "a", "devices_count", 1, eleven), row(75, "b", "devices_count", None, ten),
+            row(20, "a", "status", 1, ten), row(25, "a", "status", -1, eleven), row(80, "b", "status", -1, None),
+            row(30, "a", "devices_count", 2, None), row(130, "b", "status", 0, twelve)]
+    antennas = [("a", "m1", "1", "x"), ("b", "m1", "1", "y"), ("b", "m2", "1", "x")]
+    return spark.createDataFrame(rows, ARCHIVED_TELEMETRY_EVENT), spark.createDataFrame(antennas, ANTENNAS)
+
+
+def test_rerunning_any_hour_changes_no_antenna_table(spark, misfiled, scratch_root):
+    archive, antennas = misfiled
+    tables = hourly.AntennaTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    for hour in ([None], "2026-03-02T12:00Z", "2026-03-02T10:00Z", "2026-03-02T11:00Z"):
+        hourly.run_hourly_antenna(archive, antennas, tables, hour)
+    rows = antenna_rows(spark, tables)
+    ten, eleven = (int(dt.datetime(2026, 3, 2, h, tzinfo=UTC).timestamp()) * 1_000_000 for h in (10, 11))
+    # means over all partitions: (4 + 7 + 2) / 3 at x; b's null count at 11 is a row without values
+    assert set(rows[0]) == {("x", ten, 4, 7, 2), ("x", eleven, 1, 1, 1), ("y", eleven, None, None, None)}
+    assert ("m1", "1", 1, ten) in rows[2] and (ten, "a", 50.0, 0.0, 50.0) in rows[1]
+    for hour in ("2026-03-02T10:00Z", "2026-03-02T11:00Z", "2026-03-02T12:00Z", [None], None):
+        hourly.run_hourly_antenna(archive, antennas, tables, hour)
+        assert antenna_rows(spark, tables) == rows
+    whole = hourly.AntennaTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    hourly.run_in_chunks(hourly.run_hourly_antenna, archive, antennas, whole, hours_per_run=2)
+    assert antenna_rows(spark, whole) == rows
+
+
+def test_a_run_that_breaks_off_is_never_seen(spark, sf01, partitioned, scratch_root, monkeypatch):
+    t = Landing(spark, sf01)
+    archive = read_device_archive(spark, partitioned)
+    hour = busiest_hour(archive)
+    early = archive.where(F.col("timestamp") < F.lit(hour + dt.timedelta(minutes=30)))
+    tables = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    hourly.run_hourly_usage(early, t.users(), tables, hour)
+    first = tables_rows(spark, tables)
+    write = runs._write_clustered
+    for broken in tables.runs.tables:  # whichever of the writes fails
+        with monkeypatch.context() as patch:
+            def fail(rows, path):
+                if f"/{broken}/" in path:
+                    raise OSError("disk full")
+                write(rows, path)
+            patch.setattr(runs, "_write_clustered", fail)
+            with pytest.raises(OSError):
+                hourly.run_hourly_usage(archive, t.users(), tables, hour)
+        assert tables_rows(spark, tables) == first
+    hourly.run_hourly_usage(archive, t.users(), tables, hour)
+    clean = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    hourly.run_hourly_usage(archive, t.users(), clean, hour)
+    assert tables_rows(spark, tables) == tables_rows(spark, clean) != first
+    assert tables.runs.superseded(spark).count() > 0 == clean.runs.superseded(spark).count()
+
+
+def test_readers_keep_the_moment_they_started_at(spark, misfiled, scratch_root):
+    archive, antennas = misfiled
+    tables = hourly.AntennaTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
+    hourly.run_hourly_antenna(archive, antennas, tables)
+    before, moment = antenna_rows(spark, tables), tables.runs.current(spark)
+    hourly.run_hourly_antenna(archive.where("id = 'b'"), antennas, tables)
+    assert oracle.spark_rows(tables.device_counts.read(spark, moment)) == before[0] != antenna_rows(spark, tables)[0]

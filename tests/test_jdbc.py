@@ -3,7 +3,10 @@ database is reachable here, so the writes themselves are not run)."""
 
 from __future__ import annotations
 
-from cellmeter.sinks.jdbc import replace_statements
+import pytest
+
+from cellmeter.sinks import jdbc
+from cellmeter.sinks.jdbc import clear_statements, replace_statements
 from cellmeter.sources.jdbc import JdbcConnection
 
 
@@ -22,24 +25,21 @@ def test_connection_repr_hides_password():
     assert conn.options()["password"] == "not-a-real-secret"
 
 
-def test_hour_replacement_clears_the_whole_utc_hour_first():
-    import datetime as dt
-
-    from cellmeter.sinks.jdbc import clear_hour_statement
-
-    hour = dt.datetime(2026, 3, 2, 19, 0, tzinfo=dt.timezone(dt.timedelta(hours=1)))
-    assert clear_hour_statement("user_quota_limit", "timestamp", hour) == (
-        "DELETE FROM user_quota_limit WHERE timestamp >= TIMESTAMP '2026-03-02 18:00:00' "
-        "AND timestamp < TIMESTAMP '2026-03-02 19:00:00'")
-
-
-def test_processed_hours_are_cleared_as_contiguous_blocks():
-    import datetime as dt
-
-    from cellmeter.sinks.jdbc import hour_blocks
-
-    utc = dt.timezone.utc
-    hours = [(2026, 3, 1, 23), (2026, 3, 2, 0), (2026, 3, 2, 1), (2026, 3, 2, 5), (58010, 1, 1, 0)]
-    assert hour_blocks(hours) == [
-        (dt.datetime(2026, 3, 1, 23, tzinfo=utc), dt.datetime(2026, 3, 2, 2, tzinfo=utc)),
-        (dt.datetime(2026, 3, 2, 5, tzinfo=utc), dt.datetime(2026, 3, 2, 6, tzinfo=utc))]
+def test_changed_hours_are_cleared_as_unbroken_stretches():
+    hours = [492347, 492348, 492349, 492353, 491_000_000]
+    assert clear_statements("user_quota_limit", "timestamp", hours) == [
+        "DELETE FROM user_quota_limit WHERE timestamp >= TIMESTAMP '2026-03-02 11:00:00' "
+        "AND timestamp < TIMESTAMP '2026-03-02 14:00:00'",
+        "DELETE FROM user_quota_limit WHERE timestamp >= TIMESTAMP '2026-03-02 17:00:00' "
+        "AND timestamp < TIMESTAMP '2026-03-02 18:00:00'",
+        "DELETE FROM user_quota_limit WHERE timestamp >= TIMESTAMP '57983-01-06 08:00:00' "
+        "AND timestamp < TIMESTAMP '57983-01-06 09:00:00'"]
+
+
+def test_a_missing_table_is_created_before_its_rows_are_replaced(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(jdbc, "append", lambda rows, conn, table: steps.append((table, rows.count(), rows.columns)))
+    table = jdbc.JdbcTable(spark, JdbcConnection("jdbc:none"), "bytes", ["id"])
+    with pytest.raises(Exception, match="(?i)driver"):  # no database is reachable
+        table.publish(spark.range(3), [])
+    assert steps == [("bytes", 0, ["id"])]
