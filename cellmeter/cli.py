@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter import session as cellmeter_session
 from cellmeter.plans import dimensions, hourly, streams
 from cellmeter.schemas import ANTENNAS, BYTE_TOTALS, DEVICE_COUNTS, USERS
-from cellmeter.sinks.files import BatchTable
+from cellmeter.sinks.batches import BatchTable
 from cellmeter.sinks.jdbc import JdbcTable
 from cellmeter.sources import jdbc as jdbc_source
 from cellmeter.sources.archive import read_device_archive, read_telemetry_archive
@@ -64,7 +64,7 @@ def _stream_table(spark: SparkSession, location: str, schema, keys: list[str], a
     if location.startswith(JDBC_PREFIX):
         url, table = _split_jdbc(location)
         return JdbcTable(spark, _connection(url, args), table, keys)
-    return BatchTable(location, schema)
+    return BatchTable(location, schema, keys, "timestamp" if "timestamp" in keys else "date")
 
 
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

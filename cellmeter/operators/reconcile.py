@@ -45,3 +45,26 @@ def telemetry_reconciliation(archive: DataFrame, antennas: DataFrame, width_seco
                  F.count_if(~F.coalesce(used_metric, F.lit(False))).alias("other_metric"),
                  F.count_if(F.col("value").isNull()).alias("null_value"))
             .select("timestamp", "readings", "unknown_antenna", "other_metric", "null_value"))
+
+
+def stream_gap(archived: DataFrame, published: DataFrame, width_seconds: int = 3600) -> DataFrame:
+    """Per hour and type, what ``published`` totals lack against those recomputed from the archive.
+
+    Both are byte totals. Windows are missing when their events came after the watermark
+    had closed them, or when no later event has closed them yet; bytes are missing from
+    published windows too. Totals are counted before the two sides meet, so only a few
+    rows per hour are shuffled.
+    """
+    sides = [(archived, "archive"), (published, "published")]
+    counts = [rows.groupBy(window_start(F.col("timestamp"), width_seconds).alias("timestamp"), "type")
+              .agg(F.count("*").alias(f"{name}_windows"), F.coalesce(F.sum("value"), F.lit(0)).alias(f"{name}_bytes"))
+              for rows, name in sides]
+    both = counts[0].join(counts[1], ["timestamp", "type"], "left").na.fill(0)
+    return both.select("*", *[(F.col(f"archive_{unit}") - F.col(f"published_{unit}")).alias(f"missing_{unit}")
+                              for unit in ("windows", "bytes")])
+
+
+def held_back_by_hour(events: DataFrame, width_seconds: int = 3600) -> DataFrame:
+    """Per hour, the events and bytes that a limit on event times kept out of the streamed totals."""
+    return (events.groupBy(window_start(F.col("timestamp"), width_seconds).alias("timestamp"))
+            .agg(F.count("*").alias("events"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ from cellmeter.schemas import (ANTENNA_READINGS, ARCHIVED_DEVICE_EVENT, ARCHIVED
                                HOURLY_USAGE, QUOTA_BREACHES, TYPE_BY_EMAIL)
 from cellmeter.sinks.files import write_hours
 from cellmeter.sinks.jdbc import JdbcTable
-from cellmeter.sinks.runs import HourRuns, covered
+from cellmeter.sinks.runs import HourRuns, covered, filed_under, new_rows
 from cellmeter.sources.archive import busiest_range, read_device_archive, select_hour, select_hours
 
 #: An instant in one hour, a range of hours (end excluded), hours since the epoch (None: rows filed under no hour), or all.
@@ -47,7 +46,7 @@ class ResultTable:
     def __init__(self, runs: HourRuns, part: str, merge: Callable[[DataFrame], DataFrame], time_column: str = "timestamp"):
         self.runs, self.part, self.merge, self.time_column = runs, part, merge, time_column
 
-    def read(self, spark: SparkSession, current: DataFrame | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, current: list[str] | None = None) -> DataFrame:
         """The table's rows; tables read with the same ``current`` (``runs.current``) show the same moment."""
         return self.merge(self.runs.read(spark, self.part, current))
 
@@ -155,25 +154,20 @@ def run_hourly_antenna(archive: DataFrame, antennas: DataFrame, tables: AntennaT
         hours.unpersist()
 
 
-def changed_hours(archive: DataFrame, tables: Results, path: str) -> list[int]:
+def changed_hours(archive: DataFrame, path: str, tables: Results) -> list[int]:
     """Hours of ``archive``, read from ``path``, with files that no finished run has read; a number each.
 
     Only the partition fields of new files are read. Rows filed under no hour change none.
     """
-    spark = archive.sparkSession
-    listed = spark.createDataFrame([(f,) for f in archive.inputFiles()], "input string")
-    new = [unquote(r["input"]) for r in listed.join(tables.runs.inputs(spark), "input", "left_anti").collect()]
-    if not new:
-        return []
-    rows = spark.read.schema(archive.schema).option("basePath", path).parquet(*new)
-    return sorted(r["hour"] for r in rows.select(hour_number().alias("hour")).distinct().collect() if r["hour"] is not None)
+    rows = new_rows(archive, path, tables.runs.inputs(archive.sparkSession))
+    return sorted(hour for hour in filed_under(rows) if hour is not None)
 
 
 def refresh_usage(spark: SparkSession, path: str, users: DataFrame, tables: UsageTables) -> list[int]:
     """Runs the hourly usage job again for every hour of the device archive at ``path`` that has gained files
     since it last ran, and for no other; returns these hours, since the epoch."""
     archive = read_device_archive(spark, path)
-    hours = changed_hours(archive, tables, path)
+    hours = changed_hours(archive, path, tables)
     if hours:
         run_hourly_usage(archive, users, tables, hours)
     return hours

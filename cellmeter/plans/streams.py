@@ -24,12 +24,12 @@ from cellmeter.plans.messages import (DECODE_DEVICE_EVENTS_SQL, DECODE_TELEMETRY
                                       TELEMETRY_PARTITION_COLUMNS_SQL, TIME_PARTITION_COLUMNS_SQL,
                                       decoded_devices_sql, decoded_telemetry_sql)
 from cellmeter.plans.workspace import new_run_folder
-from cellmeter.schemas import (ARCHIVED_DEVICE_EVENT, ARCHIVED_TELEMETRY_EVENT, BROKER_RECORD, BYTE_TOTALS,
+from cellmeter.schemas import (ARCHIVED_DEVICE_EVENT, ARCHIVED_TELEMETRY_EVENT, BROKER_RECORD, BYTE_TOTALS, TOTAL_KEYS,
                                DEVICE_COUNTS, QUOTA_BREACHES)
-from cellmeter.sinks.files import BatchTable
+from cellmeter.sinks.batches import BatchTable
 from cellmeter.functions.timecols import parse_duration
-from cellmeter.streaming.aggregates import (DEFAULT_DELAY, devices_count_readings, plausible_event_times,
-                                            stream_byte_totals)
+from cellmeter.streaming.aggregates import (DEFAULT_DELAY, devices_count_readings, implausible_event_times,
+                                            plausible_event_times, stream_byte_totals)
 from cellmeter.streaming.aggregates import stream_devices_by_location as device_counts_by_location
 from cellmeter.streaming.aggregates import stream_quota_breaches
 from cellmeter.streaming.archive import apply_trigger, start_archive
@@ -61,7 +61,8 @@ def archive_telemetry_stream(messages: DataFrame, path: str, checkpoint: str, av
 def start_usage_stream(messages: DataFrame, users: DataFrame, archive_path: str, bytes_table,
                        checkpoint_root: str, width: str = "5 minutes", delay: str = DEFAULT_DELAY,
                        available_now: bool = False, processing_time: str | None = None,
-                       salt_buckets: int | None = None, max_event_lead: str | None = None) -> list[StreamingQuery]:
+                       salt_buckets: int | None = None, max_event_lead: str | None = None,
+                       held_back=None) -> list[StreamingQuery]:
     """The streaming usage job: archive decoded device records and publish
     5-minute byte totals per antenna, user and app to the bytes table.
 
@@ -78,20 +79,25 @@ def start_usage_stream(messages: DataFrame, users: DataFrame, archive_path: str,
     ``max_event_lead`` (such as ``"1 hour"``) keeps events stamped further
     ahead of their broker time out of the totals, so that they cannot close
     every window at once; they are still archived. By default every event
-    counts.
+    counts. ``held_back``, a table of ``timestamp, bytes``, records what was kept
+    out (see ``operators.reconcile.held_back_by_hour``).
     """
     events = decode_device_events(messages)
     archive = start_archive(events, archive_path, f"{checkpoint_root}/archive", "device_archive",
                             available_now, processing_time)
-    counted = events
+    counted, queries = events, [archive]
     if max_event_lead is not None:
         stamped = decode_device_events(messages.withColumnRenamed("timestamp", "broker_timestamp"),
                                        keep=["broker_timestamp"])
         counted = plausible_event_times(stamped, parse_duration(max_event_lead)).drop("broker_timestamp")
+        if held_back is not None:
+            kept_out = implausible_event_times(stamped, parse_duration(max_event_lead)).select("timestamp", "bytes")
+            queries.append(publish_stream(kept_out, held_back, "held_back", f"{checkpoint_root}/held_back",
+                                          available_now, processing_time))
     totals = stream_byte_totals(enrich_users(counted, users, salt_buckets), usage.FIVE_MINUTE_TOTALS, width, delay)
-    publish = publish_stream(totals, bytes_table, "usage_totals", f"{checkpoint_root}/usage_totals",
-                             available_now, processing_time)
-    return [archive, publish]
+    queries.append(publish_stream(totals, bytes_table, "usage_totals", f"{checkpoint_root}/usage_totals",
+                                  available_now, processing_time))
+    return queries
 
 
 def start_antenna_stream(messages: DataFrame, antennas: DataFrame, archive_path: str, counts_table,
@@ -172,7 +178,7 @@ def stream_telemetry_archive(spark: SparkSession, landing_dir: str) -> DataFrame
 def _stream_totals(spark: SparkSession, landing_dir: str, spec: usage.TotalSpec, name: str) -> DataFrame:
     t = Landing(spark, landing_dir)
     run = new_run_folder(spark, name)
-    table = BatchTable(f"{run}/bytes", BYTE_TOTALS)
+    table = BatchTable(f"{run}/bytes", BYTE_TOTALS, TOTAL_KEYS)
     totals = stream_byte_totals(enrich_users(decode_device_events(t.message_stream(DEVICE_MESSAGES)), t.users()),
                                 [spec])
     drain([publish_stream(totals, table, name, f"{run}/checkpoint", available_now=True)])
@@ -204,7 +210,7 @@ def stream_quota_exceeded(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Quota alerts per email and closed hour, appended to user_quota_limit."""
     t = Landing(spark, landing_dir)
     run = new_run_folder(spark, "stream_quota")
-    table = BatchTable(f"{run}/user_quota_limit", QUOTA_BREACHES)
+    table = BatchTable(f"{run}/user_quota_limit", QUOTA_BREACHES, ["timestamp", "email"])
     breaches = stream_quota_breaches(enrich_users(decode_device_events(t.message_stream(DEVICE_MESSAGES)),
                                                   t.users()))
     drain([publish_stream(breaches, table, "quota_alerts", f"{run}/checkpoint", available_now=True)])
@@ -215,7 +221,7 @@ def stream_devices_by_location(spark: SparkSession, landing_dir: str) -> DataFra
     """Closed 5-minute windows of device-count statistics per location."""
     t = Landing(spark, landing_dir)
     run = new_run_folder(spark, "stream_devices_by_location")
-    table = BatchTable(f"{run}/antenna_agg", DEVICE_COUNTS)
+    table = BatchTable(f"{run}/antenna_agg", DEVICE_COUNTS, ["location", "date"], "date")
     readings = devices_count_readings(decode_telemetry_events(t.message_stream(TELEMETRY_MESSAGES)))
     drain([publish_stream(device_counts_by_location(enrich_antennas(readings, t.antennas())), table, "devices_by_location",
                           f"{run}/checkpoint", available_now=True)])
@@ -226,7 +232,7 @@ def stream_usage_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Run the streaming usage job over the captured topic; returns the bytes table."""
     t = Landing(spark, landing_dir)
     run = new_run_folder(spark, "stream_usage")
-    table = BatchTable(f"{run}/bytes", BYTE_TOTALS)
+    table = BatchTable(f"{run}/bytes", BYTE_TOTALS, TOTAL_KEYS)
     drain(start_usage_stream(t.message_stream(DEVICE_MESSAGES), t.users(), f"{run}/data", table,
                              f"{run}/checkpoints", available_now=True))
     return table.read(spark)
@@ -243,7 +249,7 @@ def stream_usage_job_guarded(spark: SparkSession, landing_dir: str, max_event_le
     """
     t = Landing(spark, landing_dir)
     run = new_run_folder(spark, "stream_usage_guarded")
-    table = BatchTable(f"{run}/bytes", BYTE_TOTALS)
+    table = BatchTable(f"{run}/bytes", BYTE_TOTALS, TOTAL_KEYS)
     drain(start_usage_stream(t.message_stream(DEVICE_MESSAGES), t.users(), f"{run}/data", table,
                              f"{run}/checkpoints", available_now=True, max_event_lead=max_event_lead))
     return table.read(spark)
@@ -253,7 +259,7 @@ def stream_antenna_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Run the streaming antenna job over the captured topic; returns antenna_agg."""
     t = Landing(spark, landing_dir)
     run = new_run_folder(spark, "stream_antenna")
-    table = BatchTable(f"{run}/antenna_agg", DEVICE_COUNTS)
+    table = BatchTable(f"{run}/antenna_agg", DEVICE_COUNTS, ["location", "date"], "date")
     drain(start_antenna_stream(t.message_stream(TELEMETRY_MESSAGES), t.antennas(), f"{run}/data", table,
                                f"{run}/checkpoints", available_now=True))
     return table.read(spark)

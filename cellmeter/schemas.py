@@ -60,6 +60,9 @@ BYTE_TOTALS = T.StructType([
     T.StructField("type", T.StringType()),
 ])
 
+# What tells byte totals apart.
+TOTAL_KEYS = ["timestamp", "id", "type"]
+
 # Quota breaches, the layout of the user_quota_limit table.
 QUOTA_BREACHES = T.StructType([
     T.StructField("email", T.StringType()),

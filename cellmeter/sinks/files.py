@@ -1,4 +1,4 @@
-"""Parquet folders partitioned by UTC hour, and tables fed by micro-batches.
+"""Parquet folders partitioned by UTC hour.
 
 Writes use dynamic partition overwrite: a write replaces exactly the hours
 present in its rows and leaves every other hour alone, so re-running an hour
@@ -52,40 +52,6 @@ def write_hours(rows: DataFrame, path: str, cluster: bool = False) -> None:
      .partitionBy(*HOUR_PARTITION_COLUMNS).parquet(path))
 
 
-class BatchTable:
-    """A result table fed by a streaming query's micro-batches.
-
-    Each batch lands in its own ``writer=/batch=`` partition with dynamic
-    overwrite, so a replayed batch (``foreachBatch`` is at-least-once, and a
-    restarted query re-runs its last uncommitted batch) replaces its own rows
-    and nothing else. A writer is a name and the id that the query keeps in its
-    checkpoint: several queries may share a table, and a query that starts with
-    a new checkpoint adds its batches to the old ones.
-    """
-
-    def __init__(self, path: str, schema: T.StructType):
-        self.path = path
-        self.schema = schema
-
-    def write_batch(self, rows: DataFrame, writer: str, batch_id: int) -> None:
-        (rows.select(*self.schema.fieldNames(), F.lit(writer).alias("writer"),
-                     F.lit(batch_id).cast("bigint").alias("batch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("writer", "batch").parquet(self.path))
-
-    def batch_writer(self, writer: str):
-        """A ``foreachBatch`` function writing to this table as ``writer``."""
-        def write(rows: DataFrame, batch_id: int) -> None:
-            query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.write_batch(rows, f"{writer}-{query}" if query else writer, batch_id)
-        return write
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField("writer", T.StringType()),
-                                                  T.StructField("batch", T.LongType())])
-        return read_table(spark, self.path, full).select(*self.schema.fieldNames())
-
-
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Append rejected rows, with their reason, to a quarantine folder
     partitioned by reason."""

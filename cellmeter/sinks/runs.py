@@ -19,20 +19,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellmeter.functions.timecols import hour_number
+from cellmeter.functions.timecols import hour_number, in_hours
 from cellmeter.schemas import HOUR_PARTITION_COLUMNS, HOUR_PARTITION_FIELDS
 from cellmeter.sinks.files import cluster_by_hour, read_table
 
 #: ``hour`` counts hours since the epoch and is null for rows filed under none; ``number`` orders the runs.
 COVERED = T.StructType([T.StructField("hour", T.LongType()), T.StructField("input", T.StringType()),
                         T.StructField("number", T.LongType()), T.StructField("run", T.StringType())])
-#: Hours whose runs may be sent to every executor, at one short row each: more than a century.
-BROADCAST_HOURS = 1_000_000
 
 
 def run_concurrently(*writes: Callable[[], None]) -> None:
@@ -50,6 +50,31 @@ def covered(rows: DataFrame, hour: Column | None = None) -> DataFrame:
     return rows.select((hour_number() if hour is None else hour).alias("hour"), F.input_file_name().alias("input")).distinct()
 
 
+def named(spark: SparkSession, hours: list[int | None]) -> DataFrame:
+    """``hours``, as ``covered`` gives them, without any files."""
+    return spark.createDataFrame([(hour, "") for hour in hours], "hour long, input string")
+
+
+def filed_under(rows: DataFrame) -> list[int | None]:
+    """The hours that ``rows`` are filed under, since the epoch; None stands for none. A number for each hour."""
+    return [r["hour"] for r in rows.select(hour_number().alias("hour")).distinct().collect()]
+
+
+def new_rows(landed: DataFrame, path: str, read: DataFrame) -> DataFrame:
+    """The rows of those files of ``landed``, a table read from ``path``, that are not among the ``read`` inputs.
+
+    Only the new files' names reach the driver, where Spark keeps the names of all files of a table anyway.
+    """
+    spark, files = landed.sparkSession, landed.inputFiles()
+    if not files or read.isEmpty():
+        return landed
+    listed = spark.createDataFrame([(f,) for f in files], "input string")
+    new = [unquote(r["input"]) for r in listed.join(read, "input", "left_anti").collect()]
+    if not new:
+        return landed.where("false")
+    return spark.read.schema(landed.schema).option("basePath", path).parquet(*new)
+
+
 class HourRuns:
     """The tables under ``root``, given by name and schema; a schema may hold the partition fields or leave them out.
 
@@ -68,23 +93,23 @@ class HourRuns:
         """``(input)``: every file that a finished run has read."""
         return self._covered(spark).where("input != ''").select("input").distinct()
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """``(hour, run)``: which run's rows each hour has now. Reads that share it see the same moment."""
-        # the condition always holds; with it, Spark skips the folders of other runs
-        return self._covered(spark).where("number > 0").groupBy("hour").agg(F.max_by("run", F.struct("number", "run")).alias("run"))
+    def current(self, spark: SparkSession) -> list[str]:
+        """Where each hour's rows are now: ``run/hour``, or ``run`` for rows filed under no hour.
+
+        Reads that share it see the same moment. The driver holds a short text for every
+        hour, nine thousand for a year.
+        """
+        newest = self._covered(spark).groupBy("hour").agg(F.max_by("run", F.struct("number", "run")).alias("run"))
+        return [r["run"] if r["hour"] is None else f"{r['run']}/{r['hour']}" for r in newest.collect()]
 
     def _rows(self, spark: SparkSession, table: str) -> DataFrame:
         schema = T.StructType([*self.tables[table], T.StructField("run", T.StringType()), *HOUR_PARTITION_FIELDS])
         return read_table(spark, f"{self.root}/{table}", schema)
 
-    def read(self, spark: SparkSession, table: str, current: DataFrame | None = None) -> DataFrame:
-        """The rows of ``table`` with their partition fields."""
+    def read(self, spark: SparkSession, table: str, current: list[str] | None = None) -> DataFrame:
+        """The rows of ``table`` with their partition fields. Spark lists and reads no other run's folders."""
         current = self.current(spark) if current is None else current  # before the rows' files are listed
-        if current.limit(BROADCAST_HOURS + 1).count() <= BROADCAST_HOURS:
-            current = F.broadcast(current)
-        now = current.select(F.col("run").alias("_run"), F.col("hour").alias("_hour"))
-        return self._rows(spark, table).join(
-            now, (F.col("run") == F.col("_run")) & hour_number().eqNullSafe(F.col("_hour")), "left_semi").drop("run")
+        return self._rows(spark, table).where(_among(current)).drop("run")
 
     def publish(self, tables: dict[str, DataFrame], hours: DataFrame,
                 write: Callable[[DataFrame, str], None] | None = None) -> None:
@@ -95,7 +120,7 @@ class HourRuns:
         before the hours change hands.
         """
         spark, run = hours.sparkSession, uuid.uuid4().hex
-        write = write or _write_clustered
+        write = write or write_clustered
         run_concurrently(*[lambda name=name, rows=rows: write(
             rows.select(*self.tables[name].fieldNames(), *HOUR_PARTITION_COLUMNS), f"{self.root}/{name}/run={run}")
             for name, rows in tables.items()])
@@ -103,16 +128,27 @@ class HourRuns:
         hours.select("hour", "input", F.lit(number).cast("long").alias("number")).coalesce(1).write.parquet(
             f"{self.runs}/run={run}")  # a single file, so it appears at once
 
+    def rewrite(self, spark: SparkSession, hours: list[int | None],
+                changes: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Replaces the rows filed under ``hours`` by what ``changes`` makes of them; other tables keep theirs."""
+        if hours:
+            current = self.current(spark)
+            rows = {name: self.read(spark, name, current).where(in_hours(hours)) for name in self.tables}
+            self.publish({name: changes[name](r) if name in changes else r for name, r in rows.items()}, named(spark, hours))
+
     def superseded(self, spark: SparkSession) -> DataFrame:
         """``(table, run, year, month, day, hour)``: folders that hold no table's current rows, failed runs' included."""
-        current = self.current(spark).select(F.col("run").alias("_run"), F.col("hour").alias("_hour"))
-        folders = [self._rows(spark, name).select(F.lit(name).alias("table"), "run", *HOUR_PARTITION_COLUMNS).distinct()
+        other = ~_among(self.current(spark))
+        folders = [self._rows(spark, name).where(other).select(F.lit(name).alias("table"), "run", *HOUR_PARTITION_COLUMNS)
                    for name in self.tables]
-        every = folders[0]
-        for more in folders[1:]:
-            every = every.unionByName(more)
-        return every.join(current, (F.col("run") == F.col("_run")) & hour_number().eqNullSafe(F.col("_hour")), "left_anti")
+        return reduce(DataFrame.unionByName, folders).distinct()
+
+
+def _among(current: list[str]) -> Column:
+    """Rows in one of the ``current`` folders: a condition on partition columns only."""
+    folder = "concat_ws('/', run, string(unix_date(make_date(year, month, day)) * 24L + hour))"
+    return F.expr(f"{folder} IN ({', '.join(map(repr, current))})") if current else F.lit(False)
 
 
-def _write_clustered(rows: DataFrame, path: str) -> None:
+def write_clustered(rows: DataFrame, path: str) -> None:
     cluster_by_hour(rows).write.partitionBy(*HOUR_PARTITION_COLUMNS).parquet(path)

@@ -9,7 +9,7 @@ key and open window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.operators.antennas import device_count_stats
@@ -29,8 +29,16 @@ def plausible_event_times(events: DataFrame, max_lead_seconds: int,
     make all later events late. Applied before a watermark, this keeps such
     events out of the aggregate while the archive still holds them.
     """
-    lead = F.make_dt_interval(secs=F.lit(max_lead_seconds))
-    return events.where(F.col("timestamp") <= F.col(broker_time) + lead)
+    return events.where(~_too_early(max_lead_seconds, broker_time))
+
+
+def implausible_event_times(events: DataFrame, max_lead_seconds: int, broker_time: str = "broker_timestamp") -> DataFrame:
+    """The events that ``plausible_event_times`` keeps out."""
+    return events.where(_too_early(max_lead_seconds, broker_time))
+
+
+def _too_early(max_lead_seconds: int, broker_time: str) -> Column:
+    return F.col("timestamp") > F.col(broker_time) + F.make_dt_interval(secs=F.lit(max_lead_seconds))
 
 
 def _watermarked(events: DataFrame, delay: str) -> DataFrame:

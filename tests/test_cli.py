@@ -55,14 +55,14 @@ def test_a_relational_location_needs_a_table():
 
 def test_stream_usage_command_replays_a_landed_topic(spark, sf01, scratch_root):
     from cellmeter.plans import streams
-    from cellmeter.schemas import ARCHIVED_DEVICE_EVENT, BYTE_TOTALS
-    from cellmeter.sinks.files import BatchTable
+    from cellmeter.schemas import ARCHIVED_DEVICE_EVENT, BYTE_TOTALS, TOTAL_KEYS
+    from cellmeter.sinks.batches import BatchTable
 
     run = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
     cli.main(["stream-usage", "--landed-topic", f"{sf01}/device_messages.parque[t]",
               "--users", f"{sf01}/user_metadata.parquet", "--bytes-table", f"{run}/bytes",
               "--archive", f"{run}/data", "--checkpoints", f"{run}/checkpoints", "--available-now"], spark=spark)
-    got = BatchTable(f"{run}/bytes", BYTE_TOTALS).read(spark)
+    got = BatchTable(f"{run}/bytes", BYTE_TOTALS, TOTAL_KEYS).read(spark)
     assert oracle.spark_rows(got) == oracle.spark_rows(streams.stream_usage_job(spark, sf01))
     archived = spark.read.schema(ARCHIVED_DEVICE_EVENT).parquet(f"{run}/data")
     assert archived.count() == Landing(spark, sf01).messages("device_messages").count()

@@ -326,14 +326,14 @@ def test_a_run_that_breaks_off_is_never_seen(spark, sf01, partitioned, scratch_r
     tables = hourly.UsageTables(tempfile.mkdtemp(prefix="run-", dir=scratch_root))
     hourly.run_hourly_usage(early, t.users(), tables, hour)
     first = tables_rows(spark, tables)
-    write = runs._write_clustered
+    write = runs.write_clustered
     for broken in tables.runs.tables:  # whichever of the writes fails
         with monkeypatch.context() as patch:
             def fail(rows, path):
                 if f"/{broken}/" in path:
                     raise OSError("disk full")
                 write(rows, path)
-            patch.setattr(runs, "_write_clustered", fail)
+            patch.setattr(runs, "write_clustered", fail)
             with pytest.raises(OSError):
                 hourly.run_hourly_usage(archive, t.users(), tables, hour)
         assert tables_rows(spark, tables) == first
