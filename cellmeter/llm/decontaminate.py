@@ -11,7 +11,10 @@ whole window (length bound), and the words there are then compared one by one.
 Windows with a shingle that the corpus lacks are dropped before the join.
 
 Documents stream past a broadcast table of benchmark windows, so no text is
-shuffled; only matches are, grouped by document.
+shuffled; only matches are, grouped by document. Benchmarks of more than
+``BROADCAST_ROWS`` windows are joined by shuffling instead. Then a token carries no
+more than its place, and only documents with a matching token have their words
+compared in a second step.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.tables import stored
-from cellmeter.llm.text import (END_OF_DOCUMENT, NO_WINDOW, NOT_ALPHANUMERIC, covered_words, hashed, let, lower_ascii, small,
-                                window_hashes, words)
+from cellmeter.llm.text import (BROADCAST_ROWS, END_OF_DOCUMENT, NO_WINDOW, NOT_ALPHANUMERIC, covered_words, hashed, let,
+                                lower_ascii, small, window_hashes, words)
 
 WINDOW = 10
 SHINGLE = 5
@@ -68,7 +71,8 @@ def _prefixes(windows: DataFrame, docs: DataFrame, widths: list[int], shingle: i
             .select("rarest.token", "rarest.place", "window", "items"))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, shingle: int = SHINGLE) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, shingle: int = SHINGLE,
+                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One row per document: ``doc_id, n_words, n_hit, items, contaminated``.
 
     ``n_hit`` counts the document's words inside benchmark passages and
@@ -82,22 +86,49 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, shing
     widths = sorted(r.n for r in lengths) or [shingle]  # at most ``shingle`` numbers
     texts = docs.select("doc_id", words(lower_ascii(F.col("text")), NOT_ALPHANUMERIC).alias("w"))
     prefixes = stored(_prefixes(windows, texts, widths, shingle), "benchmark-prefixes")
-    end = docs.sparkSession.range(1).select(
-        F.lit(END_OF_DOCUMENT).cast("long").alias("token"), F.lit(None).cast("int").alias("place"),
-        F.lit(None).cast("array<string>").alias("window"), F.lit(None).cast("array<string>").alias("items"))
-
-    w, start, n = F.col("w"), F.col("start"), F.size("window")
-    tokens = F.concat(let(w, lambda x: _shingles(x, widths)), F.array(F.lit(END_OF_DOCUMENT).cast("long")))
-    found = (texts.select("doc_id", "w", tokens.alias("tokens"))
-             .select("doc_id", "w", F.posexplode_outer("tokens").alias("at", "token"))
-             .join(small(prefixes.unionByName(end)), "token")
-             .withColumn("start", F.col("at") % F.greatest(F.size("w"), F.lit(1)) - F.col("place"))
-             .where(F.col("window").isNull() | (
-                 (start >= 0) & (start + n <= F.size(w)) & (F.slice(w, F.greatest(start, F.lit(0)) + 1, n) == F.col("window"))))
-             .select("doc_id", F.when(F.col("window").isNull(), F.size(w)).alias("n_words"), "items",
-                     F.when(F.col("window").isNotNull(), F.struct("start", (start + n).alias("end"))).alias("span")))
+    few = prefixes.limit(broadcast_rows + 1).count() <= broadcast_rows
+    found = (_by_broadcast if few else _by_shuffle)(texts, prefixes, widths)
     return (found.groupBy("doc_id")
             .agg(F.max("n_words").cast("long").alias("n_words"),
                  covered_words(F.collect_set("span")).cast("long").alias("n_hit"),
                  F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
             .withColumn("contaminated", F.col("n_hit") > 0))
+
+
+def _holds(w: Column, start: Column, window: Column) -> Column:
+    """Whether ``window`` stands in the words ``w`` from place ``start`` on."""
+    n = F.size(window)
+    return (start >= 0) & (start + n <= F.size(w)) & (F.slice(w, F.greatest(start, F.lit(0)) + 1, n) == window)
+
+
+def _by_broadcast(texts: DataFrame, prefixes: DataFrame, widths: list[int]) -> DataFrame:
+    """``(doc_id, n_words, items, span)`` for every window in every text, and a row without window for each text."""
+    end = texts.sparkSession.range(1).select(
+        F.lit(END_OF_DOCUMENT).cast("long").alias("token"), F.lit(None).cast("int").alias("place"),
+        F.lit(None).cast("array<string>").alias("window"), F.lit(None).cast("array<string>").alias("items"))
+    w, start = F.col("w"), F.col("start")
+    tokens = F.concat(let(w, lambda x: _shingles(x, widths)), F.array(F.lit(END_OF_DOCUMENT).cast("long")))
+    return (texts.select("doc_id", "w", tokens.alias("tokens"))
+            .select("doc_id", "w", F.posexplode_outer("tokens").alias("at", "token"))
+            .join(F.broadcast(prefixes.unionByName(end)), "token")
+            .withColumn("start", F.col("at") % F.greatest(F.size("w"), F.lit(1)) - F.col("place"))
+            .where(F.col("window").isNull() | _holds(w, start, F.col("window")))
+            .select("doc_id", F.when(F.col("window").isNull(), F.size(w)).alias("n_words"), "items",
+                    F.when(F.col("window").isNotNull(), F.struct("start", (start + F.size("window")).alias("end"))).alias("span")))
+
+
+def _by_shuffle(texts: DataFrame, prefixes: DataFrame, widths: list[int]) -> DataFrame:
+    """The same rows for a benchmark too large to broadcast. Equal texts with one id are one text."""
+    keyed = texts.withColumn("hash", F.xxhash64("w"))
+    matches = (keyed.select("doc_id", "hash", F.size("w").alias("n"), let(F.col("w"), lambda x: _shingles(x, widths)).alias("tokens"))
+               .select("doc_id", "hash", "n", F.posexplode_outer("tokens").alias("at", "token"))
+               .join(prefixes, "token")
+               .select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"),
+                       F.struct((F.col("at") % F.col("n") - F.col("place")).alias("start"), "window", "items").alias("match"))
+               .groupBy("_id", "_hash").agg(F.collect_set("match").alias("matches")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
+    held = F.filter("matches", lambda m: _holds(F.col("w"), m["start"], m["window"]))
+    rows = F.transform(held, lambda m: F.struct(m["items"].alias("items"), F.struct(
+        m["start"].alias("start"), (m["start"] + F.size(m["window"])).alias("end")).alias("span")))
+    return (keyed.join(small(matches), same, "left").select("doc_id", F.size("w").alias("n_words"), F.explode_outer(rows).alias("row"))
+            .select("doc_id", "n_words", "row.items", "row.span"))
