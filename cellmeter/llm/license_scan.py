@@ -105,7 +105,7 @@ def scan_licenses(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     votes = (texts.join(small(grams.unionByName(end, allowMissingColumns=True)), "gram")
              .where(p.isNull() | (F.slice(w, F.col("at") + 1, GRAM) == p))
              .groupBy("doc_id", "phrase", "label", "exact", "size", (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.count("*").alias("votes"), F.min("at").alias("start"), (F.max("at") + GRAM - 1).alias("last"),
+             .agg(F.size(F.collect_set("at")).cast("long").alias("votes"), F.min("at").alias("start"), (F.max("at") + GRAM - 1).alias("last"),
                   F.max(F.when(p.isNull(), F.size(w))).cast("long").alias("n_words")))
     spans = (votes.groupBy("doc_id", "phrase", "label", "exact", "size")
              .agg(F.max("n_words").alias("n_words"),

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,8 @@ TREE_ROWS = 2_000_000
 FREQUENT = 5e-6
 #: Bytes that are counted or scored at a time.
 BLOCK = 1 << 20
+#: Texts whose words are counted at a time.
+TEXTS = 1_000
 #: Slots in which a worker remembers the scores of byte runs; a power of two.
 SLOTS = 1 << 19
 
@@ -260,6 +263,45 @@ def _score_by_join(texts: DataFrame, tree: DataFrame, depth: int, frequent: int)
         F.sum(F.coalesce("sum", "log")).alias("score"))
 
 
+def _counted(tokens: DataFrame, top: DataFrame) -> DataFrame:
+    """``(row, doc_id, key, token, n, logs)``: how often each text has each token.
+
+    The tokens in ``top``, few and frequent, share one row per text, with the sum of their
+    ``logs`` and no ``token``; its ``key`` only spreads such rows.
+    """
+    known = top.select("token", F.log10(F.col("c") + 1).alias("log")).orderBy("token").toArrow()
+    shared = tokens.sparkSession.sparkContext.broadcast(tuple(column.to_numpy() for column in known.columns))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, logs = shared.value
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS):
+                some = batch.slice(at, TEXTS)
+                lists = some.column("tokens")
+                flat, text = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+                place = np.minimum(np.searchsorted(names, flat), max(len(names) - 1, 0))
+                common = names[place] == flat if len(names) else np.zeros(len(flat), bool)
+                size = len(some)
+                sums = np.bincount(text[common], logs[place[common]] if len(names) else None, size)
+                rare, owner = flat[~common], text[~common]
+                order = np.lexsort((rare, owner))
+                rare, owner = rare[order], owner[order]
+                first = np.flatnonzero((np.diff(rare, prepend=0) != 0) | (np.diff(owner, prepend=-1) != 0))
+                source = pa.array(np.concatenate([np.arange(size), owner[first]]))
+                spread = some.column("row").to_numpy() * 0x9E3779B97F4A7C1 + 1
+                yield pa.RecordBatch.from_arrays([
+                    some.column("row").take(source), some.column("doc_id").take(source),
+                    pa.array(np.concatenate([spread, rare[first]])),
+                    pa.array(np.concatenate([np.zeros(size, np.int64), rare[first]]), mask=np.arange(len(source)) < size),
+                    pa.array(np.concatenate([np.bincount(text[common], minlength=size), np.diff(np.append(first, len(rare)))])),
+                    pa.array(np.concatenate([sums, np.zeros(len(first))]), mask=np.arange(len(source)) >= size)],
+                    names=["row", "doc_id", "key", "token", "n", "logs"])
+
+    doc_id = tokens.schema["doc_id"].dataType.simpleString()
+    return tokens.select("row", "doc_id", "tokens").mapInArrow(
+        counted, f"row long, doc_id {doc_id}, key long, token long, n long, logs double")
+
+
 def word_scores(texts: DataFrame, frequent: float = FREQUENT) -> DataFrame:
     """``(row, doc_id, n_tokens, n_known, train_tokens, base_score)`` from add-one smoothed word frequencies.
 
@@ -272,13 +314,8 @@ def word_scores(texts: DataFrame, frequent: float = FREQUENT) -> DataFrame:
     counts = stored(tokens.where("training").select(F.explode_outer("tokens").alias("token"))
                     .groupBy("token").agg(F.count("*").alias("c")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = F.broadcast(counts.where(F.col("c") >= max(1.0, frequent * total)).withColumnRenamed("c", "top"))
-    # frequent words are summed per document at once; each other word keeps a row of its own
-    rest = (tokens.select("row", "doc_id", F.explode_outer("tokens").alias("token")).join(top, "token", "left")
-            .groupBy("row", "doc_id", F.when(F.col("top").isNull(), F.col("token")).alias("token"))
-            .agg(F.count("*").alias("n"), F.sum(F.log10(F.col("top") + 1)).alias("logs")))
-    key = F.coalesce("token", F.xxhash64("row", F.lit("spread")))
-    joined = (rest.withColumn("key", key).join(counts.withColumnRenamed("token", "key"), "key", "left")
+    rest = _counted(tokens, counts.where(F.col("c") >= max(1.0, frequent * total)))
+    joined = (rest.join(counts.withColumnRenamed("token", "key"), "key", "left")
               .withColumn("c", F.when(F.col("token").isNotNull(), F.coalesce("c", F.lit(0)))))
     return (joined.groupBy("row", "doc_id").agg(
         F.sum("n").alias("n_tokens"),
