@@ -14,8 +14,11 @@ merge table and remembers the words it has merged.
 from __future__ import annotations
 
 import base64
+import os
+import tempfile
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -33,7 +36,7 @@ MEMORY = "100MB"
 #: Pieces that a worker remembers; when full it forgets the later half, as frequent pieces are met early.
 CACHED_PIECES = 400_000
 #: Characters whose new pieces are merged in one query.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 3_000_000
 #: New pieces that are merged in one query; it holds every step of each of them until it ends.
 QUERY_PIECES = 10_000
 
@@ -108,7 +111,8 @@ def merge_pairs(tokens: list[bytes]) -> Iterator[tuple[int, int, int]]:
 def _database(ranks_file: str) -> duckdb.DuckDBPyConnection:
     """This worker's database: ``merges (a, b, id)`` and ``vocabulary (id, bytes)``, bytes as characters 0 to 255."""
     tokens = read_ranks(ranks_file)
-    db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY})
+    spill = os.path.join(tempfile.gettempdir(), f"byte-bpe-{os.getpid()}")  # of this worker alone; made only if needed
+    db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY, "temp_directory": spill})
     a, b, ids = (pa.array(x, pa.int32()) for x in zip(*merge_pairs(tokens)))
     pairs = pa.table({"a": a, "b": b, "id": ids})
     names = pa.table({"id": pa.array(range(len(tokens)), pa.int32()), "bytes": [t.decode("latin-1") for t in tokens]})
@@ -123,9 +127,34 @@ def _byte_ids(ranks_file: str) -> np.ndarray:
     return np.array([single[b] for b in range(256)], np.int32)
 
 
+@cache
+def _neighbours(ranks_file: str) -> np.ndarray:
+    """Which bytes stand side by side in any token, as a table of first and second byte."""
+    inside = np.zeros((256, 256), bool)
+    for token in read_ranks(ranks_file):
+        some = np.frombuffer(token, np.uint8)
+        inside[some[:-1], some[1:]] = True
+    return inside
+
+
+def _fragments(raw: bytes, ranks_file: str) -> list[bytes]:
+    """A long piece cut between bytes that no token has side by side. No merge can cross such a place, so its
+    fragments are merged one by one; this keeps the time for encoded data without blanks in proportion to its length."""
+    if len(raw) <= LONG_PIECE:
+        return [raw]
+    data = np.frombuffer(raw, np.uint8)
+    cuts = [0, *(np.flatnonzero(~_neighbours(ranks_file)[data[:-1], data[1:]]) + 1).tolist(), len(raw)]
+    return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def merge_pieces(pieces: list[str], ranks_file: str) -> list[bytes]:
     """The ids of each piece, as little-endian 32-bit integers."""
-    raw = [piece.encode("utf-8", "replace") for piece in pieces]
+    parts = [_fragments(piece.encode("utf-8", "replace"), ranks_file) for piece in pieces]
+    merged = iter(_merged([fragment for part in parts for fragment in part], ranks_file))
+    return [b"".join(islice(merged, len(part))) for part in parts]
+
+
+def _merged(raw: list[bytes], ranks_file: str) -> list[bytes]:
     merged = [b""] * len(raw)
     for query, chosen in ((MERGE_SQL, [i for i, r in enumerate(raw) if len(r) <= LONG_PIECE]),
                           (MERGE_LONG_SQL, [i for i, r in enumerate(raw) if len(r) > LONG_PIECE])):
@@ -150,8 +179,10 @@ def merge_pieces(pieces: list[str], ranks_file: str) -> list[bytes]:
 def _words(ranks_file: str) -> WordCache:
     split, known = regex.compile(PATTERN).findall, {}
 
-    def encode(words: list[str]) -> Iterator[bytes]:
-        parts = [split(word) for word in words]
+    def encode(words: list[str]) -> list[bytes]:
+        found = [known.get(word) for word in words]  # most words are one piece
+        other = [i for i, ids in enumerate(found) if ids is None]
+        parts = [split(words[i]) for i in other]
         if len(known) > CACHED_PIECES:
             for piece in list(known)[CACHED_PIECES // 2:]:
                 del known[piece]
@@ -160,8 +191,9 @@ def _words(ranks_file: str) -> WordCache:
             some = new[at:at + QUERY_PIECES]
             known.update(zip(some, merge_pieces(some, ranks_file)))
         pa.default_memory_pool().release_unused()
-        for part in parts:
-            yield b"".join([known[piece] for piece in part])
+        for i, part in zip(other, parts):
+            found[i] = b"".join([known[piece] for piece in part])
+        return found
 
     return WordCache(encode, limit=0, block_chars=BLOCK_CHARS)  # pieces are remembered instead: words share them
 

@@ -2,6 +2,8 @@
 
 import base64
 import os
+import random
+import string
 import tempfile
 import zlib
 
@@ -54,3 +56,15 @@ def test_merges_equal_the_library_and_decode_to_the_text(docs, none):
         assert row.ids == library.encode_ordinary(text)
         assert bytes(row.bytes) == text.encode()
     assert byte_bpe.decode(byte_bpe.encode(none, file), file).count() == 0
+
+
+def test_long_pieces_equal_the_library(spark):
+    draw = random.Random(3)
+    # made-up data without blanks, as encoded files on web pages have it
+    texts = ["".join(draw.choices(alphabet, k=n)) for alphabet, n in
+             [(string.ascii_letters, 200_000), (string.ascii_lowercase, 3_000), ("a", 5_000), ("ab", 2_000), ("é", 700)]]
+    path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, special_tokens={},
+                                mergeable_ranks={token: i for i, token in enumerate(byte_bpe.read_ranks(path))})
+    found = byte_bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    assert {r.doc_id: r.ids for r in found.collect()} == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
