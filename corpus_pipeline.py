@@ -20,9 +20,18 @@ from cellmeter.llm.tables import stored
 from cellmeter.llm.text import small
 
 
-def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the listed ``doc_id`` values; texts are shuffled only if the list is long."""
-    return docs.join(small(stored(dropped.select("doc_id").distinct(), name)), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``row`` that no two rows share: their ``doc_id``, or, if some ids are null or repeated,
+    a number, for which the documents are stored once more."""
+    shared = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if shared.isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _without(rows: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """``rows`` without the listed ``row`` values; texts are shuffled only if the list is long."""
+    return rows.join(small(stored(dropped.select(F.col("doc_id").alias("row")).distinct(), name)), "row", "left_anti").drop("row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,14 +41,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"), "near-duplicates")
+    """Keeps one document of each group of near duplicates: the one with the smallest id, or the first row if ids repeat."""
+    rows = _keyed(docs)
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    return _without(rows, found.where("doc_id != component_id"), "near-duplicates").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = find_passages(docs, table(spark, folder, "benchmark"))
-    return _without(docs, found.where("contaminated"), "contaminated")
+    rows = _keyed(docs)
+    found = find_passages(rows.select(F.col("row").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    return _without(rows, found.where("contaminated"), "contaminated").select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
