@@ -38,7 +38,7 @@ CACHED_PIECES = 400_000
 #: Characters whose new pieces are merged in one query.
 BLOCK_CHARS = 3_000_000
 #: New pieces that are merged in one query; it holds every step of each of them until it ends.
-QUERY_PIECES = 10_000
+QUERY_PIECES = 20_000
 
 #: Pieces of more bytes are mostly runs of one character; they are merged in fewer, larger steps.
 LONG_PIECE = 100
@@ -84,9 +84,10 @@ FROM merged SEMI JOIN (SELECT piece, max(step) AS step FROM merged GROUP BY piec
 GROUP BY piece ORDER BY piece
 """
 
+#: A worker's database has one thread, so the aggregate takes the tokens in the order of the subquery.
 DECODE_SQL = """
-SELECT doc, string_agg(bytes, '' ORDER BY pos) AS text
-FROM tokens JOIN vocabulary USING (id) GROUP BY doc
+SELECT doc, string_agg(bytes, '') AS text
+FROM (SELECT doc, bytes FROM tokens JOIN vocabulary USING (id) ORDER BY pos) GROUP BY doc
 """
 
 

@@ -27,8 +27,16 @@ _SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
 _WHOLE = f" {_SPACE}|{_SPACE} |{_START}"
 
 
+def _written(words: list[str]) -> list[str]:
+    """The words as they stand in their texts: after a blank, or at the start."""
+    return [w[1:] if w[:1] == _START else " " + w for w in words]
+
+
 class WordCache:
-    """Encodes texts with ``encode``, which turns a list of strings into little-endian 32-bit ids."""
+    """Encodes texts with ``encode``, which turns a list of strings into little-endian 32-bit ids.
+
+    With a ``limit`` of 0 it remembers no words.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = CACHED_WORDS,
                  block_chars: int = BLOCK_CHARS):
@@ -65,10 +73,13 @@ class WordCache:
         return ids[places], ends[np.concatenate([[0], np.cumsum(counts)])]
 
     def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > self._limit:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        found = dict(zip(new, self._encode([w[1:] if w[:1] == _START else " " + w for w in new])))
-        self._known |= {word: ids for word, ids in found.items() if len(word) <= LONGEST_CACHED}
-        values = [found.get(word) or self._known.get(word, b"") for word in words]
+        if self._limit:
+            if len(self._known) > self._limit:
+                self._known.clear()
+            new = [word for word in words if word not in self._known]
+            found = dict(zip(new, self._encode(_written(new))))
+            self._known |= {word: ids for word, ids in found.items() if len(word) <= LONGEST_CACHED}
+            values = [found.get(word) or self._known.get(word, b"") for word in words]
+        else:
+            values = list(self._encode(_written(words)))
         return np.frombuffer(b"".join(values), "<u4"), np.fromiter(map(len, values), np.int64, len(values)) // 4
