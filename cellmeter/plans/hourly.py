@@ -31,6 +31,7 @@ from cellmeter.plans.streams import archive_device_stream
 from cellmeter.plans.workspace import new_run_folder
 from cellmeter.schemas import (ANTENNA_READINGS, ARCHIVED_DEVICE_EVENT, ARCHIVED_TELEMETRY_EVENT, HOUR_PARTITION_COLUMNS,
                                HOURLY_USAGE, QUOTA_BREACHES, TYPE_BY_EMAIL)
+from cellmeter.sinks.archive import RewritableArchive
 from cellmeter.sinks.files import write_hours
 from cellmeter.sinks.jdbc import JdbcTable
 from cellmeter.sinks.runs import HourRuns, covered, filed_under, new_rows
@@ -173,6 +174,18 @@ def refresh_usage(spark: SparkSession, path: str, users: DataFrame, tables: Usag
     return hours
 
 
+def withdraw_hours(spark: SparkSession, archive: RewritableArchive, tables: Results, hours: list[int | None]) -> None:
+    """Takes the rows filed under ``hours`` back out of ``archive`` and of all ``tables``, without rerunning others.
+
+    Results of the same windows that other archived hours have added stay.
+    """
+    def nothing(rows: DataFrame) -> DataFrame:
+        return rows.where("false")
+
+    archive.rewrite(spark, hours, nothing)
+    tables.runs.rewrite(spark, hours, {name: nothing for name in tables.runs.tables})
+
+
 def archived_chunks(archive: DataFrame, hours_per_run: int, start: str | dt.datetime | None = None,
                     end: str | dt.datetime | None = None) -> list[tuple[int, int]]:
     """Consecutive ranges of ``hours_per_run`` hours (as hours since the
@@ -278,6 +291,18 @@ def backfill_antenna_hours(spark: SparkSession, landing_dir: str) -> DataFrame:
     return tables.device_counts.read(spark)
 
 
+def withdraw_antenna_hour(spark: SparkSession, landing_dir: str, hour: str | dt.datetime | None = None) -> DataFrame:
+    """Antenna statistics for every archived hour, from which one hour's rows are then withdrawn; returns antenna_1h_agg."""
+    t, run = Landing(spark, landing_dir), new_run_folder(spark, "withdraw_hour")
+    landed = t.telemetry_archive()
+    write_hours(landed, f"{run}/data", cluster=True)
+    archive, tables = RewritableArchive(f"{run}/data", f"{run}/rewritten", ARCHIVED_TELEMETRY_EVENT), AntennaTables(run)
+    run_hourly_antenna(archive.read(spark), t.antennas(), tables)
+    start, end = busiest_range(landed) if hour is None else (hours_since_epoch(hour), hours_since_epoch(hour) + 1)
+    withdraw_hours(spark, archive, tables, list(range(start, end)))
+    return tables.device_counts.read(spark)
+
+
 def historical_archive(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Copy every archived hour to a historical folder, each hour replacing
     only itself, then copy the busiest hour again as a rerun would; read the

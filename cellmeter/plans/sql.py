@@ -70,6 +70,9 @@ BACKFILL_ANTENNA_HOURS_SQL = _DEVICE_COUNTS_1H + " GROUP BY 1, 2"
 
 HOURLY_ANTENNA_JOB_SQL = _DEVICE_COUNTS_1H + f" AND {_in_busiest_hour('t', 'telemetry_archive')} GROUP BY 1, 2"
 
+WITHDRAW_ANTENNA_HOUR_SQL = _DEVICE_COUNTS_1H + f"""
+    AND NOT coalesce({_in_busiest_hour('t', 'telemetry_archive')}, false) GROUP BY 1, 2"""
+
 USER_DIMENSION_SCAN_SQL = "SELECT * FROM user_metadata"
 ANTENNA_DIMENSION_SCAN_SQL = "SELECT * FROM antenna_metadata"
 

@@ -13,6 +13,7 @@ from cellmeter.plans import hourly, reports
 from cellmeter.plans.landing import Landing
 from cellmeter.schemas import ANTENNAS, ARCHIVED_TELEMETRY_EVENT, HOUR_PARTITION_COLUMNS
 from cellmeter.sinks import runs
+from cellmeter.sinks.archive import RewritableArchive
 from cellmeter.sinks.files import write_hours
 from cellmeter.sinks.runs import run_concurrently
 from cellmeter.sources.archive import read_device_archive, select_hour
@@ -351,3 +352,21 @@ def test_readers_keep_the_moment_they_started_at(spark, misfiled, scratch_root):
     before, moment = antenna_rows(spark, tables), tables.runs.current(spark)
     hourly.run_hourly_antenna(archive.where("id = 'b'"), antennas, tables)
     assert oracle.spark_rows(tables.device_counts.read(spark, moment)) == before[0] != antenna_rows(spark, tables)[0]
+
+
+def test_a_withdrawn_hour_leaves_what_other_hours_added(spark, misfiled, scratch_root):
+    archive, antennas = misfiled
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
+    write_hours(archive, f"{folder}/data")
+    stored = RewritableArchive(f"{folder}/data", f"{folder}/rewritten", ARCHIVED_TELEMETRY_EVENT)
+    tables, rest = hourly.AntennaTables(folder), hourly.AntennaTables(f"{folder}/rest")
+    hourly.run_hourly_antenna(stored.read(spark), antennas, tables)
+    full = antenna_rows(spark, tables)
+    hourly.run_hourly_antenna(archive.where("not (hour <=> 11)"), antennas, rest)
+    eleven = 492347
+    for _ in range(2):
+        hourly.withdraw_hours(spark, stored, tables, [eleven])
+        assert antenna_rows(spark, tables) == antenna_rows(spark, rest) != full
+    assert stored.read(spark).where("hour = 11").isEmpty()
+    hourly.run_hourly_antenna(archive, antennas, tables, "2026-03-02T11:00Z")  # archived again
+    assert antenna_rows(spark, tables) == full
