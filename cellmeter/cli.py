@@ -110,7 +110,7 @@ def stream_antenna(spark: SparkSession, args: argparse.Namespace) -> None:
     table = _stream_table(spark, args.counts_table, DEVICE_COUNTS, ["location", "date"], args)
     queries = streams.start_antenna_stream(_messages(spark, args), antennas, args.archive, table,
                                            args.checkpoints, available_now=args.available_now,
-                                           processing_time=args.trigger)
+                                           processing_time=args.trigger, salt_buckets=args.salt_buckets)
     _run_streams(spark, queries, args.available_now)
 
 
@@ -218,6 +218,7 @@ def parser() -> argparse.ArgumentParser:
     topic_args(s)
     s.add_argument("--antennas", required=True, help="Parquet folder, table:<name> or jdbc:<url>#<table>")
     s.add_argument("--counts-table", required=True, help="Parquet folder or jdbc:<url>#<table>")
+    s.add_argument("--salt-buckets", type=int, help="spread a busy antenna's readings over this many tasks")
     s.set_defaults(run=stream_antenna)
 
     for name, dim, run, what in [("hourly-usage", "--users", hourly_usage, "usage totals and quota breaches"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmeter.functions.timecols import window_start
+from cellmeter.functions.timecols import MICROS_PER_SECOND, window_start
 from cellmeter.schemas import (METRIC_DEVICES_COUNT, METRIC_STATUS, STATUS_DISABLED, STATUS_ENABLED,
                                STATUS_ERROR)
 
@@ -146,21 +146,34 @@ def antenna_load(events: DataFrame, readings: DataFrame, antennas: DataFrame, wi
         (F.col("bytes") / F.nullif(F.col("devices"), F.lit(0.0))).alias("bytes_per_device"))
 
 
-def error_episodes(readings: DataFrame) -> DataFrame:
+def error_episodes(readings: DataFrame, range_seconds: int = 86_400) -> DataFrame:
     """When each antenna went into error and when it recovered.
 
     An episode is an unbroken run of error readings of one antenna. ``ended`` is
     the time of its next reading after the run, null while there is none.
     Readings of one antenna at the same instant count as one, in error if any
     of them is. Readings without id, time or value are left out.
+
+    An antenna's readings are ordered in ranges of ``range_seconds``, each in a task of
+    its own. Pieces of an episode that crosses ranges have equally many good readings
+    before them, counted over all ranges, and are joined by that number.
     """
-    by_time = Window.partitionBy("id").orderBy("timestamp")
-    error = F.col("value") == F.lit(STATUS_ERROR)
-    return (_metric(readings, METRIC_STATUS).where(F.col("id").isNotNull() & F.col("value").isNotNull())
-            .groupBy("id", "timestamp").agg(F.bool_or(error).alias("error"))
-            .select("id", "timestamp", "error", F.lead("timestamp").over(by_time).alias("next"),
-                    F.count_if(~F.col("error")).over(by_time).alias("good_before"))
-            .where("error").groupBy("id", "good_before")
-            .agg(F.min("timestamp").alias("started"), F.max_by("next", "timestamp").alias("ended"),
-                 F.count(F.lit(1)).alias("readings"))
+    error, by_range = F.col("value") == F.lit(STATUS_ERROR), ["id", "range"]
+    span = F.floor(F.unix_micros("timestamp") / (range_seconds * MICROS_PER_SECOND))
+    instants = (_metric(readings, METRIC_STATUS).where(F.col("id").isNotNull() & F.col("value").isNotNull())
+                .select("id", "timestamp", span.alias("range"), error.alias("error")).repartition(*by_range)
+                .groupBy(*by_range, "timestamp").agg(F.bool_or("error").alias("error")))
+    by_time = Window.partitionBy(*by_range).orderBy("timestamp")
+    pieces = (instants.select("*", F.lead("timestamp").over(by_time).alias("next"),
+                              F.count_if(~F.col("error")).over(by_time).alias("good_before"))
+              .where("error").groupBy(*by_range, "good_before")
+              .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+                   F.max_by("next", "timestamp").alias("next"), F.count("*").alias("n")))
+    ranges = Window.partitionBy("id").orderBy("range")
+    around = (instants.groupBy(*by_range).agg(F.count_if(~F.col("error")).alias("good"), F.min("timestamp").alias("start"))
+              .select(*by_range, (F.sum("good").over(ranges) - F.col("good")).alias("earlier"),
+                      F.lead("start").over(ranges).alias("following")))
+    return (pieces.join(around, by_range).groupBy("id", (F.col("good_before") + F.col("earlier")).alias("episode"))
+            .agg(F.min("first").alias("started"), F.max_by(F.coalesce("next", "following"), "last").alias("ended"),
+                 F.sum("n").alias("readings"))
             .select("id", "started", "ended", "readings"))

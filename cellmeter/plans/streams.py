@@ -14,6 +14,7 @@ and read back what the queries published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.decode import decode_device_events, decode_telemetry_events
@@ -25,13 +26,14 @@ from cellmeter.plans.messages import (DECODE_DEVICE_EVENTS_SQL, DECODE_TELEMETRY
                                       decoded_devices_sql, decoded_telemetry_sql)
 from cellmeter.plans.workspace import new_run_folder
 from cellmeter.schemas import (ARCHIVED_DEVICE_EVENT, ARCHIVED_TELEMETRY_EVENT, BROKER_RECORD, BYTE_TOTALS, TOTAL_KEYS,
-                               DEVICE_COUNTS, QUOTA_BREACHES)
+                               DEVICE_COUNTS, QUOTA_ALERTS, QUOTA_BREACHES)
 from cellmeter.sinks.batches import BatchTable
 from cellmeter.functions.timecols import parse_duration
 from cellmeter.streaming.aggregates import (DEFAULT_DELAY, devices_count_readings, implausible_event_times,
                                             plausible_event_times, stream_byte_totals)
 from cellmeter.streaming.aggregates import stream_devices_by_location as device_counts_by_location
 from cellmeter.streaming.aggregates import stream_quota_breaches
+from cellmeter.streaming.alerts import quota_alerts
 from cellmeter.streaming.archive import apply_trigger, start_archive
 
 
@@ -102,18 +104,38 @@ def start_usage_stream(messages: DataFrame, users: DataFrame, archive_path: str,
 
 def start_antenna_stream(messages: DataFrame, antennas: DataFrame, archive_path: str, counts_table,
                          checkpoint_root: str, width: str = "5 minutes", delay: str = DEFAULT_DELAY,
-                         available_now: bool = False, processing_time: str | None = None) -> list[StreamingQuery]:
+                         available_now: bool = False, processing_time: str | None = None,
+                         salt_buckets: int | None = None) -> list[StreamingQuery]:
     """The streaming antenna job: archive decoded telemetry and publish
-    5-minute device-count statistics per location to antenna_agg."""
+    5-minute device-count statistics per location to antenna_agg.
+
+    ``salt_buckets`` spreads a busy antenna's readings over several tasks when the
+    antennas are too many to broadcast."""
     readings = decode_telemetry_events(messages)
     archive = start_archive(readings, archive_path, f"{checkpoint_root}/archive", "telemetry_archive",
                             available_now, processing_time)
-    counts = device_counts_by_location(enrich_antennas(devices_count_readings(readings), antennas), width, delay)
+    counts = device_counts_by_location(enrich_antennas(devices_count_readings(readings), antennas, salt_buckets), width, delay)
     publish = publish_stream(counts, counts_table, "devices_by_location", f"{checkpoint_root}/devices_by_location",
                              available_now, processing_time)
     return [archive, publish]
 
 
+def start_quota_alerts(messages: DataFrame, users: DataFrame, alerts_table, checkpoint: str, available_now: bool = False,
+                       processing_time: str | None = None, salt_buckets: int | None = None) -> StreamingQuery:
+    """Publish an alert as soon as an email's usage in an hour exceeds its quota (see ``quota_alerts``).
+
+    ``alerts_table`` keeps the latest row per ``timestamp`` and ``email``; read it with ``raised_alerts``.
+    """
+    events = decode_device_events(messages.withColumnRenamed("timestamp", "broker_timestamp"), keep=["broker_timestamp"])
+    return publish_stream(quota_alerts(enrich_users(events, users, salt_buckets)), alerts_table, "quota_alerts", checkpoint,
+                          available_now, processing_time)
+
+
+def raised_alerts(alerts: DataFrame) -> DataFrame:
+    """The published alerts without those that a correction took back."""
+    return alerts.where(F.col("usage") > F.col("quota"))
+
+
 def drain(queries: list[StreamingQuery]) -> None:
     """Wait for ``availableNow`` queries to finish, raising any failure."""
     for q in queries:
@@ -217,6 +239,15 @@ def stream_quota_exceeded(spark: SparkSession, landing_dir: str) -> DataFrame:
     return table.read(spark).select("timestamp", "email", "usage", "quota")
 
 
+def stream_quota_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """When each email's usage first exceeded its quota, per hour, alerted while the hour was running."""
+    t = Landing(spark, landing_dir)
+    run = new_run_folder(spark, "stream_quota_alerts")
+    table = BatchTable(f"{run}/quota_alerts", QUOTA_ALERTS, ["timestamp", "email"])
+    drain([start_quota_alerts(t.message_stream(DEVICE_MESSAGES), t.users(), table, f"{run}/checkpoint", available_now=True)])
+    return raised_alerts(table.read(spark))
+
+
 def stream_devices_by_location(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Closed 5-minute windows of device-count statistics per location."""
     t = Landing(spark, landing_dir)
@@ -314,6 +345,21 @@ STREAM_QUOTA_EXCEEDED_SQL = f"""
            <= (SELECT max("timestamp") FROM ({_joined_devices_sql()})) - INTERVAL '5 seconds'"""
 
 
+STREAM_QUOTA_ALERTS_SQL = f"""
+    WITH steps AS (
+        SELECT time_bucket(INTERVAL '1 hour', d."timestamp") AS "timestamp", u.email, d.broker,
+               sum(d.bytes) AS bytes, max(u.quota) AS quota
+        FROM ({decoded_devices_sql('"timestamp" AS broker')}) d JOIN user_metadata u ON d.id = u.id
+        WHERE abs(epoch_us(d."timestamp") - epoch_us(d.broker)) <= {86_400 * 1_000_000}
+        GROUP BY ALL),
+    running AS (
+        SELECT "timestamp", email, broker, sum(bytes) OVER w AS usage, max(quota) OVER w AS quota
+        FROM steps WINDOW w AS (PARTITION BY "timestamp", email ORDER BY broker))
+    SELECT "timestamp", email, min(broker) AS alerted, CAST(arg_min(usage, broker) AS BIGINT) AS usage,
+           arg_min(quota, broker) AS quota
+    FROM running WHERE usage > quota GROUP BY 1, 2"""
+
+
 def _kept_counts_sql() -> str:
     return f"""
     SELECT t.*, a.location FROM ({decoded_telemetry_sql()}) t JOIN antenna_metadata a ON t.id = a.id

@@ -71,6 +71,15 @@ QUOTA_BREACHES = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
+# Quota alerts, raised while their hour is still running.
+QUOTA_ALERTS = T.StructType([
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("alerted", T.TimestampType()),
+    T.StructField("usage", T.LongType()),
+    T.StructField("quota", T.LongType()),
+])
+
 # Device-count statistics per location (antenna_agg and antenna_1h_agg).
 DEVICE_COUNTS = T.StructType([
     T.StructField("location", T.StringType()),
