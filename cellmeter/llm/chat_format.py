@@ -1,8 +1,8 @@
 """Chat formatting: records of many layouts become turns, and turns become marked training text.
 
 A layout says which nested fields it reads and how they turn into (role, text)
-pairs. A record's fingerprint is a hash of the layout fields that it fills in;
-it selects the layout. So one table may mix prompts with completions,
+pairs. A record's fingerprint is a hash of the paths of all fields that it fills in;
+it selects the layout, also where some of the layout's fields are null. So one table may mix prompts with completions,
 instructions with outputs, and message lists, as a reader of mixed JSON files
 returns them.
 
@@ -21,6 +21,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -70,13 +71,24 @@ def field_paths(schema: T.StructType, prefix: str = "") -> set[str]:
     return paths
 
 
+def _column(path: str) -> str:
+    return path.split(".")[0]
+
+
+def _paths_filled(layout: Layout, read: list[str], or_none: bool) -> set[str]:
+    """What the paths of a record in this layout may be, some of its columns being null."""
+    columns = sorted({_column(field) for field in layout.fields})
+    return {"|".join(field for field in read if _column(field) in there)
+            for n in range(0 if or_none else 1, len(columns) + 1) for there in combinations(columns, n)}
+
+
 def canonical_turns(records: DataFrame, layouts: list[Layout] = LAYOUTS) -> DataFrame:
     """``(conv_id, turn, role, text)`` of all records.
 
     Records need a ``conv_id``; one row per turn keeps its own ``turn``, other
-    layouts number their turns from 0. Other columns are ignored. If the table
-    has the fields of only one layout, nulls do not matter; else a record is read
-    by the layout whose fields it fills in, and one that fits none has no turns.
+    layouts number their turns from 0. Other columns are ignored. Null texts are
+    turns too. A record that fills in fields of several layouts is read by the first
+    of them. One that fills in none has no turns, unless the table has only one layout.
     """
     there = field_paths(records.schema)
     usable = [layout for layout in layouts if set(layout.fields) <= there]
@@ -84,12 +96,15 @@ def canonical_turns(records: DataFrame, layouts: list[Layout] = LAYOUTS) -> Data
         raise ValueError("the table has no known conversation layout")
 
     read = sorted({field for layout in usable for field in layout.fields})
-    filled = F.array_compact(F.array(*[F.when(F.col(f.split(".")[0]).isNotNull(), F.lit(f)) for f in read]))
-    fingerprint = F.xxhash64(F.array_join(filled, "|")) if len(usable) > 1 else F.lit(0)
-    turns = F.lit(None)
-    for layout in reversed(usable):
-        own = F.xxhash64(F.lit("|".join(sorted(layout.fields)))) if len(usable) > 1 else F.lit(0)
-        turns = F.when(fingerprint == own, layout.turns()).otherwise(turns)
+    filled = F.array_compact(F.array(*[F.when(F.col(_column(f)).isNotNull(), F.lit(f)) for f in read]))
+    fingerprint, known, turns = F.xxhash64(F.array_join(filled, "|")), set(), []
+    for layout in usable:
+        own = _paths_filled(layout, read, or_none=len(usable) == 1) - known
+        known |= own
+        turns.append(F.when(fingerprint.isin([F.xxhash64(F.lit(paths)) for paths in sorted(own)]), layout.turns()))
+    if len(usable) > 1:
+        turns += [F.when(F.arrays_overlap(filled, F.array(*map(F.lit, layout.fields))), layout.turns()) for layout in usable]
+    turns = F.coalesce(*turns)
     number = F.col("place").cast("long")
     if LAYOUTS[-1] in usable:  # one row per turn
         number = F.col("turn").cast("long") if len(usable) == 1 else F.coalesce(F.col("turn").cast("long"), number)

@@ -103,11 +103,28 @@ def test_chat_texts_come_back_whole(spark):
 
 def test_one_table_may_mix_layouts(spark):
     # Made-up records, as a reader of mixed JSON files returns them.
+    said = [("user", "hi"), ("assistant", "yo")]
     records = spark.createDataFrame(
-        [(1, [("user", "hi"), ("assistant", "yo")], None, None), (2, None, "p", "c"), (3, None, "p", None)],
+        [(1, said, None, None), (2, None, "p", "c"), (3, None, "p", None), (4, said, None, "c"), (5, None, None, None)],
         "conv_id long, messages array<struct<role:string,content:string>>, prompt string, completion string")
-    got = sorted(tuple(r) for r in chat_format.canonical_turns(records).collect())
-    assert got == [(1, 0, "user", "hi"), (1, 1, "assistant", "yo"), (2, 0, "user", "p"), (2, 1, "assistant", "c")]
+    got = sorted(((*r,) for r in chat_format.canonical_turns(records).collect()), key=lambda r: r[:2])
+    turns = [(0, "user", "hi"), (1, "assistant", "yo")]
+    assert got == [(conv, *turn) for conv, own in [
+        (1, turns), (2, [(0, "user", "p"), (1, "assistant", "c")]), (3, [(0, "user", "p"), (1, "assistant", None)]), (4, turns)]
+        for turn in own]
+
+
+def test_records_with_null_fields_keep_their_layout(spark):
+    # Made-up records.
+    records = spark.createDataFrame([(1, "i", "x", "o"), (2, "i", None, None), (3, None, None, "o"), (4, None, None, None)],
+                                    "conv_id long, instruction string, input string, output string")
+    got = {(r.conv_id, r.role): r.text for r in chat_format.canonical_turns(records).collect()}
+    assert got == {(1, "user"): "i\n\nx", (1, "assistant"): "o", (2, "user"): "i", (2, "assistant"): None,
+                   (3, "user"): "", (3, "assistant"): "o"}
+
+
+def test_tables_without_a_known_layout_are_refused(spark):
+    records = spark.range(1).withColumnRenamed("id", "conv_id")
     with pytest.raises(ValueError):
         chat_format.canonical_turns(records.select("conv_id"))
 
