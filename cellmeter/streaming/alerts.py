@@ -1,12 +1,13 @@
 """Quota alerts while an hour is still running.
 
 Usage is followed in order of broker time, the time at which a message reached the
-topic. Per email and window the state holds the usage and quota so far and when the
-alert was raised. It is dropped once no message can belong to the window any more.
+topic. Per email the state holds, for each window, the usage and quota so far and when
+the alert was raised. A window is dropped once no message can belong to it any more.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,29 +48,31 @@ def quota_alerts(enriched: DataFrame, width_seconds: int = 3600, max_distance_se
         if state.hasTimedOut:
             state.remove()
             return
-        email, start = key[0], int(key[1])
-        usage, quota, alerted = state.get if state.exists else (0, NO_QUOTA, None)
-        steps: dict[int, tuple[int, int]] = {}
+        closed = state.getCurrentWatermarkMs() * 1000 - open_for
+        windows = {w[0]: w[1:] for w in json.loads(state.get[0]) if w[0] > closed} if state.exists else {}
+        steps: dict[tuple[int, int], tuple[int, int]] = {}
         for batch in batches:
-            for at, sent, allowed in zip(batch["broker"].tolist(), batch["bytes"].tolist(), batch["quota"].tolist()):
-                before = steps.get(at, (0, NO_QUOTA))
-                steps[at] = before[0] + sent, max(before[1], allowed)
-        news = None
-        for at in sorted(steps):
+            for start, at, sent, allowed in zip(*(batch[c].tolist() for c in ("start", "broker", "bytes", "quota"))):
+                before = steps.get((start, at), (0, NO_QUOTA))
+                steps[start, at] = before[0] + sent, max(before[1], allowed)
+        news = {}
+        for start, at in sorted(steps):
+            usage, quota, alerted = windows.get(start, (0, NO_QUOTA, None))
             if alerted is not None and at > alerted:
-                break
-            usage, quota = usage + steps[at][0], max(quota, steps[at][1])
+                continue
+            sent, allowed = steps[start, at]
+            usage, quota = usage + sent, max(quota, allowed)
             exceeded = usage > quota > NO_QUOTA
             if exceeded or alerted is not None:
-                news = (start, email, at, usage, quota)
-            alerted = at if exceeded else None
-        state.update((usage, quota, alerted))
-        state.setTimeoutTimestamp((start + open_for) // 1000)
-        if news is not None:
-            yield pd.DataFrame([news], columns=["start", "email", "at", "usage", "quota"])
+                news[start] = (start, key[0], at, usage, quota)
+            windows[start] = (usage, quota, at if exceeded else None)
+        state.update((json.dumps([(start, *window) for start, window in windows.items()]),))
+        state.setTimeoutTimestamp((max(windows) + open_for) // 1000)
+        if news:
+            yield pd.DataFrame(list(news.values()), columns=["start", "email", "at", "usage", "quota"])
 
-    return (rows.groupBy("email", "start")
+    return (rows.groupBy("email")
             .applyInPandasWithState(follow, "start long, email string, at long, usage long, quota long",
-                                    "usage long, quota long, alerted long", "append", GroupStateTimeout.EventTimeTimeout)
+                                    "windows string", "append", GroupStateTimeout.EventTimeTimeout)
             .select(F.timestamp_micros("start").alias("timestamp"), "email", F.timestamp_micros("at").alias("alerted"),
                     "usage", "quota"))
