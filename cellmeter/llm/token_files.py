@@ -17,6 +17,7 @@ ids can be unpacked without reading what stands before it.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ BLOCK_IDS = 1 << 18
 BLANK = "\u0120"
 #: Words that are encoded as one text.
 WORDS_PER_ROW = 500
+#: Texts that the tokenizer gets at a time; what it says about each token takes far more memory than the ids.
+ROWS_PER_CALL = 40
 SCHEMA = "shard int, block int, width int, doc_ids array<long>, offsets array<long>, payload binary"
 
 
@@ -79,6 +82,7 @@ def _encoder(tokenizer_file: str) -> tuple[WordCache, int]:
     """This worker's encoder, which remembers words from task to task, and the size of the vocabulary."""
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task; more threads would only hold memory
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     starts = np.zeros(tokenizer.get_vocab_size(), bool)
@@ -86,8 +90,9 @@ def _encoder(tokenizer_file: str) -> tuple[WordCache, int]:
         starts[i] = token.startswith(BLANK)
 
     def ids(texts: list[str]) -> Iterator[np.ndarray]:
-        for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.frombuffer(array("I", found.ids), np.uint32).astype("<u4", copy=False)
+        for at in range(0, len(texts), ROWS_PER_CALL):
+            for found in tokenizer.encode_batch_fast(texts[at:at + ROWS_PER_CALL], add_special_tokens=False):
+                yield np.frombuffer(array("I", found.ids), np.uint32).astype("<u4", copy=False)
 
     def encode(words: list[str]) -> list[bytes]:
         """Encodes words that begin with their only blank in long rows, and cuts the ids where a blank begins."""
@@ -157,7 +162,8 @@ def read_documents(files: DataFrame) -> DataFrame:
     """
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]  # one block at a time, since payloads are large
                 offsets = row["offsets"]
                 ids = unpack(row["payload"], row["width"], 0, offsets[-1]).astype("<u4")
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]

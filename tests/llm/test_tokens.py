@@ -6,13 +6,14 @@ import random
 import string
 import tempfile
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
 from cellmeter.llm import byte_bpe
-from cellmeter.llm.token_files import pack, read_documents, unpack, write_tokens
+from cellmeter.llm.token_files import ROWS_PER_CALL, _encoder, pack, read_documents, unpack, write_tokens
 from tests.llm.conftest import TEXTS
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -29,6 +30,23 @@ def test_any_run_of_packed_ids_can_be_read():
                 assert (unpack(packed, width, start, n) == ids[start:]).all()
 
 
+def test_the_tokenizer_gets_few_texts_at_a_time(monkeypatch):
+    file, sizes = f"{FOLDER}/byte_bpe_50k.json", []
+    inner = Tokenizer.from_file(file)
+
+    def encode(texts, **options):
+        sizes.append(len(texts))
+        return inner.encode_batch_fast(texts, **options)
+
+    watched = SimpleNamespace(encode_batch_fast=encode, get_vocab=inner.get_vocab, get_vocab_size=inner.get_vocab_size)
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    monkeypatch.setattr("tokenizers.Tokenizer", SimpleNamespace(from_file=lambda _: watched))
+    words = [f" w{i}" for i in range(50_000)]
+    assert _encoder.__wrapped__(file)[0]._encode(words) == [
+        np.array(e.ids, "<u4").tobytes() for e in inner.encode_batch(words, add_special_tokens=False)]
+    assert max(sizes) <= ROWS_PER_CALL and os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_token_files_hold_what_the_library_returns(spark, docs, none, scratch_root):
     file = f"{FOLDER}/byte_bpe_50k.json"
     tokenizer, at = Tokenizer.from_file(file), 0
