@@ -30,18 +30,15 @@ DEVIATIONS = 5
 COMMON = 1 / 200_000
 #: An n-gram of a text without copies.
 UNIT = 1 << 20
-#: At most this many trusted documents fit the target distribution.
-TRUSTED_DOCUMENTS = 20_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 
 
-def trusted_documents(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of documents labelled good and not toxic; at most ``limit``, picked by a hash of the id."""
-    good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
-    return good.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good and not toxic."""
+    return labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct()
 
 
 def _buckets(word_hashes: Column, buckets: int) -> Column:
@@ -67,9 +64,9 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     the corpus, so that few trusted documents give weights near zero, and none
     gives zero: then only the fixed checks decide.
     """
-    ids = F.broadcast(trusted.select(F.col("doc_id").alias("_id")).withColumn("_trusted", F.lit(1)))
+    ids = trusted.select(F.col("doc_id").alias("_id")).withColumn("_trusted", F.lit(1))
     marked = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(ids, F.col("doc_id") == F.col("_id"), "left")
-    common = F.broadcast(_common_texts(marked, docs.count()))
+    common = stored(_common_texts(marked, docs.count()), "quality-common-texts")  # its size tells how to join it
     once = [F.ceil(F.lit(UNIT) / F.greatest(copies, F.lit(1))).alias(copies) for copies in ("copies", "trusted_copies")]
     grams = (marked.join(common, "hash", "left")
              .select("_trusted", *once, _buckets(hashed(words(F.col("text"))), buckets).alias("grams"))
@@ -94,7 +91,7 @@ def _score(grams: Column) -> Column:
 def score_limit(docs: DataFrame, trusted: DataFrame, weights: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """One row with ``limit``: ``MIN_SCORE``, or less where trusted documents themselves score lower or vary more,
     as in a small corpus or one with languages that few of them are written in."""
-    known = docs.join(F.broadcast(trusted.select("doc_id")), "doc_id", "left_semi").select(
+    known = docs.join(trusted.select("doc_id"), "doc_id", "left_semi").select(
         "text", weights.scalar().alias("weights"))
     score = let(_buckets(hashed(words(F.col("text"))), buckets), _score)
     return known.select(score.alias("score")).agg(F.least(F.lit(MIN_SCORE), F.coalesce(

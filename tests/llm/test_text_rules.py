@@ -37,6 +37,11 @@ def test_fixed_quality_checks(spark, docs, none):
     assert quality_rules(none, trusted_documents(labels)).count() == 0
 
 
+def test_every_good_label_counts(spark):
+    labels = spark.range(60_000).selectExpr("id AS doc_id", "int(id % 2) AS quality", "int(null) AS toxic")
+    assert trusted_documents(labels).count() == 30_000
+
+
 def test_texts_unlike_the_trusted_ones_are_rejected(spark):
     draw = Random(1)
     good = [(i, " ".join(f"good{draw.randrange(20)}" for _ in range(200))) for i in range(1, 40)]
