@@ -68,7 +68,7 @@ def heaviest_subscriber(archive: DataFrame) -> list[str]:
 def stored_copy(spark: SparkSession, landing_dir: str) -> tuple[RewritableArchive, UsageTables, BatchTable, HourRuns]:
     """Stores the landed archive and subscribers, with hourly results and 5-minute totals made from them."""
     t, run = Landing(spark, landing_dir), new_run_folder(spark, "subscribers")
-    write_hours(t.device_archive(), f"{run}/data", cluster=True)
+    write_hours(t.device_archive(), f"{run}/data", cluster=True, new=True)
     archive = RewritableArchive(f"{run}/data", f"{run}/rewritten", ARCHIVED_DEVICE_EVENT)
     results, users = UsageTables(f"{run}/results"), HourRuns(f"{run}/dimensions", {"users": USERS})
     store_users(users, t.users())

@@ -295,7 +295,7 @@ def withdraw_antenna_hour(spark: SparkSession, landing_dir: str, hour: str | dt.
     """Antenna statistics for every archived hour, from which one hour's rows are then withdrawn; returns antenna_1h_agg."""
     t, run = Landing(spark, landing_dir), new_run_folder(spark, "withdraw_hour")
     landed = t.telemetry_archive()
-    write_hours(landed, f"{run}/data", cluster=True)
+    write_hours(landed, f"{run}/data", cluster=True, new=True)
     archive, tables = RewritableArchive(f"{run}/data", f"{run}/rewritten", ARCHIVED_TELEMETRY_EVENT), AntennaTables(run)
     run_hourly_antenna(archive.read(spark), t.antennas(), tables)
     start, end = busiest_range(landed) if hour is None else (hours_since_epoch(hour), hours_since_epoch(hour) + 1)

@@ -5,15 +5,19 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cellmeter.functions.timecols import in_hours
 from cellmeter.plans import erasure
 from cellmeter.plans.hourly import run_hourly_usage
 from cellmeter.schemas import ARCHIVED_DEVICE_EVENT, BYTE_TOTALS, TOTAL_KEYS, TYPE_BY_EMAIL, TYPE_BY_USER
 from cellmeter.sinks.archive import RewritableArchive
 from cellmeter.sinks.batches import BatchTable
+from cellmeter.sinks.files import write_hours
 from cellmeter.sinks.runs import HourRuns
 from tests import oracle
 
@@ -36,6 +40,23 @@ def folder(scratch_root):
 TEN, ELEVEN = (2026, 3, 2, 10), (2026, 3, 2, 11)
 
 
+def test_many_hours_are_selected_at_once(spark):
+    rows = spark.createDataFrame([(1969, 12, 31, 23), TEN, ELEVEN, (None,) * 4], "year int, month int, day int, hour int")
+    start = time.monotonic()
+    chosen = in_hours([-1, None, *range(492347, 512347)])
+    assert time.monotonic() - start < 5
+    assert {r.hour for r in rows.where(chosen).collect()} == {23, 11, None}
+    assert [r.hour for r in rows.where(in_hours([None])).collect()] == [None] and rows.where(in_hours([])).isEmpty()
+
+
+def test_a_folder_written_as_new_is_not_written_over(spark, folder):
+    rows = spark.createDataFrame([(1, None, "app", "u", "a", *TEN)], ARCHIVED_DEVICE_EVENT)
+    write_hours(rows, f"{folder}/data", cluster=True, new=True)
+    with pytest.raises(AnalysisException):
+        write_hours(rows.where("false"), f"{folder}/data", new=True)
+    assert spark.read.parquet(f"{folder}/data").count() == 1
+
+
 def test_only_hours_with_several_files_are_merged(spark, folder):
     archive = RewritableArchive(f"{folder}/data", f"{folder}/merged", ARCHIVED_DEVICE_EVENT)
     assert archive.read(spark).count() == 0 and archive.compact(spark) == []
