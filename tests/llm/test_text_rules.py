@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cellmeter.llm.decontaminate import find_passages
 from cellmeter.llm.license_scan import NOTICES, PHRASES, known_phrases, scan_licenses
-from cellmeter.llm.quality import DEVIATIONS, MIN_SCORE, quality_rules, trusted_documents
+from cellmeter.llm.quality import DEVIATIONS, MIN_SCORE, bucket_weights, quality_rules, score_limit, trusted_documents
+from cellmeter.llm.tables import stored
 from tests.llm.conftest import TEXTS, alphanumeric, split_words
 
 
@@ -54,6 +55,24 @@ def test_texts_unlike_the_trusted_ones_are_rejected(spark):
     assert {r.judged.score for r in untrained} == {0.0}
 
 
+def test_learning_shuffles_no_texts(spark, capsys):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('word ', id, ' of a text') AS text")
+    trusted = spark.range(0, 50, 2).withColumnRenamed("id", "doc_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more trusted documents than can be broadcast
+    try:
+        docs = stored(docs, "texts")
+        weights = bucket_weights(docs, trusted)
+        limit = score_limit(docs, trusted, stored(weights, "weights"))
+        for learned in (weights, limit):
+            learned.explain("formatted")
+            steps = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+            assert len(steps) > 1 and not any("text#" in step for step in steps)
+            assert learned.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_exact_phrases_and_loose_notices(spark, none):
     notice = NOTICES["bsd"][0].split()
     texts = ["Under the MIT license, under the MIT LICENSE", "Apache License, Version 2.0; CC-BY-NC 4.0", "under the mit",
