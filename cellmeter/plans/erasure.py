@@ -40,6 +40,8 @@ def erase(ids: list[str], archive: RewritableArchive, results: UsageTables, tota
     fails midway can simply be run again. The users table comes last, since it tells
     which emails are affected. The files from before stay on disk, unread, until
     whoever manages the storage deletes them; the tables list them as ``superseded``.
+    Hours share files in the results and totals: ``release`` on ``results.runs`` and
+    ``totals.merged`` first moves other hours' rows out of the files to be deleted.
     """
     spark = SparkSession.active()
     listed = _one_of(F.col("id"), ids)

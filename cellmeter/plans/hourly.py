@@ -74,10 +74,10 @@ class Results:
     def _result_hours(self, spark: SparkSession, hours: DataFrame) -> set[int]:
         """The hours, since the epoch, that results filed under ``hours`` belong to: a number each."""
         filed = [r["hour"] for r in hours.select("hour").distinct().collect()]
-        found = set()
+        found, current = set(), self.runs.current(spark, filed)
         for table in {t.part: t for name, t in self.tables.items() if name in self.relational}.values():
             hour = F.floor(F.unix_seconds(table.time_column) / 3600)
-            rows = self.runs.read(spark, table.part).where(in_hours(filed)).select(hour.alias("hour")).distinct()
+            rows = self.runs.read(spark, table.part, current).select(hour.alias("hour")).distinct()
             found |= {r["hour"] for r in rows.collect()}
         return found
 

@@ -6,7 +6,7 @@ batch and nothing else. A query that starts again with a new checkpoint publishe
 results once more in new batches. In a table with keys, readers see only the row of
 each key that was published last, so such a replay doubles nothing.
 
-``merge`` gathers what many batches left into one set of files per hour. Readers then
+``merge`` gathers what many batches left into few files, sorted by hour. Readers then
 take the merged rows and the batches since. The merged batches' files stay on disk,
 unread; ``merged_files`` lists them for whoever manages the storage.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellmeter.functions.timecols import hour_number, in_hours, with_time_partition_columns
+from cellmeter.functions.timecols import hour_number, with_time_partition_columns
 from cellmeter.sinks.files import read_table
 from cellmeter.sinks.runs import HourRuns, covered, filed_under, new_rows
 
@@ -77,11 +77,11 @@ class BatchTable:
         """
         if not self.keys:
             raise ValueError("only a table with keys can be merged: a batch that ran again would count twice")
-        merged, later = self._parts(spark)
-        later = with_time_partition_columns(later, self.time_column)
+        later = with_time_partition_columns(self._parts(spark)[1], self.time_column)
         hours = filed_under(later)
         if hours:
-            rows = self._latest(merged.where(in_hours(hours)).select(*later.columns).unionByName(later)
+            merged = self.merged.read(spark, "merged", self.merged.current(spark, hours))
+            rows = self._latest(merged.select(*later.columns).unionByName(later)
                                 .select(*self.schema.fieldNames(), "published"))
             self.merged.publish({"merged": with_time_partition_columns(rows, self.time_column)}, covered(later, hour_number()))
 

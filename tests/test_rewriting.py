@@ -11,14 +11,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cellmeter.functions.timecols import in_hours
+from cellmeter.functions.timecols import in_hours, with_time_partition_columns
 from cellmeter.plans import erasure
 from cellmeter.plans.hourly import run_hourly_usage
 from cellmeter.schemas import ARCHIVED_DEVICE_EVENT, BYTE_TOTALS, TOTAL_KEYS, TYPE_BY_EMAIL, TYPE_BY_USER
 from cellmeter.sinks.archive import RewritableArchive
 from cellmeter.sinks.batches import BatchTable
 from cellmeter.sinks.files import write_hours
-from cellmeter.sinks.runs import HourRuns
+from cellmeter.sinks.runs import HourRuns, named
 from tests import oracle
 
 UTC = dt.timezone.utc
@@ -177,3 +177,24 @@ def test_hourly_runs_after_an_erasure_do_not_bring_anyone_back(spark, stored, sf
     before = oracle.spark_rows(results.historical.read(spark))
     run_hourly_usage(archive.read(spark), users.read(spark, "users"), results)
     assert oracle.spark_rows(results.historical.read(spark)) == before
+
+
+def test_many_small_hours_share_files_and_replaced_rows_can_be_deleted(spark, folder):
+    table = HourRuns(folder, {"events": ARCHIVED_DEVICE_EVENT})
+    hours = list(range(492346, 492646))
+    rows = spark.createDataFrame([(h,) for h in [*hours, None]], "n long").select(
+        F.lit(1).cast("long").alias("bytes"), F.timestamp_seconds(F.col("n") * 3600).alias("timestamp"),
+        F.lit("app").alias("app"), F.lit("u").alias("id"), F.lit("a").alias("antenna_id"))
+    table.publish({"events": with_time_partition_columns(rows)}, named(spark, [*hours, None]))
+    first = set(table.read(spark, "events").inputFiles())
+    assert len(first) < 30 and table.superseded(spark).isEmpty()
+    table.rewrite(spark, [hours[7], None], {"events": lambda rows: rows.where("false")})
+    left = oracle.spark_rows(table.read(spark, "events"))
+    assert sum(left.values()) == 299
+    table.release(spark)
+    assert oracle.spark_rows(table.read(spark, "events")) == left
+    current = set(table.read(spark, "events").select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+    replaced = {r.file for r in table.superseded(spark).collect()}
+    assert replaced and not replaced & current
+    assert spark.read.parquet(*current).where(
+        F.col("timestamp").isNull() | (F.unix_seconds("timestamp") == hours[7] * 3600)).isEmpty()
