@@ -14,7 +14,6 @@ from cellmeter.schemas import (ARCHIVED_DEVICE_EVENT, BYTE_TOTALS, HOUR_PARTITIO
                                TYPE_BY_USER, USERS)
 from cellmeter.sinks.archive import RewritableArchive
 from cellmeter.sinks.batches import BatchTable
-from cellmeter.sinks.files import write_hours
 from cellmeter.sinks.runs import HourRuns, filed_under, named
 
 
@@ -40,7 +39,7 @@ def erase(ids: list[str], archive: RewritableArchive, results: UsageTables, tota
     fails midway can simply be run again. The users table comes last, since it tells
     which emails are affected. The files from before stay on disk, unread, until
     whoever manages the storage deletes them; the tables list them as ``superseded``.
-    Hours share files in the results and totals: ``release`` on ``results.runs`` and
+    Hours can share files: ``release`` on ``archive.runs``, ``results.runs`` and
     ``totals.merged`` first moves other hours' rows out of the files to be deleted.
     """
     spark = SparkSession.active()
@@ -70,8 +69,8 @@ def heaviest_subscriber(archive: DataFrame) -> list[str]:
 def stored_copy(spark: SparkSession, landing_dir: str) -> tuple[RewritableArchive, UsageTables, BatchTable, HourRuns]:
     """Stores the landed archive and subscribers, with hourly results and 5-minute totals made from them."""
     t, run = Landing(spark, landing_dir), new_run_folder(spark, "subscribers")
-    write_hours(t.device_archive(), f"{run}/data", cluster=True, new=True)
-    archive = RewritableArchive(f"{run}/data", f"{run}/rewritten", ARCHIVED_DEVICE_EVENT)
+    archive = RewritableArchive(f"{run}/data", f"{run}/stored", ARCHIVED_DEVICE_EVENT, hour_folders=False)
+    archive.store(t.device_archive())
     results, users = UsageTables(f"{run}/results"), HourRuns(f"{run}/dimensions", {"users": USERS})
     store_users(users, t.users())
     run_hourly_usage(archive.read(spark), t.users(), results)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,9 @@ class BatchTable:
         Readers see no change, also while it runs or if it fails, and queries may go on
         publishing. One merge at a time.
         """
+        self._merge(spark, F.lit(True))
+
+    def _merge(self, spark: SparkSession, kept: Column) -> None:
         if not self.keys:
             raise ValueError("only a table with keys can be merged: a batch that ran again would count twice")
         later = with_time_partition_columns(self._parts(spark)[1], self.time_column)
@@ -82,15 +85,16 @@ class BatchTable:
         if hours:
             merged = self.merged.read(spark, "merged", self.merged.current(spark, hours))
             rows = self._latest(merged.select(*later.columns).unionByName(later)
-                                .select(*self.schema.fieldNames(), "published"))
+                                .select(*self.schema.fieldNames(), "published")).where(kept)
             self.merged.publish({"merged": with_time_partition_columns(rows, self.time_column)}, covered(later, hour_number()))
 
     def merged_files(self, spark: SparkSession) -> DataFrame:
         """``(input)``: the files of batches that no reader needs any more."""
         return self.merged.inputs(spark)
 
-    def remove(self, spark: SparkSession, gone) -> None:
-        """Removes the rows that meet the condition ``gone``, rewriting only the hours that hold some."""
-        self.merge(spark)
+    def remove(self, spark: SparkSession, gone: Column) -> None:
+        """Removes the rows that meet the condition ``gone``, rewriting only the hours that hold some or have new batches."""
+        kept = ~F.coalesce(gone, F.lit(False))
+        self._merge(spark, kept)  # hours with new batches are written once, without the rows
         rows = self.merged.read(spark, "merged")
-        self.merged.rewrite(spark, filed_under(rows.where(gone)), {"merged": lambda rows: rows.where(~F.coalesce(gone, F.lit(False)))})
+        self.merged.rewrite(spark, filed_under(rows.where(gone)), {"merged": lambda rows: rows.where(kept)})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.timecols import in_hours, with_time_partition_columns
 from cellmeter.plans import erasure
 from cellmeter.plans.hourly import run_hourly_usage
-from cellmeter.schemas import ARCHIVED_DEVICE_EVENT, BYTE_TOTALS, TOTAL_KEYS, TYPE_BY_EMAIL, TYPE_BY_USER
+from cellmeter.schemas import ARCHIVED_DEVICE_EVENT, BYTE_TOTALS, TOTAL_KEYS, TYPE_BY_EMAIL, TYPE_BY_USER, USERS
 from cellmeter.sinks.archive import RewritableArchive
 from cellmeter.sinks.batches import BatchTable
 from cellmeter.sinks.files import write_hours
@@ -170,6 +170,23 @@ def test_erased_subscribers_are_gone_everywhere_and_others_stay(spark, stored, m
         assert [oracle.spark_rows(t) for t in tables()] == expected
 
 
+def test_a_stored_archive_of_many_small_hours_has_few_files(spark, folder):
+    hours = [F.col("n"), F.timestamp_seconds(F.col("n") * 3600).alias("timestamp"), F.lit("app").alias("app"),
+             F.when(F.col("n") % 100 == 0, "gone").otherwise("stays").alias("id"), F.lit("a").alias("antenna_id")]
+    rows = with_time_partition_columns(spark.range(492300, 492600).withColumnRenamed("id", "n").select(*hours)
+                                       .withColumnRenamed("n", "bytes"))
+    unfiled = spark.createDataFrame([(1, None, "app", None, "a", None, None, None, None)], ARCHIVED_DEVICE_EVENT)
+    rows.unionByName(unfiled).write.parquet(f"{folder}/device_archive.parquet")
+    spark.createDataFrame([("gone", None, None, None), ("stays", None, None, None)], USERS).write.parquet(
+        f"{folder}/user_metadata.parquet")
+    archive, *tables = erasure.stored_copy(spark, folder)
+    assert len(archive.read(spark).inputFiles()) < 30
+    left = oracle.spark_rows(archive.read(spark).where("id IS DISTINCT FROM 'gone'"))
+    erasure.erase(["gone"], archive, *tables)
+    assert oracle.spark_rows(archive.read(spark)) == left and sum(left.values()) == 298
+    assert len(archive.read(spark).inputFiles()) < 30
+
+
 def test_hourly_runs_after_an_erasure_do_not_bring_anyone_back(spark, stored, sf001):
     archive, results, totals, users = stored
     ids = erasure.heaviest_subscriber(archive.read(spark))
